@@ -32,16 +32,13 @@ RECTANGLE_PATTERN = (
 # with surrounding white space allowed.
 TIMESTAMP_PATTERN = r"(?s)^\s*(\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2})\s*$"
 
-_INFINITY = F.lit(float("inf"))
-
-
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
 def finite(c: Column | str) -> Column:
     """True for a finite double (false for NULL, NaN and infinities)."""
-    return F.coalesce(F.abs(_col(c)) < _INFINITY, F.lit(False))
+    return F.coalesce(F.abs(_col(c)) < F.lit(float("inf")), F.lit(False))
 
 
 def point_text(c: Column | str) -> Column:

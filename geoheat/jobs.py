@@ -12,9 +12,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from geoheat.functions.grid import DEFAULT_GRID
+from geoheat.session import scratch_path
 from geoheat.plans import hot_cells as hc
 from geoheat.plans import hot_zones as hz
-from geoheat.plans import models, reports, strict
+from geoheat.plans import incremental, models, reports, strict
 from geoheat.plans.sql_analyses import sql_hot_cells as _sql_hot_cells
 from geoheat.plans.sql_analyses import sql_hot_zones as _sql_hot_zones
 
@@ -261,3 +262,35 @@ def late_arrival_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def heavy_hitter_pickup_points(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.heavy_hitter_pickup_points(_trips(spark, tables_dir))
+
+
+# Incremental file-by-file jobs -------------------------------------------
+# Without ``state_dir`` the state goes to a fresh folder under the session's
+# shared checkpoint folder; pass a fixed folder to resume a previous run.
+
+def _state(spark: SparkSession, name: str, state_dir: str | None) -> str:
+    return state_dir or scratch_path(spark, name)
+
+
+def cube_incremental_merge(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
+    return incremental.run_cube_incremental_merge(
+        spark, table(spark, tables_dir, FILES), _trips(spark, tables_dir),
+        _state(spark, "cube_incremental_merge", state_dir))
+
+
+def zone_counts_incremental_merge(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
+    return incremental.run_zone_counts_incremental_merge(
+        spark, table(spark, tables_dir, FILES), _trips(spark, tables_dir), _zones(spark, tables_dir),
+        _state(spark, "zone_counts_incremental_merge", state_dir))
+
+
+def trip_upsert_latest(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
+    return incremental.run_trip_upsert(
+        spark, table(spark, tables_dir, FILES), _trips(spark, tables_dir),
+        _state(spark, "trip_upsert_latest", state_dir))
+
+
+def trip_ingest_incremental(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
+    return incremental.run_trip_ingest(
+        spark, table(spark, tables_dir, FILES), _trips(spark, tables_dir),
+        _state(spark, "trip_ingest_incremental", state_dir))

@@ -9,16 +9,17 @@ from pyspark.sql import functions as F
 
 from geoheat.session import checkpointed
 
-# Hot-spot order: score descending, then x descending, y ascending, z descending.
-HOT_ORDER = [F.desc("z_score"), F.desc("x"), F.asc("y"), F.desc("z")]
-# Cold-spot order: score ascending with the same tie-break.
-COLD_ORDER = [F.asc("z_score"), F.desc("x"), F.asc("y"), F.desc("z")]
-
 
 def hot_order(score: str = "z_score") -> list[Column]:
+    """Hot-spot order: score descending, then x descending, y ascending, z descending."""
     return [F.desc(score), F.desc("x"), F.asc("y"), F.desc("z")]
 
 
+def cold_order(score: str = "z_score") -> list[Column]:
+    """Cold-spot order: score ascending with the same tie-break as :func:`hot_order`."""
+    return [F.asc(score), F.desc("x"), F.asc("y"), F.desc("z")]
+
+
 def top_k(df: DataFrame, order: Sequence[Column], k: int, rank_col: str = "rank") -> DataFrame:
     """The first ``k`` rows in ``order`` with positions 1..k.
 

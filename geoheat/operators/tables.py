@@ -1,0 +1,93 @@
+"""Tables updated step by step with exactly-once semantics, using plain Spark I/O.
+
+A :class:`VersionedTable` keeps every committed state as its own Parquet folder
+(``data/version=N``) and a commit log of JSON rows (``commits/``) naming each
+version and the work it covered (file ids, or a stream batch id).  A step
+writes its version first and records the commit after, so a step interrupted
+anywhere is simply redone: the half-written version is overwritten and nothing
+was recorded.  A step whose commit is already recorded is skipped, which makes
+replays after a restart change nothing.  Every version is a written table, so
+each step's lineage ends there.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Sequence
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
+
+COMMIT_SCHEMA = StructType([
+    StructField("version", LongType(), False),
+    StructField("item", LongType(), True),
+])
+
+
+class VersionedTable:
+    """A table at ``path`` whose states are versions recorded in a commit log."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType | None = None):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.schema = schema
+
+    @property
+    def _commits(self) -> str:
+        return f"{self.path}/commits"
+
+    def _version_path(self, version: int) -> str:
+        return f"{self.path}/data/version={version}"
+
+    def commit_log(self) -> DataFrame:
+        """All recorded commits: ``version, item`` (one row per covered item)."""
+        try:
+            return self.spark.read.schema(COMMIT_SCHEMA).json(self._commits)
+        except AnalysisException:
+            return self.spark.createDataFrame([], COMMIT_SCHEMA)
+
+    def last_version(self) -> int | None:
+        """The newest committed version, or None before the first commit."""
+        row = self.commit_log().agg(F.max("version").alias("v")).first()
+        return None if row is None or row["v"] is None else int(row["v"])
+
+    def is_committed(self, version: int) -> bool:
+        return self.commit_log().where(F.col("version") == version).limit(1).count() > 0
+
+    def read(self, version: int | None = None) -> DataFrame | None:
+        """A committed version (the newest by default), or None when there is none."""
+        v = self.last_version() if version is None else version
+        if v is None:
+            return None
+        return self.spark.read.parquet(self._version_path(v))
+
+    def read_or_empty(self) -> DataFrame:
+        current = self.read()
+        if current is not None:
+            return current
+        if self.schema is None:
+            raise ValueError("no committed version and no schema to build an empty table from")
+        return self.spark.createDataFrame([], self.schema)
+
+    def write_version(self, version: int, df: DataFrame, items: Sequence[int] = ()) -> None:
+        """Write ``df`` as ``version`` and then record the commit (with the items it covers)."""
+        df.write.mode("overwrite").parquet(self._version_path(version))
+        rows = [(int(version), int(i)) for i in items] or [(int(version), None)]
+        self.spark.createDataFrame(rows, COMMIT_SCHEMA).coalesce(1).write.mode("append").json(self._commits)
+
+    def apply(self, version: int, step: Callable[[DataFrame], DataFrame], items: Sequence[int] = ()) -> bool:
+        """Derive ``version`` from the newest committed state with ``step``, exactly once.
+
+        Returns False (doing nothing) when ``version`` is already committed.
+        """
+        if self.is_committed(version):
+            return False
+        self.write_version(version, step(self.read_or_empty()), items)
+        return True
+
+    def read_all_versions(self) -> DataFrame:
+        """The union of every committed version's rows (for tables written as deltas)."""
+        log = self.commit_log().select("version").distinct()
+        data = self.spark.read.parquet(f"{self.path}/data")
+        return data.join(log, "version", "left_semi").drop("version")

@@ -24,7 +24,7 @@ from geoheat.operators.cube import (
     neighbourhood_stats,
     space_time_cube,
 )
-from geoheat.operators.ranking import COLD_ORDER, HOT_ORDER, hot_order, top_k, top_k_per_group, with_positions
+from geoheat.operators.ranking import cold_order, hot_order, top_k, top_k_per_group, with_positions
 from geoheat.operators.scoring import GI_STAR, SIMPLE, UNCORRECTED, score_cells
 from geoheat.operators.validation import valid_points_and_times, with_point
 from geoheat.operators.versions import latest_rows
@@ -86,7 +86,7 @@ def scored_cells(points: DataFrame, grid: Grid = DEFAULT_GRID, method: str = GI_
 def hot_cells(points: DataFrame, grid: Grid = DEFAULT_GRID, k: int = DEFAULT_TOP_K,
               method: str = GI_STAR) -> DataFrame:
     """The ``k`` highest-scoring occupied cells with ranks 1..k."""
-    return top_k(scored_cells(points, grid, method), HOT_ORDER, k).select(*RANKED_COLUMNS)
+    return top_k(scored_cells(points, grid, method), hot_order(), k).select(*RANKED_COLUMNS)
 
 
 def hot_cell_analysis(trips: DataFrame, grid: Grid = DEFAULT_GRID, k: int = DEFAULT_TOP_K) -> DataFrame:
@@ -101,21 +101,21 @@ def hot_cell_analysis(trips: DataFrame, grid: Grid = DEFAULT_GRID, k: int = DEFA
 def hot_cells_ranked_all(trips: DataFrame, grid: Grid = DEFAULT_GRID) -> DataFrame:
     """Every occupied cell with its counts, S, W, Gi* and its full 1-based rank."""
     scored = scored_cells(pickup_points(trips), grid)
-    return with_positions(scored, HOT_ORDER, "rank").select(
+    return with_positions(scored, hot_order(), "rank").select(
         "rank", "x", "y", "z", "point_count", "neighbour_sum", "neighbour_cells", "z_score")
 
 
 def cold_cells(trips: DataFrame, grid: Grid = DEFAULT_GRID, k: int = DEFAULT_TOP_K) -> DataFrame:
     """The ``k`` occupied cells with the lowest Gi*, where pickups are sparse around a cell."""
     scored = scored_cells(pickup_points(trips), grid)
-    return top_k(scored, COLD_ORDER, k).select(*RANKED_COLUMNS)
+    return top_k(scored, cold_order(), k).select(*RANKED_COLUMNS)
 
 
 def significant_hot_cells(trips: DataFrame, grid: Grid = DEFAULT_GRID,
                           threshold: float = SIGNIFICANCE_95) -> DataFrame:
     """All occupied cells with Gi* at or above ``threshold`` (1.96: the 95% level), ranked."""
     scored = scored_cells(pickup_points(trips), grid).where(F.col("z_score") >= threshold)
-    return with_positions(scored, HOT_ORDER, "rank").select(*RANKED_COLUMNS)
+    return with_positions(scored, hot_order(), "rank").select(*RANKED_COLUMNS)
 
 
 def simple_z_scores(trips: DataFrame, grid: Grid = DEFAULT_GRID, k: int = DEFAULT_TOP_K) -> DataFrame:
@@ -135,13 +135,17 @@ def hot_cells_day_of_year(trips: DataFrame, k: int = DEFAULT_TOP_K) -> DataFrame
     return hot_cells(pickup_points(trips), DAY_OF_YEAR_GRID, k)
 
 
+def ranked_cube(cube: DataFrame, keys: Sequence[str], grid: Grid = DEFAULT_GRID,
+                k: int = DEFAULT_TOP_K) -> DataFrame:
+    """The top ``k`` cells of each key's cube by Gi*, ranked from 1 within the key."""
+    scored = score_cells(cube, grid.bounds(), keys)
+    return top_k_per_group(scored, keys, hot_order(), k).select(*keys, *RANKED_COLUMNS)
+
+
 def hot_cells_by(points: DataFrame, keys: Sequence[str], grid: Grid = DEFAULT_GRID,
                  k: int = DEFAULT_TOP_K) -> DataFrame:
     """Independent Gi* rankings per key (each key has its own cube, mean and sd)."""
-    bounds = grid.bounds()
-    cube = space_time_cube(points, bounds, keys)
-    scored = score_cells(cube, bounds, keys)
-    return top_k_per_group(scored, keys, HOT_ORDER, k).select(*keys, *RANKED_COLUMNS)
+    return ranked_cube(space_time_cube(points, grid.bounds(), keys), keys, grid, k)
 
 
 def hot_cells_per_month(trips: DataFrame, grid: Grid = DEFAULT_GRID, k: int = DEFAULT_TOP_K) -> DataFrame:
@@ -332,7 +336,7 @@ def hot_cells_per_study_window(trips: DataFrame, windows: DataFrame) -> DataFram
     bounds = Bounds.from_columns()
     cube = space_time_cube(per_window, bounds, WINDOW_KEYS)
     scored = score_cells(cube, bounds, WINDOW_KEYS)
-    ranked = top_k_per_group(scored, ["window_id"], HOT_ORDER, F.col("top_k"))
+    ranked = top_k_per_group(scored, ["window_id"], hot_order(), F.col("top_k"))
     return ranked.select("window_id", *RANKED_COLUMNS)
 
 

@@ -29,8 +29,6 @@ from geoheat.operators.validation import (
 from geoheat.operators.versions import latest_rows
 from geoheat.plans.hot_cells import hot_cell_analysis, with_month
 
-TEXT_ORDER = [F.asc("rectangle")]
-
 
 def zone_shapes(zones: DataFrame) -> DataFrame:
     """Rectangle lines that can hold points: ``rectangle`` and its four bounds, one row per line."""
@@ -46,7 +44,7 @@ def hot_zone_counts(trips: DataFrame, zones: DataFrame, keys: Sequence[str] = ()
 
 def positioned(counts: DataFrame) -> DataFrame:
     """Add ``pos``, the 1-based place in ascending byte order of the rectangle text."""
-    return with_positions(counts, TEXT_ORDER, "pos").select("pos", "rectangle", "no_of_points")
+    return with_positions(counts, [F.asc("rectangle")], "pos").select("pos", "rectangle", "no_of_points")
 
 
 def hot_zone_analysis(trips: DataFrame, zones: DataFrame) -> DataFrame:

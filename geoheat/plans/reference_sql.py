@@ -446,19 +446,6 @@ ZONE_COUNTS_INCREMENTAL_MERGE = f"""WITH {_trips("(SELECT * FROM taxi_trips WHER
 {_ZONES}, {_zone_counts()}
 SELECT rectangle, no_of_points FROM counts"""
 
-STREAMING_DAILY_COUNTS_LATE_CUT = f"""WITH {_trips()}
-SELECT CAST(pickup_ts AS DATE) AS pickup_date, CAST(count(*) AS BIGINT) AS trips
-FROM tp
-WHERE lon IS NOT NULL AND pickup_ts IS NOT NULL AND received_at <= pickup_ts + INTERVAL 72 HOUR
-GROUP BY ALL"""
-
-STREAMING_TRIP_DEDUP = """SELECT trip_id, file_id, line_no, pickup_datetime, pickup_point, fare_amount, received_at
-FROM taxi_trips
-QUALIFY row_number() OVER (PARTITION BY trip_id ORDER BY received_at, file_id, line_no) = 1"""
-
-STREAMING_TRIP_POINTS = f"""WITH {_trips()}
-SELECT trip_id, file_id, line_no, pickup_ts, lon, lat FROM tp WHERE lon IS NOT NULL AND pickup_ts IS NOT NULL"""
-
 _WINDOW_CUBE = f"""{_trips()},
 pw AS (
     SELECT w.window_id, w.top_k, w.min_x, w.max_x, w.min_y, w.max_y, w.min_z, w.max_z,
@@ -514,9 +501,6 @@ SELECT w.window_id,
        coalesce(m.mean, 0.0) AS mean, coalesce(m.sd, 0.0) AS sd
 FROM study_windows w LEFT JOIN moments m ON m.window_id = w.window_id"""
 
-STREAMING_ZONE_COUNTS = f"""WITH {_trips()}, {_ZONES}, {_zone_counts()}
-SELECT rectangle, no_of_points FROM counts"""
-
 # Query name -> reference SQL.
 REFERENCE_SQL = {
     "trip_points": TRIP_POINTS,
@@ -567,11 +551,4 @@ REFERENCE_SQL = {
     "trip_ingest_incremental": TRIP_INGEST_INCREMENTAL,
     "cube_incremental_merge": CUBE_INCREMENTAL_MERGE,
     "zone_counts_incremental_merge": ZONE_COUNTS_INCREMENTAL_MERGE,
-    "streaming_cube_counts": SPACE_TIME_CUBE,
-    "streaming_zone_counts": STREAMING_ZONE_COUNTS,
-    "streaming_trip_points": STREAMING_TRIP_POINTS,
-    "streaming_trip_dedup": STREAMING_TRIP_DEDUP,
-    "streaming_trip_upsert": TRIP_UPSERT_LATEST,
-    "streaming_daily_counts_late_cut": STREAMING_DAILY_COUNTS_LATE_CUT,
-    "streaming_hot_cells_by_month": HOT_CELLS_PER_MONTH,
 }
