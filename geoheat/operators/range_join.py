@@ -22,6 +22,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from geoheat.session import checkpointed
+
 TILE_DEG = 0.02
 LEVEL_FACTOR = 16
 LEVELS = 4
@@ -140,6 +142,18 @@ class ZoneIndex:
         return joined.select(*points.columns, *self.payload)
 
 
+def fold_zones(zones: DataFrame) -> DataFrame:
+    """Distinct rectangle texts with their bounds, multiplicity ``_mult`` and a numeric id ``_zid``.
+
+    Joins and aggregations that multiply rows (origin-destination pairs) then
+    carry 8-byte ids instead of texts, which are looked up once at the end.
+    The table is materialised, which fixes the ids and gives the planner its
+    true (small) size.
+    """
+    folded = zones.groupBy("rectangle", *BOUNDS).agg(F.count(F.lit(1)).alias("_mult"))
+    return checkpointed(folded.withColumn("_zid", F.monotonically_increasing_id()))
+
+
 def zone_point_counts(points: DataFrame, zones: DataFrame, keys: Sequence[str] = (),
                       lon: str = "lon", lat: str = "lat", tile_deg: float = TILE_DEG,
                       broadcast_max_rows: int = BROADCAST_MAX_TILE_ROWS) -> DataFrame:

@@ -1,7 +1,7 @@
 """Frequent items without shuffling the raw values.
 
-Each task counts the values of its own split and forwards only those that make
-up more than ``error`` of that split, together with the split's row count.  An
+Each task counts the values of its own split (one pass, memory bounded by the
+split) and forwards only those that make up more than ``error`` of that split, together with the split's row count.  An
 item's estimate is the sum of its forwarded counts.  What a split does not
 forward is at most ``error`` of that split, so summed over all splits an
 estimate is low by at most ``error * N``; and any item holding ``support`` of
@@ -18,6 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from geoheat.operators.validation import spread
 from geoheat.session import checkpointed
 
 _LOCAL_SCHEMA = "item string, cnt long, is_total boolean"
@@ -25,15 +26,11 @@ _LOCAL_SCHEMA = "item string, cnt long, is_total boolean"
 
 def _local_frequent(column: str, error: float):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts: pd.Series | None = None
-        n = 0
-        for pdf in batches:
-            values = pdf[column]
-            n += len(values)
-            vc = values.value_counts(dropna=True)
-            counts = vc if counts is None else counts.add(vc, fill_value=0)
+        parts = [pdf[column] for pdf in batches]
+        n = sum(len(p) for p in parts)
         rows = {"item": [None], "cnt": [n], "is_total": [True]}
-        if counts is not None and n:
+        if n:
+            counts = pd.concat(parts, ignore_index=True).value_counts(dropna=True)
             kept = counts[counts > error * n]
             rows["item"] += [str(k) for k in kept.index]
             rows["cnt"] += [int(v) for v in kept.to_numpy()]
@@ -52,10 +49,8 @@ def frequent_items(df: DataFrame, column: str, support: float = 0.01, error: flo
     """
     if not 0 < error < support <= 1:
         raise ValueError("need 0 < error < support <= 1")
-    local = checkpointed(
-        df.select(F.col(column).cast("string").alias(column))
-        .mapInPandas(_local_frequent(column, error), _LOCAL_SCHEMA)
-    )
+    values = spread(df.select(F.col(column).cast("string").alias(column)))
+    local = checkpointed(values.mapInPandas(_local_frequent(column, error), _LOCAL_SCHEMA))
     total = local.where("is_total").agg(F.sum("cnt").alias("n")).select(F.coalesce("n", F.lit(0))).scalar()
     estimates = local.where(~F.col("is_total")).groupBy("item").agg(F.sum("cnt").alias("approx_rows"))
     return estimates.where(F.col("approx_rows") >= F.lit(support - error) * total).select(

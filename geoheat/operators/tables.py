@@ -86,8 +86,57 @@ class VersionedTable:
         self.write_version(version, step(self.read_or_empty()), items)
         return True
 
-    def read_all_versions(self) -> DataFrame:
-        """The union of every committed version's rows (for tables written as deltas)."""
+    def read_all_versions_with_number(self) -> DataFrame:
+        """Rows of every committed version with their ``version`` (for tables written as deltas)."""
         log = self.commit_log().select("version").distinct()
         data = self.spark.read.parquet(f"{self.path}/data")
-        return data.join(log, "version", "left_semi").drop("version")
+        return data.join(F.broadcast(log), "version", "left_semi")
+
+    def read_all_versions(self) -> DataFrame:
+        """The union of every committed version's rows (for tables written as deltas)."""
+        return self.read_all_versions_with_number().drop("version")
+
+
+class UpsertTable:
+    """A keyed table kept current by upserts, stored as a snapshot plus newer deltas.
+
+    Each commit writes only its own rows (already reduced to one row per key)
+    as a delta version, so a commit costs the size of its input, not of the
+    table.  :meth:`compact` folds the deltas newer than the last snapshot into
+    a new snapshot; :meth:`current` reads the snapshot and any newer deltas and
+    keeps the winning row per key.  Because "greatest ordering key wins" is
+    associative and idempotent, replayed or regrouped commits give the same table.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType,
+                 reduce: Callable[[DataFrame], DataFrame]):
+        self.spark = spark
+        self.deltas = VersionedTable(spark, f"{path.rstrip('/')}/deltas", schema)
+        self.snapshots = VersionedTable(spark, f"{path.rstrip('/')}/snapshots", schema)
+        self.schema = schema
+        self.reduce = reduce
+
+    def _newer_deltas(self, after: int | None) -> DataFrame | None:
+        last = self.deltas.last_version()
+        if last is None or (after is not None and after >= last):
+            return None
+        rows = self.deltas.read_all_versions_with_number()
+        if after is not None:
+            rows = rows.where(F.col("version") > after)
+        return rows.drop("version")
+
+    def current(self) -> DataFrame:
+        """The table as of the last commit."""
+        snap = self.snapshots.last_version()
+        base = self.snapshots.read(snap) if snap is not None else self.spark.createDataFrame([], self.schema)
+        newer = self._newer_deltas(snap)
+        return base if newer is None else self.reduce(base.unionByName(newer))
+
+    def compact(self) -> DataFrame:
+        """Write the current table as a snapshot covering every committed delta, and return it."""
+        last = self.deltas.last_version()
+        if last is None:
+            return self.spark.createDataFrame([], self.schema)
+        if self.snapshots.last_version() != last:
+            self.snapshots.write_version(last, self.current())
+        return self.snapshots.read(last)

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from geoheat.operators.components import connected_components
-from geoheat.operators.range_join import BOUNDS, ZoneIndex, intersecting_pairs, zone_point_counts
+from geoheat.operators.range_join import BOUNDS, ZoneIndex, fold_zones, intersecting_pairs, zone_point_counts
 from geoheat.operators.ranking import top_k, with_positions
 from geoheat.operators.validation import (
     ZONE_INVERTED,
@@ -106,25 +106,35 @@ def zone_point_pairs(trips: DataFrame, zones: DataFrame) -> DataFrame:
 def zone_od_flows(trips: DataFrame, zones: DataFrame) -> DataFrame:
     """Origin-destination counts between rectangle texts: ``origin, destination, trips``.
 
-    Each trip line is matched to every rectangle holding its pickup and every
+    Each trip line pairs every rectangle holding its pickup with every
     rectangle holding its dropoff; all (line, origin line, destination line)
-    triples count.  Both matches stream through the same broadcast tile index
-    when it is small, so no trip line is shuffled before the final count.
+    triples count.  The count is factored through the pickup location: first
+    each line's dropoff is matched and counted per (pickup location,
+    destination), then only those distinct locations are matched to origins.
+    A pickup point shared by many lines (a stand, a failed fix) is therefore
+    matched to its origins once instead of once per line and destination.
     """
     df = with_point(trips.select("pickup_point", "dropoff_point"), "pickup_point", "plon", "plat")
     df = with_point(df, "dropoff_point", "dlon", "dlat").where(
         F.col("plon").isNotNull() & F.col("dlon").isNotNull()).select("plon", "plat", "dlon", "dlat")
-    folded = zone_shapes(zones).groupBy("rectangle", *BOUNDS).agg(F.count(F.lit(1)).alias("_mult"))
-    index = ZoneIndex.build(folded)
-    if index.broadcast:
-        df = df.withColumn("_w", F.lit(1).cast("bigint"))
-    else:
-        df = df.groupBy("plon", "plat", "dlon", "dlat").agg(F.count(F.lit(1)).alias("_w"))
-    origins = index.match(df, "plon", "plat") \
-        .withColumnRenamed("rectangle", "origin").withColumnRenamed("_mult", "_omult")
-    both = index.match(origins, "dlon", "dlat").withColumnRenamed("rectangle", "destination")
-    return both.groupBy("origin", "destination").agg(
-        F.sum(F.col("_w") * F.col("_omult") * F.col("_mult")).cast("bigint").alias("trips"))
+    folded = fold_zones(zone_shapes(zones))
+    index = ZoneIndex.build(folded.select("_zid", "_mult", *BOUNDS))
+    by_pickup = (
+        index.match(df, "dlon", "dlat")
+        .groupBy("plon", "plat", F.col("_zid").alias("_dzid"))
+        .agg(F.sum("_mult").alias("_dn"))
+    )
+    flows = (
+        index.match(by_pickup, "plon", "plat")
+        .groupBy(F.col("_zid").alias("_ozid"), "_dzid")
+        .agg(F.sum(F.col("_dn") * F.col("_mult")).cast("bigint").alias("trips"))
+    )
+    texts = folded.select("_zid", "rectangle")
+    return (
+        flows.join(texts.select(F.col("_zid").alias("_ozid"), F.col("rectangle").alias("origin")), "_ozid")
+        .join(texts.select(F.col("_zid").alias("_dzid"), F.col("rectangle").alias("destination")), "_dzid")
+        .select("origin", "destination", "trips")
+    )
 
 
 def zone_texts(zones: DataFrame) -> DataFrame:

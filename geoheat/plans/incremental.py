@@ -18,13 +18,12 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from geoheat.schemas import schema
 from geoheat.functions.grid import DEFAULT_GRID, Grid
 from geoheat.functions.parsing import with_point_and_time
 from geoheat.operators.cube import space_time_cube
-from geoheat.operators.tables import VersionedTable
+from geoheat.operators.tables import UpsertTable, VersionedTable
 from geoheat.operators.validation import valid_points_and_times
 from geoheat.operators.versions import latest_rows
 from geoheat.plans.hot_zones import hot_zone_counts
@@ -104,11 +103,6 @@ def zone_count_merge(zones: DataFrame) -> Callable[[DataFrame, DataFrame], DataF
     return merge
 
 
-def upsert_merge(current: DataFrame, group: DataFrame) -> DataFrame:
-    """Merge step keeping, per trip id, the row with the greatest (received_at, file_id, line_no)."""
-    return latest_rows(current.unionByName(group.select(*TRIP_TABLE_COLUMNS)))
-
-
 def typed_lines(group: DataFrame) -> DataFrame:
     """A group's lines typed, exact copies (same file and line) loaded once."""
     unique = group.dropDuplicates(["file_id", "line_no"])
@@ -140,12 +134,24 @@ def run_zone_counts_incremental_merge(spark: SparkSession, files: DataFrame, lin
     return table.read_or_empty()
 
 
+def current_trips_table(spark: SparkSession, state_dir: str) -> UpsertTable:
+    """The stored current-trips table: one row per trip id, greatest arrival wins."""
+    return UpsertTable(spark, state_dir, CURRENT_TRIP_SCHEMA, latest_rows)
+
+
 def run_trip_upsert(spark: SparkSession, files: DataFrame, lines: DataFrame, state_dir: str,
                     files_per_commit: int = FILES_PER_COMMIT, max_commits: int | None = None) -> DataFrame:
-    """Bring the current-trips table up to date by upserting each file's lines and return it."""
-    table = VersionedTable(spark, state_dir, CURRENT_TRIP_SCHEMA)
-    apply_files(spark, table, files, lines, upsert_merge, files_per_commit, max_commits)
-    return table.read_or_empty()
+    """Upsert each delivered file's lines into the current-trips table and return the table.
+
+    A commit stores only the group's winning row per trip id; the run ends by
+    compacting the new commits into the stored snapshot.
+    """
+    table = current_trips_table(spark, state_dir)
+
+    def delta(current: DataFrame, group: DataFrame) -> DataFrame:
+        return latest_rows(group.select(*TRIP_TABLE_COLUMNS))
+    apply_files(spark, table.deltas, files, lines, delta, files_per_commit, max_commits)
+    return table.compact()
 
 
 def run_trip_ingest(spark: SparkSession, files: DataFrame, lines: DataFrame, state_dir: str,

@@ -35,7 +35,7 @@ from geoheat.operators.validation import trip_points, trip_quarantine, valid_poi
 from geoheat.operators.versions import latest_rows
 from geoheat.plans.hot_cells import ranked_cube, with_month
 from geoheat.plans.hot_zones import zone_shapes
-from geoheat.plans.incremental import CURRENT_TRIP_SCHEMA
+from geoheat.plans.incremental import CURRENT_TRIP_SCHEMA, current_trips_table
 from geoheat.sources.trips import TRIP_TABLE_COLUMNS
 
 TRIP_LINE_SCHEMA = CURRENT_TRIP_SCHEMA
@@ -143,14 +143,21 @@ def start_trip_dedup(lines: DataFrame, out_dir: str, checkpoint: str,
     return _start(writer, checkpoint, trigger)
 
 
-def start_trip_upsert(lines: DataFrame, out_dir: str, checkpoint: str,
+def start_trip_upsert(lines: DataFrame, out_dir: str, checkpoint: str, compact_every: int = 10,
                       trigger: dict | None = None) -> StreamingQuery:
-    """Merge each batch into the current-trips table by trip id (greatest arrival wins)."""
-    table = VersionedTable(lines.sparkSession, out_dir, CURRENT_TRIP_SCHEMA)
+    """Merge each batch into the current-trips table by trip id (greatest arrival wins).
+
+    A batch commits its own winning rows as a delta, keyed by the batch id and
+    skipped when already committed; every ``compact_every`` batches the deltas
+    are folded into a snapshot, so neither a batch nor a read touches more than
+    one snapshot and a bounded number of deltas.
+    """
+    table = current_trips_table(lines.sparkSession, out_dir)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        table.apply(batch_id, lambda current: latest_rows(
-            current.unionByName(batch.select(*TRIP_TABLE_COLUMNS))))
+        table.deltas.apply(batch_id, lambda _: latest_rows(batch.select(*TRIP_TABLE_COLUMNS)), [batch_id])
+        if (batch_id + 1) % compact_every == 0:
+            table.compact()
     return _start(lines.writeStream.foreachBatch(sink), checkpoint, trigger)
 
 
