@@ -178,6 +178,10 @@ def point_grid_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
     return hc.point_grid_cells(_trips(spark, tables_dir))
 
 
+def point_day_of_year_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return hc.point_day_of_year_cells(_trips(spark, tables_dir))
+
+
 def space_time_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
     return hc.pickup_cube(_trips(spark, tables_dir))
 

@@ -55,6 +55,11 @@ def point_grid_cells(trips: DataFrame, grid: Grid = DEFAULT_GRID) -> DataFrame:
     )
 
 
+def point_day_of_year_cells(trips: DataFrame) -> DataFrame:
+    """Every valid pickup with its cell and day-of-year step (1..366, years fold)."""
+    return point_grid_cells(trips, DAY_OF_YEAR_GRID)
+
+
 def pickup_cube(trips: DataFrame, grid: Grid = DEFAULT_GRID) -> DataFrame:
     """The sparse space-time cube of valid pickups: ``x, y, z, point_count``."""
     return space_time_cube(pickup_points(trips), grid.bounds())

@@ -6,7 +6,9 @@ stored result, which is written as a new version together with the ids of the
 files it covers (:class:`~geoheat.operators.tables.VersionedTable`).  A run
 that stops anywhere resumes with the first file not yet recorded; a file is
 never applied twice or skipped.  Only the ids of the next group (at most
-``files_per_commit`` values) pass through the driver.
+``files_per_commit`` values) pass through the driver.  Each commit costs a few
+small jobs, so larger groups amortise them; the default suits files of a few
+thousand to a few million lines.
 
 The merges are associative (sums of counts, the latest version of a trip), so
 grouping files into one commit gives the same result as applying them one by one.
@@ -29,7 +31,7 @@ from geoheat.operators.versions import latest_rows
 from geoheat.plans.hot_zones import hot_zone_counts
 from geoheat.sources.trips import TRIP_TABLE_COLUMNS
 
-FILES_PER_COMMIT = 8
+FILES_PER_COMMIT = 16
 
 CUBE_SCHEMA = schema("x INT, y INT, z INT, point_count BIGINT")
 ZONE_COUNT_SCHEMA = schema("rectangle STRING, no_of_points BIGINT")
@@ -62,19 +64,23 @@ def apply_files(
     """Apply pending files group by group; returns the number of commits made.
 
     ``merge(current, group_lines)`` returns the new stored state from the
-    current one and the raw lines of the group's files.  ``max_commits`` stops
-    early, as a scheduler slot or a failure would.
+    current one and the raw lines of the group's files.  A group's lines are
+    selected with a literal ``file_id IN (...)`` filter, which reaches the
+    Parquet scan, so row groups of other files are skipped when the line table
+    is stored in file order.  ``max_commits`` stops early, as a scheduler slot
+    or a failure would.
     """
     done = 0
+    last = table.last_version()
     while max_commits is None or done < max_commits:
         ids = next_files(table, files, files_per_commit)
         if not ids:
             break
-        chosen = spark.createDataFrame([(i,) for i in ids], "file_id BIGINT")
-        group = lines.join(F.broadcast(chosen), "file_id")
-        last = table.last_version()
+        group = lines.where(F.col("file_id").isin(ids))
+        current = table.read(last) if last is not None else table.read_or_empty()
         version = 0 if last is None else last + 1
-        table.write_version(version, merge(table.read_or_empty(), group), ids)
+        table.write_version(version, merge(current, group), ids)
+        last = version
         done += 1
     return done
 

@@ -150,6 +150,8 @@ SELECT trip_id, file_id, line_no,
        (floor(lon / 0.01) BETWEEN -7450 AND -7370 AND floor(lat / 0.01) BETWEEN 4050 AND 4090) AS in_window
 FROM tp WHERE lon IS NOT NULL AND pickup_ts IS NOT NULL"""
 
+POINT_DAY_OF_YEAR_CELLS = POINT_GRID_CELLS.replace("dayofmonth(pickup_ts)", "dayofyear(pickup_ts)")
+
 SPACE_TIME_CUBE = f"""WITH {_trips()}, {_cube()}
 SELECT x, y, z, CAST(point_count AS BIGINT) AS point_count FROM cube"""
 
@@ -508,6 +510,7 @@ REFERENCE_SQL = {
     "zone_bounds": ZONE_BOUNDS,
     "zone_validation_quarantine": ZONE_VALIDATION_QUARANTINE,
     "point_grid_cells": POINT_GRID_CELLS,
+    "point_day_of_year_cells": POINT_DAY_OF_YEAR_CELLS,
     "space_time_cube": SPACE_TIME_CUBE,
     "grid_moments": GRID_MOMENTS,
     "neighbourhood_stats": NEIGHBOURHOOD_STATS,
