@@ -28,6 +28,7 @@ from geoheat.operators.ranking import cold_order, hot_order, top_k, top_k_per_gr
 from geoheat.operators.scoring import GI_STAR, SIMPLE, UNCORRECTED, score_cells
 from geoheat.operators.validation import valid_points_and_times, with_point
 from geoheat.operators.versions import latest_rows
+from geoheat.session import checkpointed
 
 DEFAULT_TOP_K = 50
 SIGNIFICANCE_95 = 1.96
@@ -190,7 +191,7 @@ def full_grid_scores(trips: DataFrame, grid: Grid = DEFAULT_GRID) -> DataFrame:
     """
     spark = trips.sparkSession
     bounds = grid.bounds()
-    cube = space_time_cube(pickup_points(trips), bounds)
+    cube = checkpointed(space_time_cube(pickup_points(trips), bounds), "cube")
     cells = full_window_sums(spark, cube, grid)
     m = grid_moments(cube, bounds.n_cells).select(F.struct("n", "mean", "sd", "total")).scalar()
     score = gi_star(F.col("neighbour_sum"), F.col("neighbour_cells"), m["mean"], m["sd"], m["n"])
