@@ -2,7 +2,7 @@
 
 A cell is ``(x, y, z)`` with ``x = floor(lon / cell_deg)``, ``y = floor(lat /
 cell_deg)`` (the quotient taken in double precision) and ``z`` the day of the
-month or the day of the year.  A study window is an inclusive box of cell
+month, the day of the year or the hour of the day.  A study window is an inclusive box of cell
 indices.  Everything here returns native Spark expressions.
 """
 
@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 
 DAY_OF_MONTH = "day_of_month"
 DAY_OF_YEAR = "day_of_year"
+HOUR_OF_DAY = "hour_of_day"
+TIME_AXES = (DAY_OF_MONTH, DAY_OF_YEAR, HOUR_OF_DAY)
 
 
 @dataclass(frozen=True)
@@ -30,6 +32,7 @@ class Bounds:
     max_z: Column
     n_cells: Column
     by_day_of_year: Column
+    by_hour: Column
 
     @staticmethod
     def from_columns() -> "Bounds":
@@ -43,6 +46,7 @@ class Bounds:
         return Bounds(
             c("cell_deg"), c("min_x"), c("max_x"), c("min_y"), c("max_y"),
             c("min_z"), c("max_z"), n, c("time_axis") == F.lit(DAY_OF_YEAR),
+            c("time_axis") == F.lit(HOUR_OF_DAY),
         )
 
 
@@ -60,7 +64,7 @@ class Grid:
     time_axis: str = DAY_OF_MONTH
 
     def __post_init__(self) -> None:
-        if self.time_axis not in (DAY_OF_MONTH, DAY_OF_YEAR):
+        if self.time_axis not in TIME_AXES:
             raise ValueError(f"unknown time axis {self.time_axis!r}")
         if self.min_x > self.max_x or self.min_y > self.max_y or self.min_z > self.max_z:
             raise ValueError("a study window needs min <= max on every axis")
@@ -81,6 +85,7 @@ class Grid:
             lit(float(self.cell_deg)), lit(self.min_x), lit(self.max_x),
             lit(self.min_y), lit(self.max_y), lit(self.min_z), lit(self.max_z),
             lit(self.n_cells).cast("bigint"), lit(self.time_axis == DAY_OF_YEAR),
+            lit(self.time_axis == HOUR_OF_DAY),
         )
 
 
@@ -90,6 +95,9 @@ DEFAULT_GRID = Grid()
 DAY_OF_YEAR_GRID = Grid(max_z=366, time_axis=DAY_OF_YEAR)
 """The default spatial window with z = day of year 1..366 (1,215,486 cells)."""
 
+HOUR_OF_DAY_GRID = Grid(min_z=0, max_z=23, time_axis=HOUR_OF_DAY)
+"""The default spatial window with z = hour of day 0..23, all days folded (79,704 cells)."""
+
 
 def cell_index(coord: Column, cell_deg: Column) -> Column:
     """``floor(coord / cell_deg)`` as BIGINT, dividing in double precision (40.76 -> 4075)."""
@@ -97,8 +105,10 @@ def cell_index(coord: Column, cell_deg: Column) -> Column:
 
 
 def time_step(ts: Column, bounds: Bounds) -> Column:
-    """Day of month (1..31, months and years fold) or day of year (1..366, years fold)."""
-    return F.when(bounds.by_day_of_year, F.dayofyear(ts)).otherwise(F.dayofmonth(ts))
+    """Day of month (1..31, months and years fold), day of year (1..366, years fold) or hour (0..23)."""
+    return (F.when(bounds.by_day_of_year, F.dayofyear(ts))
+            .when(bounds.by_hour, F.hour(ts))
+            .otherwise(F.dayofmonth(ts)))
 
 
 def in_window(x: Column, y: Column, z: Column, bounds: Bounds) -> Column:

@@ -68,6 +68,10 @@ def zone_daily_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return hz.zone_daily_counts(_trips(spark, tables_dir), _zones(spark, tables_dir))
 
 
+def zone_hour_of_day_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return hz.zone_hour_of_day_counts(_trips(spark, tables_dir), _zones(spark, tables_dir))
+
+
 def top_zones(spark: SparkSession, tables_dir: str) -> DataFrame:
     return hz.top_zones(_trips(spark, tables_dir), _zones(spark, tables_dir))
 
@@ -142,6 +146,10 @@ def hot_cells_day_of_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     return hc.hot_cells_day_of_year(_trips(spark, tables_dir))
 
 
+def hot_cells_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return hc.hot_cells_by_hour(_trips(spark, tables_dir))
+
+
 def hot_cells_per_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     return hc.hot_cells_per_month(_trips(spark, tables_dir))
 

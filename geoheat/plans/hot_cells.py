@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from geoheat.functions.grid import DAY_OF_YEAR_GRID, DEFAULT_GRID, Bounds, Grid, gi_star
+from geoheat.functions.grid import DAY_OF_YEAR_GRID, DEFAULT_GRID, HOUR_OF_DAY_GRID, Bounds, Grid, gi_star
 from geoheat.operators.components import connected_components
 from geoheat.operators.cube import (
     bin_points,
@@ -148,6 +148,11 @@ def ranked_cube(cube: DataFrame, keys: Sequence[str], grid: Grid = DEFAULT_GRID,
     return top_k_per_group(scored, keys, hot_order(), k).select(*keys, *RANKED_COLUMNS)
 
 
+def hot_cells_by_hour(trips: DataFrame, k: int = DEFAULT_TOP_K) -> DataFrame:
+    """Hot cells with z the hour of day (0..23, all days folded): where pickups cluster by time of day."""
+    return hot_cells(pickup_points(trips), HOUR_OF_DAY_GRID, k)
+
+
 def hot_cells_by(points: DataFrame, keys: Sequence[str], grid: Grid = DEFAULT_GRID,
                  k: int = DEFAULT_TOP_K) -> DataFrame:
     """Independent Gi* rankings per key (each key has its own cube, mean and sd)."""

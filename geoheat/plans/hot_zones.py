@@ -89,6 +89,13 @@ def zone_daily_counts(trips: DataFrame, zones: DataFrame) -> DataFrame:
     return hot_zone_counts(trips, zones, ["z"], points=points).select("rectangle", "z", "no_of_points")
 
 
+def zone_hour_of_day_counts(trips: DataFrame, zones: DataFrame) -> DataFrame:
+    """``rectangle, hour, no_of_points``: each rectangle's pickups by hour of day (0..23, days fold)."""
+    points = valid_points_and_times(trips, keep=()).select(
+        F.hour("pickup_ts").cast("int").alias("hour"), "lon", "lat")
+    return hot_zone_counts(trips, zones, ["hour"], points=points).select("rectangle", "hour", "no_of_points")
+
+
 def top_zones(trips: DataFrame, zones: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` rectangles with the most points, ties in ascending text order: ``rank, rectangle, no_of_points``."""
     counts = hot_zone_counts(trips, zones)

@@ -77,7 +77,7 @@ cube AS (
 )"""
 
 
-def _scored(keys: str = "", n: int = _N, max_z: int = 31) -> str:
+def _scored(keys: str = "", n: int = _N, max_z: int = 31, min_z: int = 1) -> str:
     """CTEs moments, ns, scored: Gi* of occupied cells by a band self-join, per key."""
     k = f"{keys}, " if keys else ""
     ka = ", ".join(f"a.{c.strip()}" for c in keys.split(",")) + ", " if keys else ""
@@ -94,7 +94,7 @@ ns AS (
     SELECT {ka}a.x, a.y, a.z, a.point_count, CAST(sum(b.point_count) AS BIGINT) AS neighbour_sum,
            CAST((least(a.x + 1, -7370) - greatest(a.x - 1, -7450) + 1)
               * (least(a.y + 1, 4090) - greatest(a.y - 1, 4050) + 1)
-              * (least(a.z + 1, {max_z}) - greatest(a.z - 1, 1) + 1) AS INTEGER) AS neighbour_cells
+              * (least(a.z + 1, {max_z}) - greatest(a.z - 1, {min_z}) + 1) AS INTEGER) AS neighbour_cells
     FROM cube a JOIN cube b
       ON {join_keys}b.x BETWEEN a.x - 1 AND a.x + 1 AND b.y BETWEEN a.y - 1 AND a.y + 1
      AND b.z BETWEEN a.z - 1 AND a.z + 1
@@ -211,6 +211,11 @@ HOT_CELLS_DAY_OF_YEAR = f"""WITH {_trips()},
 {_scored(n=81 * 41 * 366, max_z=366)}
 {_top()}"""
 
+HOT_CELLS_BY_HOUR = f"""WITH {_trips()},
+{_cube(time_expr="hour(pickup_ts)", window=_WINDOW.replace("BETWEEN 1 AND 31", "BETWEEN 0 AND 23"))},
+{_scored(n=81 * 41 * 24, max_z=23, min_z=0)}
+{_top()}"""
+
 HOT_CELLS_PER_MONTH = f"""WITH {_trips()}, tm AS (SELECT *, CAST(date_trunc('month', pickup_ts) AS DATE) AS month FROM tp),
 {_cube("month", "tm")}, {_scored("month")}
 SELECT month, CAST(row_number() OVER (PARTITION BY month ORDER BY {_HOT_ORDER}) AS INTEGER) AS rank,
@@ -337,6 +342,11 @@ td AS (SELECT *, CAST(dayofmonth(pickup_ts) AS INTEGER) AS z FROM tp),
 {_zone_counts("z", "td", "lon IS NOT NULL AND pickup_ts IS NOT NULL")}
 SELECT rectangle, z, no_of_points FROM counts"""
 
+ZONE_HOUR_OF_DAY_COUNTS = f"""WITH {_trips()}, {_ZONES},
+th AS (SELECT *, CAST(hour(pickup_ts) AS INTEGER) AS hour FROM tp),
+{_zone_counts("hour", "th", "lon IS NOT NULL AND pickup_ts IS NOT NULL")}
+SELECT rectangle, hour, no_of_points FROM counts"""
+
 TOP_ZONES = f"""WITH {_trips()}, {_ZONES}, {_zone_counts()}
 SELECT CAST(row_number() OVER (ORDER BY no_of_points DESC, rectangle ASC) AS INTEGER) AS rank,
        rectangle, no_of_points
@@ -524,6 +534,7 @@ REFERENCE_SQL = {
     "gi_star_uncorrected": GI_STAR_UNCORRECTED,
     "hot_cells_day_of_year": HOT_CELLS_DAY_OF_YEAR,
     "hot_cells_per_month": HOT_CELLS_PER_MONTH,
+    "hot_cells_by_hour": HOT_CELLS_BY_HOUR,
     "hot_cell_persistence": HOT_CELL_PERSISTENCE,
     "hot_cells_per_study_window": HOT_CELLS_PER_STUDY_WINDOW,
     "window_point_coverage": WINDOW_POINT_COVERAGE,
@@ -541,6 +552,7 @@ REFERENCE_SQL = {
     "hot_zones_per_month": HOT_ZONES_PER_MONTH,
     "zone_daily_counts": ZONE_DAILY_COUNTS,
     "top_zones": TOP_ZONES,
+    "zone_hour_of_day_counts": ZONE_HOUR_OF_DAY_COUNTS,
     "zone_point_pairs": ZONE_POINT_PAIRS,
     "zone_od_flows": ZONE_OD_FLOWS,
     "intersecting_zone_pairs": INTERSECTING_ZONE_PAIRS,

@@ -143,7 +143,7 @@ def hot_cells_sql(grid: Grid = DEFAULT_GRID, k: int = 50) -> str:
     """The hot-cell analysis as one SQL statement over the trip view."""
     g = grid
     step = f"{float(g.cell_deg)!r}D"
-    day = "dayofyear(ts)" if g.time_axis == "day_of_year" else "dayofmonth(ts)"
+    day = {"day_of_year": "dayofyear(ts)", "hour_of_day": "hour(ts)"}.get(g.time_axis, "dayofmonth(ts)")
     bounds = f"{g.min_x}, {g.max_x}, {g.min_y}, {g.max_y}, {g.min_z}, {g.max_z}"
     return f"""
 WITH pts AS (
