@@ -90,7 +90,7 @@ class VersionedTable:
         """Rows of every committed version with their ``version`` (for tables written as deltas)."""
         log = self.commit_log().select("version").distinct()
         data = self.spark.read.parquet(f"{self.path}/data")
-        return data.join(F.broadcast(log), "version", "left_semi")
+        return data.join(log, "version", "left_semi")
 
     def read_all_versions(self) -> DataFrame:
         """The union of every committed version's rows (for tables written as deltas)."""

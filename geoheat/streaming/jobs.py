@@ -114,13 +114,21 @@ def _first_arrival_fn():
     """The per-trip state function (built as a closure so it ships to executors by value)."""
     columns = list(FIRST_ARRIVAL_SCHEMA.fieldNames())
 
+    order = ["received_at", "file_id", "line_no"]
+
     def first_arrival(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        rows = pd.concat(list(batches), ignore_index=True)
-        if state.exists or rows.empty:
+        best = None
+        for chunk in batches:
+            if state.exists or chunk.empty:
+                continue
+            # Keep only the running earliest row, so memory stays one chunk however
+            # many lines a trip id has in this batch.
+            candidates = chunk if best is None else pd.concat([best, chunk], ignore_index=True)
+            best = candidates.sort_values(order, kind="mergesort").head(1)
+        if best is None:
             return
-        first = rows.sort_values(["received_at", "file_id", "line_no"], kind="mergesort").head(1)
         state.update((True,))
-        yield first[columns]
+        yield best[columns]
     return first_arrival
 
 
@@ -194,8 +202,8 @@ def start_hot_cells_by_month(lines: DataFrame, cube_dir: str, ranks_dir: str, ch
                     .groupBy("month", "x", "y", "z").agg(F.sum("point_count").cast("bigint").alias("point_count")))
         touched = delta.select("month").distinct()
         cube_now = cubes.read(batch_id)
-        fresh = ranked_cube(cube_now.join(F.broadcast(touched), "month", "left_semi"), ["month"], grid, k)
-        ranks.apply(batch_id, lambda current: current.join(F.broadcast(touched), "month", "left_anti")
+        fresh = ranked_cube(cube_now.join(touched, "month", "left_semi"), ["month"], grid, k)
+        ranks.apply(batch_id, lambda current: current.join(touched, "month", "left_anti")
                     .unionByName(fresh.select(*MONTH_RANK_SCHEMA.fieldNames())))
     return _start(lines.writeStream.foreachBatch(sink), checkpoint, trigger)
 
