@@ -1,0 +1 @@
+"""Column expressions: parsing rules, the grid and the Getis-Ord statistics."""

@@ -1,0 +1 @@
+"""Reusable DataFrame operators: validation, range joins, the cube, ranking, versions."""

@@ -1,0 +1 @@
+"""The analyses, each a function from input DataFrames to a result DataFrame."""

@@ -1,0 +1 @@
+"""Readers and writers for trip lines, rectangle lines and results."""

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from geoheat.functions.parsing import with_point, with_rectangle, with_time
 
+# Point, time and rectangle texts below are made up for the test, malformed ones on purpose.
 POINTS = [
     ("(-73.985,40.755)", (-73.985, 40.755)),
     ("-73.98,40.75", (-73.98, 40.75)),

@@ -25,3 +25,17 @@ def test_hot_zones_plan(spark, sf0001):
 def test_scan_reads_only_needed_columns(spark, sf0001):
     plan = _plan(jobs.space_time_cube(spark, sf0001))
     assert "ReadSchema: struct<pickup_datetime:string,pickup_point:string>" in plan
+
+
+def test_hot_keys_are_reduced_before_the_shuffle(spark, sf0001):
+    from geoheat.operators.versions import latest_rows
+    trips = spark.read.parquet(f"{sf0001}/taxi_trips.parquet")
+    plan = latest_rows(trips)._jdf.queryExecution().executedPlan().toString()
+    assert "partial_max" in plan            # a trip id repeated many times leaves each task as one row
+    cube = _plan(jobs.space_time_cube(spark, sf0001))
+    assert "partial_count" in cube
+
+
+def test_block_sums_need_no_join(spark, sf0001):
+    plan = _plan(jobs.neighbourhood_stats(spark, sf0001))
+    assert "Join" not in plan and "Generate" in plan
