@@ -101,6 +101,7 @@ class ZoneIndex:
     tiles: DataFrame
     levels: list[int]
     tile_rows: int
+    zone_rows: int
     broadcast: bool
     tile_deg: float
     payload: list[str]
@@ -109,12 +110,17 @@ class ZoneIndex:
     def build(zones: DataFrame, tile_deg: float = TILE_DEG, max_tiles: int = MAX_TILES_PER_ZONE,
               broadcast_max_rows: int = BROADCAST_MAX_TILE_ROWS) -> "ZoneIndex":
         payload = [c for c in zones.columns if c not in BOUNDS]
-        renamed = _rename_bounds(zones)
-        tiles = _explode_tiles(renamed, _own_level(tile_deg, max_tiles), tile_deg)
-        stats = tiles.groupBy("_level").agg(F.count(F.lit(1)).alias("n")).collect()
+        renamed = _rename_bounds(zones).withColumn("_level", _own_level(tile_deg, max_tiles))
+        tiles = _explode_tiles(renamed.drop("_level"), _own_level(tile_deg, max_tiles), tile_deg)
+        size = _level_size(F.col("_level"), tile_deg)
+        span = ((tile_of(F.col(_ZB["max_lon"]), size) - tile_of(F.col(_ZB["min_lon"]), size) + 1)
+                * (tile_of(F.col(_ZB["max_lat"]), size) - tile_of(F.col(_ZB["min_lat"]), size) + 1))
+        stats = renamed.groupBy("_level").agg(
+            F.count(F.lit(1)).alias("zones"), F.sum(span).alias("tiles")).collect()
         levels = sorted(int(r["_level"]) for r in stats) or [0]
-        rows = sum(int(r["n"]) for r in stats)
-        return ZoneIndex(tiles, levels, rows, rows <= broadcast_max_rows, tile_deg, payload)
+        rows = sum(int(r["tiles"]) for r in stats)
+        zone_rows = sum(int(r["zones"]) for r in stats)
+        return ZoneIndex(tiles, levels, rows, zone_rows, rows <= broadcast_max_rows, tile_deg, payload)
 
     def point_tiles(self, points: DataFrame, lon: str, lat: str) -> DataFrame:
         """Points with one ``(_level, _tx, _ty)`` row per tile level in use."""
@@ -157,9 +163,16 @@ def fold_zones(zones: DataFrame) -> DataFrame:
 def zone_point_counts(points: DataFrame, zones: DataFrame, keys: Sequence[str] = (),
                       lon: str = "lon", lat: str = "lat", tile_deg: float = TILE_DEG,
                       broadcast_max_rows: int = BROADCAST_MAX_TILE_ROWS) -> DataFrame:
-    """``keys, rectangle, no_of_points``: (zone row, point row) pairs per rectangle text.
+    """``keys, rectangle, no_of_points``: see :func:`zone_point_counts_bounded`."""
+    return zone_point_counts_bounded(points, zones, keys, lon, lat, tile_deg, broadcast_max_rows)[0]
 
-    Zone lines repeating a text are folded into a multiplicity first, so a text
+
+def zone_point_counts_bounded(points: DataFrame, zones: DataFrame, keys: Sequence[str] = (),
+                              lon: str = "lon", lat: str = "lat", tile_deg: float = TILE_DEG,
+                              broadcast_max_rows: int = BROADCAST_MAX_TILE_ROWS) -> tuple[DataFrame, int]:
+    """``keys, rectangle, no_of_points`` and the number of distinct rectangle texts.
+
+    Counts (zone row, point row) pairs per rectangle text.  Zone lines repeating a text are folded into a multiplicity first, so a text
     listed k times still counts each point k times.  With a broadcast index the
     points stream through a hash join and are counted per task before any
     shuffle; with a shuffled index the points are first reduced to distinct
@@ -174,7 +187,8 @@ def zone_point_counts(points: DataFrame, zones: DataFrame, keys: Sequence[str] =
         located = points.groupBy(*keys, lon, lat).agg(F.count(F.lit(1)).alias("_w"))
         pairs = index.match(located, lon, lat)
         weight = F.col("_w") * F.col("_mult")
-    return pairs.groupBy(*keys, "rectangle").agg(F.sum(weight).cast("bigint").alias("no_of_points"))
+    counts = pairs.groupBy(*keys, "rectangle").agg(F.sum(weight).cast("bigint").alias("no_of_points"))
+    return counts, index.zone_rows
 
 
 def intersecting_pairs(zones: DataFrame, tile_deg: float = TILE_DEG,

@@ -44,8 +44,18 @@ def top_k_per_group(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
     return df.withColumn(rank_col, F.row_number().over(w).cast("int")).where(F.col(rank_col) <= limit)
 
 
-def with_positions(df: DataFrame, order: Sequence[Column], pos_col: str = "pos") -> DataFrame:
-    """Number every row 1..N in ``order`` without moving all rows into one task.
+# A result known to have at most this many rows may be numbered by one task.
+SINGLE_TASK_ROWS = 1_000_000
+
+
+def with_positions(df: DataFrame, order: Sequence[Column], pos_col: str = "pos",
+                   max_rows: int | None = None) -> DataFrame:
+    """Number every row 1..N in ``order``.
+
+    When the caller can bound the result (``max_rows``, e.g. the number of zone
+    texts or window cells) and the bound is at most ``SINGLE_TASK_ROWS``, one
+    ordered window numbers the rows.  Otherwise they are numbered without moving
+    all rows into one task, as follows.
 
     Rows are range-partitioned and sorted on the order, then each row's place in
     its partition comes from ``monotonically_increasing_id`` (partition index in
@@ -54,6 +64,8 @@ def with_positions(df: DataFrame, order: Sequence[Column], pos_col: str = "pos")
     of one cumulative offset per partition turns local places into global ones.
     ``order`` must be a total order for the positions to be deterministic.
     """
+    if max_rows is not None and max_rows <= SINGLE_TASK_ROWS:
+        return df.withColumn(pos_col, F.row_number().over(Window.orderBy(*order)).cast("int"))
     ranged = df.repartitionByRange(*order).sortWithinPartitions(*order)
     numbered = checkpointed(ranged.withColumn("_row_id", F.monotonically_increasing_id()))
     part = F.shiftright(F.col("_row_id"), 33)

@@ -107,7 +107,7 @@ def hot_cell_analysis(trips: DataFrame, grid: Grid = DEFAULT_GRID, k: int = DEFA
 def hot_cells_ranked_all(trips: DataFrame, grid: Grid = DEFAULT_GRID) -> DataFrame:
     """Every occupied cell with its counts, S, W, Gi* and its full 1-based rank."""
     scored = scored_cells(pickup_points(trips), grid)
-    return with_positions(scored, hot_order(), "rank").select(
+    return with_positions(scored, hot_order(), "rank", max_rows=grid.n_cells).select(
         "rank", "x", "y", "z", "point_count", "neighbour_sum", "neighbour_cells", "z_score")
 
 
@@ -121,7 +121,7 @@ def significant_hot_cells(trips: DataFrame, grid: Grid = DEFAULT_GRID,
                           threshold: float = SIGNIFICANCE_95) -> DataFrame:
     """All occupied cells with Gi* at or above ``threshold`` (1.96: the 95% level), ranked."""
     scored = scored_cells(pickup_points(trips), grid).where(F.col("z_score") >= threshold)
-    return with_positions(scored, hot_order(), "rank").select(*RANKED_COLUMNS)
+    return with_positions(scored, hot_order(), "rank", max_rows=grid.n_cells).select(*RANKED_COLUMNS)
 
 
 def simple_z_scores(trips: DataFrame, grid: Grid = DEFAULT_GRID, k: int = DEFAULT_TOP_K) -> DataFrame:

@@ -15,7 +15,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from geoheat.operators.components import connected_components
-from geoheat.operators.range_join import BOUNDS, ZoneIndex, fold_zones, intersecting_pairs, zone_point_counts
+from geoheat.operators.range_join import (
+    BOUNDS,
+    ZoneIndex,
+    fold_zones,
+    intersecting_pairs,
+    zone_point_counts,
+    zone_point_counts_bounded,
+)
 from geoheat.operators.ranking import top_k, with_positions
 from geoheat.operators.validation import (
     ZONE_INVERTED,
@@ -42,9 +49,18 @@ def hot_zone_counts(trips: DataFrame, zones: DataFrame, keys: Sequence[str] = ()
     return zone_point_counts(pts, zone_shapes(zones), keys)
 
 
-def positioned(counts: DataFrame) -> DataFrame:
-    """Add ``pos``, the 1-based place in ascending byte order of the rectangle text."""
-    return with_positions(counts, [F.asc("rectangle")], "pos").select("pos", "rectangle", "no_of_points")
+def positioned(counts: DataFrame, max_rows: int | None = None) -> DataFrame:
+    """Add ``pos``, the 1-based place in ascending byte order of the rectangle text.
+
+    ``max_rows`` bounds the result (at most one row per distinct rectangle text).
+    """
+    return with_positions(counts, [F.asc("rectangle")], "pos", max_rows).select(
+        "pos", "rectangle", "no_of_points")
+
+
+def _counted(trips: DataFrame, zones: DataFrame, point_col: str = "pickup_point") -> DataFrame:
+    counts, texts = zone_point_counts_bounded(valid_points(trips, point_col, keep=()), zone_shapes(zones))
+    return positioned(counts, texts)
 
 
 def hot_zone_analysis(trips: DataFrame, zones: DataFrame) -> DataFrame:
@@ -52,14 +68,14 @@ def hot_zone_analysis(trips: DataFrame, zones: DataFrame) -> DataFrame:
 
     Trip times are not read; malformed points and rectangles are left out.
     """
-    return positioned(hot_zone_counts(trips, zones))
+    return _counted(trips, zones)
 
 
 def hot_zone_analysis_all_zones(trips: DataFrame, zones: DataFrame) -> DataFrame:
     """Like :func:`hot_zone_analysis` but listing every valid rectangle text, empty ones with 0."""
     texts = zone_bounds(zones, keep=()).where(F.col("status").isin(ZONE_OK, ZONE_INVERTED)) \
         .select("rectangle").distinct()
-    counts = hot_zone_counts(trips, zones)
+    counts, _ = zone_point_counts_bounded(valid_points(trips, keep=()), zone_shapes(zones))
     every = texts.join(counts, "rectangle", "left").select(
         "rectangle", F.coalesce(F.col("no_of_points"), F.lit(0)).cast("bigint").alias("no_of_points"))
     return positioned(every)
@@ -67,13 +83,13 @@ def hot_zone_analysis_all_zones(trips: DataFrame, zones: DataFrame) -> DataFrame
 
 def dropoff_hot_zones(trips: DataFrame, zones: DataFrame) -> DataFrame:
     """Hot zones counted on dropoff points instead of pickup points."""
-    return positioned(hot_zone_counts(trips, zones, point_col="dropoff_point"))
+    return _counted(trips, zones, "dropoff_point")
 
 
 def hot_zones_current_trips(trips: DataFrame, zones: DataFrame) -> DataFrame:
     """Hot zones over the current version of each trip, so resent and amended trips count once."""
     current = latest_rows(trips.select("trip_id", "file_id", "line_no", "received_at", "pickup_point"))
-    return positioned(hot_zone_counts(current, zones))
+    return _counted(current, zones)
 
 
 def hot_zones_per_month(trips: DataFrame, zones: DataFrame) -> DataFrame:

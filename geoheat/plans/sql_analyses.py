@@ -14,6 +14,7 @@ from geoheat.functions.grid import DEFAULT_GRID, Grid
 from geoheat.functions.parsing import POINT_PATTERN, RECTANGLE_PATTERN, TIMESTAMP_PATTERN
 from geoheat.operators.cube import BLOCK_OFFSETS
 from geoheat.operators.range_join import LEVEL_FACTOR, LEVELS, MAX_TILES_PER_ZONE, TILE_CLAMP_DEG, TILE_DEG
+from geoheat.session import scratch_path
 
 TRIPS_VIEW = "geo_trips"
 ZONES_VIEW = "geo_zones"
@@ -22,29 +23,27 @@ _LEVEL_SIZES = ", ".join(f"{TILE_DEG * LEVEL_FACTOR ** lvl!r}D" for lvl in range
 
 # Temporary SQL functions, in the order they must be created (later ones call earlier ones).
 SQL_FUNCTIONS = [
-    f"""CREATE OR REPLACE TEMPORARY FUNCTION geo_point_of(a DOUBLE, b DOUBLE)
-        RETURNS STRUCT<lon: DOUBLE, lat: DOUBLE>
-        RETURN CASE WHEN abs(a) < double('inf') AND abs(b) < double('inf')
-                    THEN named_struct('lon', a, 'lat', b) END""",
+    """CREATE OR REPLACE TEMPORARY FUNCTION geo_finite(v DOUBLE)
+        RETURNS BOOLEAN
+        RETURN coalesce(abs(v) < double('inf'), false)""",
     f"""CREATE OR REPLACE TEMPORARY FUNCTION geo_point(p STRING)
         RETURNS STRUCT<lon: DOUBLE, lat: DOUBLE>
-        RETURN geo_point_of(
-            try_cast(regexp_extract(translate(p, '()', ''), r'{POINT_PATTERN}', 1) AS DOUBLE),
-            try_cast(regexp_extract(translate(p, '()', ''), r'{POINT_PATTERN}', 2) AS DOUBLE))""",
+        RETURN named_struct(
+            'lon', try_cast(regexp_extract(translate(p, '()', ''), r'{POINT_PATTERN}', 1) AS DOUBLE),
+            'lat', try_cast(regexp_extract(translate(p, '()', ''), r'{POINT_PATTERN}', 2) AS DOUBLE))""",
     f"""CREATE OR REPLACE TEMPORARY FUNCTION geo_time(t STRING)
         RETURNS TIMESTAMP_NTZ
         RETURN try_cast(regexp_extract(t, r'{TIMESTAMP_PATTERN}', 1) AS TIMESTAMP_NTZ)""",
-    f"""CREATE OR REPLACE TEMPORARY FUNCTION geo_rect_bound(r STRING, i INT)
-        RETURNS DOUBLE
-        RETURN try_cast(regexp_extract(r, r'{RECTANGLE_PATTERN}', i) AS DOUBLE)""",
-    """CREATE OR REPLACE TEMPORARY FUNCTION geo_rect_of(a DOUBLE, b DOUBLE, c DOUBLE, d DOUBLE)
-        RETURNS STRUCT<min_lon: DOUBLE, min_lat: DOUBLE, max_lon: DOUBLE, max_lat: DOUBLE>
-        RETURN CASE WHEN abs(a) < double('inf') AND abs(b) < double('inf')
-                     AND abs(c) < double('inf') AND abs(d) < double('inf') AND a <= c AND b <= d
-                    THEN named_struct('min_lon', a, 'min_lat', b, 'max_lon', c, 'max_lat', d) END""",
-    """CREATE OR REPLACE TEMPORARY FUNCTION geo_rect(r STRING)
+    f"""CREATE OR REPLACE TEMPORARY FUNCTION geo_rect(r STRING)
         RETURNS STRUCT<min_lon: DOUBLE, min_lat: DOUBLE, max_lon: DOUBLE, max_lat: DOUBLE>
-        RETURN geo_rect_of(geo_rect_bound(r, 1), geo_rect_bound(r, 2), geo_rect_bound(r, 3), geo_rect_bound(r, 4))""",
+        RETURN named_struct(
+            'min_lon', try_cast(regexp_extract(r, r'{RECTANGLE_PATTERN}', 1) AS DOUBLE),
+            'min_lat', try_cast(regexp_extract(r, r'{RECTANGLE_PATTERN}', 2) AS DOUBLE),
+            'max_lon', try_cast(regexp_extract(r, r'{RECTANGLE_PATTERN}', 3) AS DOUBLE),
+            'max_lat', try_cast(regexp_extract(r, r'{RECTANGLE_PATTERN}', 4) AS DOUBLE))""",
+    """CREATE OR REPLACE TEMPORARY FUNCTION geo_usable_rect(a DOUBLE, b DOUBLE, c DOUBLE, d DOUBLE)
+        RETURNS BOOLEAN
+        RETURN geo_finite(a) AND geo_finite(b) AND geo_finite(c) AND geo_finite(d) AND a <= c AND b <= d""",
     """CREATE OR REPLACE TEMPORARY FUNCTION geo_contains(
             min_lon DOUBLE, min_lat DOUBLE, max_lon DOUBLE, max_lat DOUBLE, lon DOUBLE, lat DOUBLE)
         RETURNS BOOLEAN
@@ -96,13 +95,13 @@ WITH pts AS (
     SELECT p.lon, p.lat
     FROM (SELECT geo_point(pickup_point) AS pt FROM {TRIPS_VIEW})
     LATERAL VIEW inline(array(pt)) p AS lon, lat
-    WHERE p.lon IS NOT NULL
+    WHERE geo_finite(p.lon) AND geo_finite(p.lat)
 ),
 zones AS (
     SELECT rectangle, b.min_lon, b.min_lat, b.max_lon, b.max_lat, count(*) AS mult
     FROM (SELECT rectangle, geo_rect(rectangle) AS r FROM {ZONES_VIEW})
     LATERAL VIEW inline(array(r)) b AS min_lon, min_lat, max_lon, max_lat
-    WHERE b.min_lon IS NOT NULL
+    WHERE geo_usable_rect(b.min_lon, b.min_lat, b.max_lon, b.max_lat)
     GROUP BY rectangle, b.min_lon, b.min_lat, b.max_lon, b.max_lat
 ),
 leveled AS (
@@ -139,12 +138,11 @@ def _offsets_sql() -> str:
     return ", ".join(f"named_struct('dx', {dx}, 'dy', {dy}, 'dz', {dz})" for dx, dy, dz in BLOCK_OFFSETS)
 
 
-def hot_cells_sql(grid: Grid = DEFAULT_GRID, k: int = 50) -> str:
-    """The hot-cell analysis as one SQL statement over the trip view."""
+def cube_sql(grid: Grid = DEFAULT_GRID) -> str:
+    """The space-time cube of valid pickups as one SQL query over the trip view."""
     g = grid
     step = f"{float(g.cell_deg)!r}D"
     day = {"day_of_year": "dayofyear(ts)", "hour_of_day": "hour(ts)"}.get(g.time_axis, "dayofmonth(ts)")
-    bounds = f"{g.min_x}, {g.max_x}, {g.min_y}, {g.max_y}, {g.min_z}, {g.max_z}"
     return f"""
 WITH pts AS (
     SELECT p.lon, p.lat, p.ts
@@ -153,26 +151,32 @@ WITH pts AS (
 ),
 cells AS (
     SELECT geo_cell(lon, {step}) AS x, geo_cell(lat, {step}) AS y, {day} AS z
-    FROM pts WHERE lon IS NOT NULL AND ts IS NOT NULL
-),
-cube AS (
-    SELECT CAST(x AS INT) AS x, CAST(y AS INT) AS y, CAST(z AS INT) AS z, count(*) AS c
-    FROM cells
-    WHERE x BETWEEN {g.min_x} AND {g.max_x} AND y BETWEEN {g.min_y} AND {g.max_y}
-      AND z BETWEEN {g.min_z} AND {g.max_z}
-    GROUP BY x, y, z
-),
-moments AS (
+    FROM pts WHERE geo_finite(lon) AND geo_finite(lat) AND ts IS NOT NULL
+)
+SELECT CAST(x AS INT) AS x, CAST(y AS INT) AS y, CAST(z AS INT) AS z, count(*) AS c
+FROM cells
+WHERE x BETWEEN {g.min_x} AND {g.max_x} AND y BETWEEN {g.min_y} AND {g.max_y}
+  AND z BETWEEN {g.min_z} AND {g.max_z}
+GROUP BY x, y, z
+"""
+
+
+def hot_cells_sql(cube_table: str, grid: Grid = DEFAULT_GRID, k: int = 50) -> str:
+    """Gi* ranking as one SQL query over a written cube table (``x, y, z, c``)."""
+    g = grid
+    bounds = f"{g.min_x}, {g.max_x}, {g.min_y}, {g.max_y}, {g.min_z}, {g.max_z}"
+    return f"""
+WITH moments AS (
     SELECT CAST({g.n_cells} AS BIGINT) AS n,
            CAST(coalesce(sum(c), 0) AS DOUBLE) / {g.n_cells}D AS mean,
            sqrt(greatest(CAST(coalesce(sum(c * c), 0) AS DOUBLE) / {g.n_cells}D
                          - (CAST(coalesce(sum(c), 0) AS DOUBLE) / {g.n_cells}D)
                          * (CAST(coalesce(sum(c), 0) AS DOUBLE) / {g.n_cells}D), 0D)) AS sd
-    FROM cube
+    FROM {cube_table}
 ),
 spread AS (
     SELECT x + o.dx AS tx, y + o.dy AS ty, z + o.dz AS tz, c, (o.dx = 0 AND o.dy = 0 AND o.dz = 0) AS is_self
-    FROM cube LATERAL VIEW inline(array({_offsets_sql()})) o
+    FROM {cube_table} LATERAL VIEW inline(array({_offsets_sql()})) o
 ),
 sums AS (
     SELECT tx AS x, ty AS y, tz AS z, sum(c) AS s, max(CASE WHEN is_self THEN c END) AS own
@@ -208,7 +212,15 @@ def sql_hot_zones(spark: SparkSession, trips: DataFrame, zones: DataFrame) -> Da
 
 
 def sql_hot_cells(spark: SparkSession, trips: DataFrame, grid: Grid = DEFAULT_GRID, k: int = 50) -> DataFrame:
-    """Hot cells answered by one SQL statement over the view ``geo_trips``."""
+    """Hot cells answered by SQL statements over the view ``geo_trips``.
+
+    The first statement writes the cube (at most one row per window cell) as a
+    Parquet table in the shared folder, so the trips are scanned once; the
+    second ranks the cells from that table.
+    """
     register_functions(spark)
     trips.createOrReplaceTempView(TRIPS_VIEW)
-    return spark.sql(hot_cells_sql(grid, k))
+    location = scratch_path(spark, "sql_cube")
+    name = "geo_cube_" + location.rsplit("-", 1)[-1]
+    spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{location}' AS {cube_sql(grid)}")
+    return spark.sql(hot_cells_sql(name, grid, k))

@@ -45,3 +45,10 @@ def test_top_k_plans_as_take_ordered(spark):
     _, df = _cells(spark)
     plan = top_k(df, hot_order(), 5)._jdf.queryExecution().executedPlan().toString()
     assert "TakeOrderedAndProject" in plan
+
+
+def test_bounded_and_distributed_positions_agree(spark):
+    rows, df = _cells(spark)
+    bounded = {(r.x, r.y, r.z): r.rank for r in with_positions(df, hot_order(), "rank", max_rows=len(rows)).collect()}
+    spread = {(r.x, r.y, r.z): r.rank for r in with_positions(df, hot_order(), "rank").collect()}
+    assert bounded == spread
