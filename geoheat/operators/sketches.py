@@ -1,8 +1,9 @@
 """Frequent items without shuffling the raw values.
 
 Each task counts the values of its own split (one pass, memory bounded by the
-split) and forwards only those that make up more than ``error`` of that split, together with the split's row count.  An
-item's estimate is the sum of its forwarded counts.  What a split does not
+split) and forwards only those that make up more than ``error`` of that split,
+together with the split's row count.  An item's estimate is the sum of its
+forwarded counts.  What a split does not
 forward is at most ``error`` of that split, so summed over all splits an
 estimate is low by at most ``error * N``; and any item holding ``support`` of
 all rows holds more than ``error`` of at least one split, so it is never missed.
