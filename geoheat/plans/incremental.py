@@ -60,6 +60,7 @@ def apply_files(
     merge: Callable[[DataFrame, DataFrame], DataFrame],
     files_per_commit: int = FILES_PER_COMMIT,
     max_commits: int | None = None,
+    reads_current: bool = True,
 ) -> int:
     """Apply pending files group by group; returns the number of commits made.
 
@@ -68,7 +69,8 @@ def apply_files(
     selected with a literal ``file_id IN (...)`` filter, which reaches the
     Parquet scan, so row groups of other files are skipped when the line table
     is stored in file order.  ``max_commits`` stops early, as a scheduler slot
-    or a failure would.
+    or a failure would.  Steps that write only their own group (``reads_current``
+    false) are given an empty current state instead of the stored one.
     """
     done = 0
     last = table.last_version()
@@ -77,7 +79,10 @@ def apply_files(
         if not ids:
             break
         group = lines.where(F.col("file_id").isin(ids))
-        current = table.read(last) if last is not None else table.read_or_empty()
+        if reads_current and last is not None:
+            current = table.read(last)
+        else:
+            current = spark.createDataFrame([], table.schema)
         version = 0 if last is None else last + 1
         table.write_version(version, merge(current, group), ids)
         last = version
@@ -156,7 +161,7 @@ def run_trip_upsert(spark: SparkSession, files: DataFrame, lines: DataFrame, sta
 
     def delta(current: DataFrame, group: DataFrame) -> DataFrame:
         return latest_rows(group.select(*TRIP_TABLE_COLUMNS))
-    apply_files(spark, table.deltas, files, lines, delta, files_per_commit, max_commits)
+    apply_files(spark, table.deltas, files, lines, delta, files_per_commit, max_commits, reads_current=False)
     return table.compact()
 
 
@@ -164,7 +169,7 @@ def run_trip_ingest(spark: SparkSession, files: DataFrame, lines: DataFrame, sta
                     files_per_commit: int = FILES_PER_COMMIT, max_commits: int | None = None) -> DataFrame:
     """Append each delivered file's typed lines once and return the whole typed trip table."""
     table = VersionedTable(spark, state_dir, TYPED_TRIP_SCHEMA)
-    apply_files(spark, table, files, lines, ingest_append, files_per_commit, max_commits)
+    apply_files(spark, table, files, lines, ingest_append, files_per_commit, max_commits, reads_current=False)
     if table.last_version() is None:
         return spark.createDataFrame([], TYPED_TRIP_SCHEMA)
     return table.read_all_versions().select(*TYPED_TRIP_SCHEMA.fieldNames())

@@ -13,6 +13,8 @@ from geoheat.operators.versions import latest_rows
 from geoheat.sources.trips import TRIP_FIELDS, TRIP_TABLE_COLUMNS
 
 LATE_AFTER_SECONDS = 7 * 24 * 3600
+# File tables up to this many rows (three narrow columns) are broadcast to the line scan.
+BROADCAST_MAX_FILES = 2_000_000
 
 
 def trip_points(trips: DataFrame) -> DataFrame:
@@ -43,9 +45,9 @@ def current_trips(trips: DataFrame) -> DataFrame:
 def trip_file_audit(files: DataFrame, trips: DataFrame) -> DataFrame:
     """Per delivered file: lines, distinct line numbers, rejected lines and pickups outside its period.
 
-    The file table is joined to the lines on ``file_id`` (a dimension join the
-    planner broadcasts when the file table is small), then everything is one
-    aggregation per file.
+    The file periods are joined to the lines on ``file_id``: broadcast when the
+    file table has at most ``BROADCAST_MAX_FILES`` rows (counted first), else a
+    shuffled join; then everything is one aggregation per file.
     """
     lines = with_point_and_time(
         trips.select("file_id", "line_no", "pickup_point", "pickup_datetime"),
@@ -53,6 +55,8 @@ def trip_file_audit(files: DataFrame, trips: DataFrame) -> DataFrame:
     rejected = (F.col("pickup_point").isNull() | F.col("pickup_datetime").isNull()
                 | F.col("_lon").isNull() | F.col("_ts").isNull())
     periods = files.select("file_id", "period_start", "period_end")
+    if periods.limit(BROADCAST_MAX_FILES + 1).count() <= BROADCAST_MAX_FILES:
+        periods = F.broadcast(periods)
     ts = F.col("_ts")
     outside = ts.isNotNull() & F.col("period_start").isNotNull() & F.col("period_end").isNotNull() & (
         (ts < F.col("period_start")) | (ts >= F.col("period_end")))
