@@ -46,8 +46,9 @@ def trip_file_audit(files: DataFrame, trips: DataFrame) -> DataFrame:
     """Per delivered file: lines, distinct line numbers, rejected lines and pickups outside its period.
 
     The file periods are joined to the lines on ``file_id``: broadcast when the
-    file table has at most ``BROADCAST_MAX_FILES`` rows (counted first), else a
-    shuffled join; then everything is one aggregation per file.
+    file table has at most ``BROADCAST_MAX_FILES`` rows (counted first),
+    otherwise left to the planner's own size estimate (a shuffled join for a
+    large file table); then everything is one aggregation per file.
     """
     lines = with_point_and_time(
         trips.select("file_id", "line_no", "pickup_point", "pickup_datetime"),

@@ -101,3 +101,19 @@ def test_forecast_reports_holdout_error(spark, small):
 def test_sampled_zone_counts_scale_up(spark, small):
     rows = jobs.approx_hot_zones_sampled(spark, small).collect()
     assert all(r.estimated_points == round(r.sampled_pairs / 0.1) for r in rows)
+
+
+def test_file_audit_same_without_broadcast(spark, small, monkeypatch):
+    from geoheat.plans import reports
+    files = spark.read.parquet(f"{small}/trip_files.parquet")
+    trips = spark.read.parquet(f"{small}/taxi_trips.parquet")
+    broadcast = sorted(reports.trip_file_audit(files, trips).collect())
+    monkeypatch.setattr(reports, "BROADCAST_MAX_FILES", 0)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        shuffled = reports.trip_file_audit(files, trips)
+        assert "BroadcastHashJoin" not in shuffled._jdf.queryExecution().sparkPlan().toString()
+        assert sorted(shuffled.collect()) == broadcast
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
