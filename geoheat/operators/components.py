@@ -16,8 +16,6 @@ from pyspark.sql import functions as F
 
 from geoheat.session import checkpointed
 
-MAX_ROUNDS = 200
-
 
 def _normalise(df: DataFrame, a: str, b: str) -> DataFrame:
     return (
@@ -47,7 +45,7 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return _normalise(leaves.unionByName(centres), "v", "m")
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Label every node with the smallest node of its component.
 
     ``nodes`` has a column ``node`` and ``edges`` columns ``src`` and ``dst`` of
@@ -55,14 +53,12 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = M
     component``; a node without edges is its own component.
     """
     current = checkpointed(_normalise(edges, "src", "dst"))
-    for _ in range(max_rounds):
+    while True:
         step = checkpointed(_small_star(_large_star(current)))
         changed = step.subtract(current).union(current.subtract(step))
         current = step
         if changed.isEmpty():
             break
-    else:
-        raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
     parent = current.groupBy("hi").agg(F.min("lo").alias("root"))
     return (
         nodes.select("node").distinct()

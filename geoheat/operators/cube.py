@@ -60,6 +60,12 @@ def space_time_cube(points: DataFrame, bounds: Bounds, keys: Sequence[str] = (),
     )
 
 
+def _square(count: Column) -> Column:
+    """The square of a count, exact where 64 bits would overflow."""
+    whole = count.cast("decimal(19,0)")
+    return (whole * whole).cast("decimal(38,0)")
+
+
 def grid_moments(cube: DataFrame, n_cells: Column, keys: Sequence[str] = ()) -> DataFrame:
     """``n, occupied, total, sum_sq, mean, sd`` over all ``n`` window cells, one pass.
 
@@ -71,7 +77,7 @@ def grid_moments(cube: DataFrame, n_cells: Column, keys: Sequence[str] = ()) ->
     agg = cube.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("occupied"),
         F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias("total"),
-        F.coalesce(F.sum(c * c), F.lit(0)).cast("bigint").alias("sum_sq"),
+        F.coalesce(F.sum(_square(c)), F.lit(0)).cast("decimal(38,0)").alias("sum_sq"),
     )
     agg = agg.withColumn("n", n_cells.cast("bigint"))
     return agg.select(

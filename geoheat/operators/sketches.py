@@ -1,58 +1,21 @@
-"""Frequent items without shuffling the raw values.
-
-Each task counts the values of its own split (one pass, memory bounded by the
-split) and forwards only those that make up more than ``error`` of that split,
-together with the split's row count.  An item's estimate is the sum of its
-forwarded counts.  What a split does not
-forward is at most ``error`` of that split, so summed over all splits an
-estimate is low by at most ``error * N``; and any item holding ``support`` of
-all rows holds more than ``error`` of at least one split, so it is never missed.
-Only ``1 / error`` rows per task reach the shuffle, whatever the input size or
-skew.
-"""
+"""Frequent values of a column."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from geoheat.operators.validation import spread
 from geoheat.session import checkpointed
 
-_LOCAL_SCHEMA = "item string, cnt long, is_total boolean"
-
-
-def _local_frequent(column: str, error: float):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        parts = [pdf[column] for pdf in batches]
-        n = sum(len(p) for p in parts)
-        rows = {"item": [None], "cnt": [n], "is_total": [True]}
-        if n:
-            counts = pd.concat(parts, ignore_index=True).value_counts(dropna=True)
-            kept = counts[counts > error * n]
-            rows["item"] += [str(k) for k in kept.index]
-            rows["cnt"] += [int(v) for v in kept.to_numpy()]
-            rows["is_total"] += [False] * len(kept)
-        yield pd.DataFrame(rows).astype({"cnt": "int64"})
-    return run
-
 
-def frequent_items(df: DataFrame, column: str, support: float = 0.01, error: float = 0.001) -> DataFrame:
+def frequent_items(df: DataFrame, column: str, support: float = 0.01) -> DataFrame:
     """Values of ``column`` holding at least ``support`` of all rows: ``item, approx_rows``.
 
-    Every value with a true share of at least ``support`` is listed, none below
-    ``support - error`` is, and each ``approx_rows`` is at most ``error * N``
-    below the true count (N counts every row, NULL values included; NULL is
-    never an item).
+    Counts are exact: each task counts its own rows before the shuffle, so a
+    frequent value costs one row per task.  NULL rows count towards all rows but
+    are never an item.
     """
-    if not 0 < error < support <= 1:
-        raise ValueError("need 0 < error < support <= 1")
-    values = spread(df.select(F.col(column).cast("string").alias(column)))
-    local = checkpointed(values.mapInPandas(_local_frequent(column, error), _LOCAL_SCHEMA))
-    total = local.where("is_total").agg(F.sum("cnt").alias("n")).select(F.coalesce("n", F.lit(0))).scalar()
-    estimates = local.where(~F.col("is_total")).groupBy("item").agg(F.sum("cnt").alias("approx_rows"))
-    return estimates.where(F.col("approx_rows") >= F.lit(support - error) * total).select(
-        "item", F.col("approx_rows").cast("bigint").alias("approx_rows"))
+    counts = df.groupBy(F.col(column).cast("string").alias("item")).agg(F.count(F.lit(1)).alias("approx_rows"))
+    counts = checkpointed(counts, "value-counts")
+    total = counts.agg(F.coalesce(F.sum("approx_rows"), F.lit(0))).scalar()
+    return counts.where(F.col("item").isNotNull() & (F.col("approx_rows") >= F.lit(support) * total))

@@ -42,24 +42,6 @@ def _present(df: DataFrame, names: Sequence[str]) -> list[str]:
     return [n for n in names if n in df.columns]
 
 
-def spread(df: DataFrame, on: Sequence[str] | None = None) -> DataFrame:
-    """Spread a narrow row set over every core when its source has too few partitions.
-
-    Parsing is CPU-bound.  A large input already arrives in many splits and is
-    returned unchanged; a small file stored as one row group would otherwise be
-    parsed by a single task, so its few columns are hash-partitioned on their
-    own values (``on``, all columns by default) to ``defaultParallelism``
-    partitions first: deterministic on a retry, and cheaper than a round-robin
-    deal, which sorts to stay so.  Columns not hashed can still be pruned.
-    """
-    if df.isStreaming:
-        return df
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() * 2 <= target:
-        return df.repartition(target, F.xxhash64(*(on or df.columns)))
-    return df
-
-
 def trip_points(
     lines: DataFrame,
     point_col: str = "pickup_point",
@@ -71,7 +53,7 @@ def trip_points(
     ``valid`` is true exactly when the point and the time both parsed.  Rows are
     never dropped or deduplicated here; exact copies stay copies.
     """
-    df = spread(lines.select(*_present(lines, list(keep) + [point_col, time_col])), [point_col, time_col])
+    df = lines.select(*_present(lines, list(keep) + [point_col, time_col]))
     df = with_point_and_time(df, point_col, time_col)
     valid = F.col("lon").isNotNull() & F.col("pickup_ts").isNotNull()
     return df.select(*_present(df, keep), "pickup_ts", "lon", "lat", valid.alias("valid"))
@@ -80,7 +62,7 @@ def trip_points(
 def valid_points(lines: DataFrame, point_col: str = "pickup_point",
                  keep: Sequence[str] = TRIP_ID_COLUMNS) -> DataFrame:
     """Trip lines whose point is valid, with ``lon`` and ``lat``; times are not read."""
-    df = with_point(spread(lines.select(*_present(lines, keep), point_col), [point_col]), point_col)
+    df = with_point(lines.select(*_present(lines, keep), point_col), point_col)
     return df.where(F.col("lon").isNotNull()).select(*_present(df, keep), "lon", "lat")
 
 

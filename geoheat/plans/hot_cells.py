@@ -14,7 +14,17 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from geoheat.functions.grid import DAY_OF_YEAR_GRID, DEFAULT_GRID, HOUR_OF_DAY_GRID, Bounds, Grid, gi_star
+from geoheat.functions.grid import (
+    DAY_OF_YEAR_GRID,
+    DEFAULT_GRID,
+    HOUR_OF_DAY_GRID,
+    Bounds,
+    Grid,
+    cell_index,
+    gi_star,
+    in_window,
+    time_step,
+)
 from geoheat.operators.components import connected_components
 from geoheat.operators.cube import (
     bin_points,
@@ -69,7 +79,8 @@ def pickup_cube(trips: DataFrame, grid: Grid = DEFAULT_GRID) -> DataFrame:
 def cube_moments(trips: DataFrame, grid: Grid = DEFAULT_GRID) -> DataFrame:
     """One row: ``n, occupied, total, sum_sq, mean, sd`` of the pickup cube, empty cells as zeros."""
     bounds = grid.bounds()
-    return grid_moments(space_time_cube(pickup_points(trips), bounds), bounds.n_cells)
+    moments = grid_moments(space_time_cube(pickup_points(trips), bounds), bounds.n_cells)
+    return moments.withColumn("sum_sq", F.col("sum_sq").cast("bigint"))
 
 
 def cube_neighbourhoods(trips: DataFrame, grid: Grid = DEFAULT_GRID) -> DataFrame:
@@ -305,47 +316,47 @@ def approx_distinct_per_month(trips: DataFrame, grid: Grid = DEFAULT_GRID, rsd:
     )
 
 
-def _window_literals(windows: DataFrame, max_windows: int) -> list[dict]:
-    fields = ["window_id", "cell_deg", "min_x", "max_x", "min_y", "max_y", "min_z", "max_z",
-              "time_axis", "top_k"]
-    rows = windows.select(*fields).limit(max_windows + 1).collect()
-    if len(rows) > max_windows:
-        raise ValueError(f"more than {max_windows} study windows; score them in separate runs")
-    return [r.asDict() for r in rows]
-
-
 WINDOW_KEYS = ["window_id", "cell_deg", "min_x", "max_x", "min_y", "max_y", "min_z", "max_z",
                "time_axis", "top_k"]
 
 
-def points_per_window(points: DataFrame, windows: DataFrame, max_windows: int = 1000) -> DataFrame:
-    """Each point binned on every stored study window and kept where it falls inside.
+def cube_per_window(points: DataFrame, windows: DataFrame) -> DataFrame:
+    """The cube of each stored study window: its keys, ``x, y, z`` and ``point_count``.
 
-    The window definitions are a small configuration table: they are read once
-    (at most ``max_windows`` rows) and attached to each point as literals, so the
-    points are scanned and parsed once for all windows.
+    Points are counted once for each distinct cell size and time axis, of which a
+    configuration has few; any number of windows then picks its cells.
     """
-    defs = _window_literals(windows, max_windows)
+    grids = windows.select("cell_deg", "time_axis").distinct().collect()
     structs = [
-        F.struct(
-            F.lit(d["window_id"]).cast("bigint").alias("window_id"),
-            F.lit(float(d["cell_deg"])).alias("cell_deg"),
-            *[F.lit(int(d[c])).alias(c) for c in ("min_x", "max_x", "min_y", "max_y", "min_z", "max_z")],
-            F.lit(d["time_axis"]).alias("time_axis"),
-            F.lit(int(d["top_k"])).alias("top_k"),
-        )
-        for d in defs
+        F.struct(F.lit(g["cell_deg"]).cast("double").alias("cell_deg"), F.lit(g["time_axis"]).alias("time_axis"))
+        for g in grids
     ]
     if not structs:
-        return points.select("*", *[F.lit(None).alias(c) for c in WINDOW_KEYS]).where(F.lit(False))
-    return points.select("*", F.inline(F.array(*structs)))
+        structs = [F.struct(F.lit(0.01).alias("cell_deg"), F.lit("").alias("time_axis"))]
+    bounds = Bounds.from_columns()
+    cells = (
+        points.select("lon", "lat", "pickup_ts", F.inline(F.array(*structs)))
+        .select(
+            "cell_deg", "time_axis",
+            cell_index(F.col("lon"), bounds.cell_deg).alias("x"),
+            cell_index(F.col("lat"), bounds.cell_deg).alias("y"),
+            time_step(F.col("pickup_ts"), bounds).cast("int").alias("z"),
+        )
+        .groupBy("cell_deg", "time_axis", "x", "y", "z")
+        .agg(F.count(F.lit(1)).alias("point_count"))
+    )
+    inside = in_window(F.col("x"), F.col("y"), F.col("z"), bounds)
+    return (
+        checkpointed(cells, "grid-cells").join(windows.select(*WINDOW_KEYS), ["cell_deg", "time_axis"])
+        .where(inside)
+        .select(*WINDOW_KEYS, F.col("x").cast("int").alias("x"), F.col("y").cast("int").alias("y"), "z", "point_count")
+    )
 
 
 def hot_cells_per_study_window(trips: DataFrame, windows: DataFrame) -> DataFrame:
     """The Gi* ranking for every stored grid definition, each with its own top_k."""
-    per_window = points_per_window(pickup_points(trips), windows)
     bounds = Bounds.from_columns()
-    cube = space_time_cube(per_window, bounds, WINDOW_KEYS)
+    cube = cube_per_window(pickup_points(trips), windows)
     scored = score_cells(cube, bounds, WINDOW_KEYS)
     ranked = top_k_per_group(scored, ["window_id"], hot_order(), F.col("top_k"))
     return ranked.select("window_id", *RANKED_COLUMNS)
@@ -353,9 +364,8 @@ def hot_cells_per_study_window(trips: DataFrame, windows: DataFrame) -> DataFram
 
 def window_point_coverage(trips: DataFrame, windows: DataFrame) -> DataFrame:
     """Per study window: cells ``n``, points inside, occupied cells, mean and sd of the cube."""
-    per_window = points_per_window(pickup_points(trips), windows)
     bounds = Bounds.from_columns()
-    cube = space_time_cube(per_window, bounds, WINDOW_KEYS)
+    cube = cube_per_window(pickup_points(trips), windows)
     moments = grid_moments(cube, bounds.n_cells, WINDOW_KEYS)
     defs = windows.select(*WINDOW_KEYS).withColumn("n_all", bounds.n_cells)
     return (

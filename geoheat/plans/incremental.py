@@ -31,7 +31,7 @@ from geoheat.plans.hot_zones import hot_zone_counts
 from geoheat.schemas import schema
 from geoheat.sources.trips import TRIP_TABLE_COLUMNS
 
-FILES_PER_COMMIT = 16
+FILES_PER_COMMIT = 1000
 
 CUBE_SCHEMA = schema("x INT, y INT, z INT, point_count BIGINT")
 ZONE_COUNT_SCHEMA = schema("rectangle STRING, no_of_points BIGINT")

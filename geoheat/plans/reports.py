@@ -83,18 +83,20 @@ def trip_repeat_report(trips: DataFrame) -> DataFrame:
 
     A version is a distinct combination of the eight raw fields, NULL counting as a value.
     """
-    version = F.struct(*TRIP_FIELDS)
+    version = F.xxhash64(F.to_json(F.struct(*TRIP_FIELDS)))
+    repeated = trips.groupBy("trip_id").count().where("count > 1").select("trip_id")
     return (
-        trips.groupBy("trip_id")
+        trips.join(repeated, "trip_id", "left_semi")
+        .select("trip_id", "file_id", "line_no", "received_at", version.alias("version"))
+        .groupBy("trip_id")
         .agg(
             F.count(F.lit(1)).alias("row_count"),
             F.countDistinct(F.struct("file_id", "line_no")).alias("lines"),
-            F.countDistinct(version).alias("versions"),
+            F.countDistinct("version").alias("versions"),
             F.countDistinct("file_id").alias("files"),
             F.min("received_at").alias("first_received"),
             F.max("received_at").alias("last_received"),
         )
-        .where(F.col("row_count") > 1)
     )
 
 
@@ -114,7 +116,7 @@ def late_arrival_report(trips: DataFrame, late_after_seconds: int = LATE_AFTER_S
     )
 
 
-def heavy_hitter_pickup_points(trips: DataFrame, support: float = 0.01, error: float = 0.001) -> DataFrame:
-    """Raw pickup point texts holding at least 1% of all trip lines, with estimated line counts."""
-    return frequent_items(trips, "pickup_point", support, error).select(
+def heavy_hitter_pickup_points(trips: DataFrame, support: float = 0.01) -> DataFrame:
+    """Raw pickup point texts holding at least 1% of all trip lines, with their line counts."""
+    return frequent_items(trips, "pickup_point", support).select(
         F.col("item").alias("pickup_point"), "approx_rows")

@@ -169,7 +169,7 @@ def hot_cells_sql(cube_table: str, grid: Grid = DEFAULT_GRID, k: int = 50) -> st
 WITH moments AS (
     SELECT CAST({g.n_cells} AS BIGINT) AS n,
            CAST(coalesce(sum(c), 0) AS DOUBLE) / {g.n_cells}D AS mean,
-           sqrt(greatest(CAST(coalesce(sum(c * c), 0) AS DOUBLE) / {g.n_cells}D
+           sqrt(greatest(CAST(coalesce(sum(CAST(c AS DOUBLE) * c), 0) AS DOUBLE) / {g.n_cells}D
                          - (CAST(coalesce(sum(c), 0) AS DOUBLE) / {g.n_cells}D)
                          * (CAST(coalesce(sum(c), 0) AS DOUBLE) / {g.n_cells}D), 0D)) AS sd
     FROM {cube_table}
@@ -215,12 +215,13 @@ def sql_hot_cells(spark: SparkSession, trips: DataFrame, grid: Grid = DEFAULT_GR
     """Hot cells answered by SQL statements over the view ``geo_trips``.
 
     The first statement writes the cube (at most one row per window cell) as a
-    Parquet table in the shared folder, so the trips are scanned once; the
+    Parquet file in the shared folder, so the trips are scanned once; the
     second ranks the cells from that table.
     """
     register_functions(spark)
     trips.createOrReplaceTempView(TRIPS_VIEW)
     location = scratch_path(spark, "sql_cube")
     name = "geo_cube_" + location.rsplit("-", 1)[-1]
-    spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{location}' AS {cube_sql(grid)}")
+    spark.sql(cube_sql(grid)).write.parquet(location)
+    spark.read.parquet(location).createOrReplaceTempView(name)
     return spark.sql(hot_cells_sql(name, grid, k))

@@ -7,6 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 
 
+#: Spark's CSV writer trims text otherwise.
+EXACT_TEXT = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+
+
 def write_ordered_csv(df: DataFrame, path: str, order: Sequence[Column | str],
                       columns: Sequence[str] | None = None) -> None:
     """Overwrite ``path`` with one headerless CSV part holding the rows in ``order``.
@@ -18,7 +22,7 @@ def write_ordered_csv(df: DataFrame, path: str, order: Sequence[Column | str],
     single = df.repartition(1).sortWithinPartitions(*order)
     if columns is not None:
         single = single.select(*columns)
-    single.write.mode("overwrite").option("header", "false").csv(path)
+    single.write.mode("overwrite").option("header", "false").options(**EXACT_TEXT).csv(path)
 
 
 def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> None:

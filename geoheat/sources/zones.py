@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from geoheat.sources.sinks import EXACT_TEXT
+
 ZONE_LINE_SCHEMA = StructType([StructField("rectangle", StringType(), True)])
 
 
@@ -41,5 +43,6 @@ def write_zone_lines_csv(zones: DataFrame, path: str) -> None:
         .option("sep", "\t")
         .option("header", "false")
         .option("quote", "")
+        .options(**EXACT_TEXT)
         .csv(path)
     )

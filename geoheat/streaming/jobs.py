@@ -218,16 +218,19 @@ def start_zone_hourly_watermarked(lines: DataFrame, zones: DataFrame, out_dir: s
     """
     folded = zone_shapes(zones).groupBy("rectangle", *BOUNDS).agg(F.count(F.lit(1)).alias("_mult"))
     index = ZoneIndex.build(folded)
-    # Watermarks run on zoned timestamps: the wall-clock pickup time is read in
-    # the session zone and the window start converted back the same way.
+    # Watermarks run on instants: the wall-clock pickup time is taken as if in UTC and the
+    # window start back again, whatever the session's time zone.
+    epoch, ts = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), F.col("pickup_ts")
+    days = F.datediff(F.to_date(ts), F.lit("1970-01-01").cast("date")).cast("long")
+    seconds = ((days * 24 + F.hour(ts)) * 60 + F.minute(ts)) * 60 + F.second(ts)
     pts = (valid_points_and_times(lines, keep=())
-           .withColumn("event_time", F.col("pickup_ts").cast("timestamp"))
+           .withColumn("event_time", F.timestamp_seconds(seconds))
            .withWatermark("event_time", delay))
     counts = (
         index.match(pts)
         .groupBy(F.window("event_time", "1 hour"), "rectangle")
         .agg(F.sum("_mult").cast("bigint").alias("no_of_points"))
-        .select(F.col("window.start").cast("timestamp_ntz").alias("hour_start"), "rectangle", "no_of_points")
+        .select((epoch + F.make_dt_interval(secs=F.unix_seconds("window.start"))).alias("hour_start"), "rectangle", "no_of_points")
     )
     writer = counts.writeStream.outputMode("append").format("parquet").option("path", out_dir)
     return _start(writer, checkpoint, trigger)

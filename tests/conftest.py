@@ -16,15 +16,12 @@ def spark():
         .appName("geoheat-tests")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
+        .config("spark.checkpoint.dir", tempfile.mkdtemp(prefix="geoheat-tests-"))
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.driver.memory", "4g")
     )
     session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        # Tests only: a shared folder is required by the library, so give the
-        # local session one when the environment does not.
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="geoheat-ckpt-"))
     yield session
 
 

@@ -1,4 +1,4 @@
-"""Frequent items: every item at the support level is found and counts are within the error bound."""
+"""Frequent items: every item at the support level is found and counts are exact."""
 
 from __future__ import annotations
 
@@ -17,7 +17,6 @@ def test_frequent_items_guarantees(spark):
     got = {r.item: r.approx_rows for r in frequent_items(df, "v").collect()}
     exact = {v: values.count(v) for v in ("hot", "a", "b", "c")}
     assert "hot" in got and "a" in got            # at least 1% of all rows
-    assert "c" not in got                         # below 0.9%
-    for item, est in got.items():
-        assert 0 <= exact.get(item, 0) - est <= 0.001 * n
+    assert "c" not in got                          # below 1%
+    assert got == {k: exact[k] for k in got}
     assert None not in got

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from geoheat import jobs
+from geoheat.plans import models
 
 
 @pytest.fixture(scope="module")
@@ -92,15 +93,28 @@ def test_permutation_pvalues_are_probabilities(spark, small):
     assert top.p_value == pytest.approx(0.01)          # nothing among 99 permutations beats the hottest cell
 
 
-def test_forecast_reports_holdout_error(spark, small):
-    rows = jobs.cell_demand_forecast(spark, small).collect()
-    assert rows and all(r.forecast >= 0 for r in rows)
-    assert len({r.holdout_mae for r in rows}) == 1 and rows[0].holdout_mae >= 0
+def test_forecast_counts_days_without_pickups(spark, make_trips):
+    # One square has a pickup a day, the other one on every tenth day.
+    days = [f"2009-{m:02}-{d:02} 10:00:00" for m in (1, 2, 3) for d in range(1, 29)]
+    points = ["(-73.985,40.755)"] * len(days) + ["(-73.955,40.775)"] * len(days[::10])
+    rows = models.cell_demand_forecast(make_trips(points, days + days[::10])).collect()
+    assert sum(r.forecast for r in rows) == pytest.approx(1.1, abs=0.3)
+    assert 0 < rows[0].holdout_mae < 0.4
+    assert models.cell_demand_forecast(make_trips([])).count() == 0
 
 
-def test_sampled_zone_counts_scale_up(spark, small):
+def test_cluster_centres_lie_in_their_groups(spark, make_trips):
+    points = ["(-74.2,40.6)"] * 50 + ["(-73.8,40.8)"] * 30
+    rows = models.pickup_cluster_centres(make_trips(points), k=2).collect()
+    found = sorted((round(r.centre_lon, 6), round(r.centre_lat, 6), r.points) for r in rows)
+    assert found == [(-74.2, 40.6, 50), (-73.8, 40.8, 30)]
+
+
+def test_sampled_zone_counts_are_near_exact_ones(spark, small):
+    exact = {r.rectangle: r.no_of_points for r in jobs.hot_zone_analysis(spark, small).collect()}
     rows = jobs.approx_hot_zones_sampled(spark, small).collect()
-    assert all(r.estimated_points == round(r.sampled_pairs / 0.1) for r in rows)
+    estimated, counted = sum(r.estimated_points for r in rows), sum(exact.values())
+    assert estimated == pytest.approx(counted, rel=0.2)
 
 
 def test_file_audit_same_without_broadcast(spark, small, monkeypatch):
