@@ -19,12 +19,14 @@ from pyspark.sql import functions as F
 from geoheat.session import checkpointed
 
 #: Labelled texts the model is fitted on at most, chosen by a hash of their id.
-TRAINING_TEXTS = 20_000
+TRAINING_TEXTS = 10_000
 #: A text is rejected when its grade is above 0 with at least this probability.
 REJECT_ABOVE = 0.4
 PENALTY = 0.0005
 #: A term is known if so many training texts have it.
 MIN_TEXTS = 5
+#: Known terms at most, the most frequent ones; the driver holds a weight for each.
+MAX_TERMS = 20_000
 #: A term counts a second time if a text has it so often.
 OFTEN = 3.0
 
@@ -125,7 +127,7 @@ def fit_severity(graded: DataFrame) -> SeverityModel:
     if common.where(F.col("count") >= MIN_TEXTS).isEmpty():
         return SeverityModel(None, None, [])
     vocabulary = CountVectorizer(
-        inputCol="terms", outputCol="terms_in", minDF=float(MIN_TEXTS), binary=True, vocabSize=1 << 17
+        inputCol="terms", outputCol="terms_in", minDF=float(MIN_TEXTS), binary=True, vocabSize=MAX_TERMS
     )
     vocabulary = vocabulary.fit(graded)
     each = F.explode(F.sequence(F.lit(0), F.lit(top - 1)))
