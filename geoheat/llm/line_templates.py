@@ -37,7 +37,8 @@ def without_recurring_lines(documents: DataFrame, min_documents: int = MIN_DOCUM
     leaves = (
         lines.select("leaf", "doc_id").distinct().groupBy("leaf").count().where(F.col("count") >= min_documents)
     )
-    lines = checkpointed(lines.join(leaves.select("leaf"), "leaf"), "lines-in-common-leaves")
+    leaves = checkpointed(leaves.select("leaf"), "common-leaves")
+    lines = checkpointed(lines.join(leaves, "leaf"), "lines-in-common-leaves")
 
     # From here on a shape, which is a line with its digits masked, is looked at once.
     in_documents = lines.select("shape", "doc_id").distinct()

@@ -118,24 +118,23 @@ def _batch(columns: dict[str, np.ndarray]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(v) for v in columns.values()], names=list(columns))
 
 
-def _cover(data: bytes, runs: list[tuple[int, int]]) -> tuple[int, int, bytes]:
-    """Bytes removed, runs removed, and what is left without the given byte runs."""
-    removed, spans, kept, upto = 0, 0, [], 0
-    for start, end in sorted(runs):
-        if start > upto or not spans:
-            kept.append(data[upto:start])
-            spans += 1
-            upto = start
-        if end > upto:
-            removed += end - upto
-            upto = end
-    return removed, spans, b"".join([*kept, data[upto:]])
+def _cover(data: bytes, starts: np.ndarray, ends: np.ndarray) -> tuple[int, int, bytes]:
+    """Bytes removed, runs removed, and what is left without the given byte ranges."""
+    if not len(starts):
+        return 0, 0, data
+    order = np.argsort(starts)
+    starts, upto = starts[order], np.maximum.accumulate(ends[order])
+    new = np.r_[True, starts[1:] > upto[:-1]]
+    starts, upto = starts[new].tolist(), upto[np.r_[new[1:], True]].tolist()
+    kept = b"".join(data[a:b] for a, b in zip([0, *upto], [*starts, len(data)], strict=True))
+    return len(data) - len(kept), len(starts), kept
 
 
 def repeated_runs(documents: DataFrame, length: int = LENGTH, reach: int = REACH) -> DataFrame:
-    """(key, runs): where strings of ``length`` bytes that repeat start, by document key.
+    """(key, firsts, lasts): runs of starts of repeated strings, by document key.
 
-    ``documents`` has ``key`` and ``text``.  A run is the first and last start, from 0.
+    ``documents`` has ``key`` and ``text``.  The strings that start from a first to its last
+    cover only repeated text; not every start between them need repeat.
     """
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -156,6 +155,7 @@ def repeated_runs(documents: DataFrame, length: int = LENGTH, reach: int = REACH
         .where("n > 1")
         .drop("n")
     )
+    cores = checkpointed(cores, "cores")  # so that a join can split a core that very many phrases have
     repeated = checkpointed(parsed.join(cores, "core").drop("core"), "repeated-cores")
 
     place = F.struct("key", "first", "last")
@@ -179,11 +179,16 @@ def repeated_runs(documents: DataFrame, length: int = LENGTH, reach: int = REACH
     )
     found = checkpointed(found, "strings-at-ends")
     again = found.groupBy("string").agg(F.sum("n").alias("n")).where("n > 1").select("string")
-    at_ends = found.join(again, "string").groupBy("phrase").agg(F.collect_set("at").alias("at"))
-    runs = repeated.where("not mixed").select("key", F.array(F.struct("first", "last")).alias("runs"))
-    single = F.transform("at", lambda at: F.struct((F.col("first") + at).alias("first"), (F.col("first") + at).alias("last")))
-    ends = repeated.where("mixed").join(at_ends, "phrase").select("key", single.alias("runs"))
-    return runs.union(ends).groupBy("key").agg(F.flatten(F.collect_list("runs")).alias("runs"))
+    # Starts of one phrase are closer than a string is long, so the first and last tell the cover.
+    at_ends = found.join(again, "string").groupBy("phrase").agg(F.min("at").alias("from"), F.max("at").alias("to"))
+    at_ends = checkpointed(at_ends, "repeats-at-ends")
+    inner = repeated.where("not mixed").select("key", "first", "last")
+    ends = repeated.where("mixed").join(at_ends, "phrase").select(
+        "key", (F.col("first") + F.col("to")).alias("last"), (F.col("first") + F.col("from")).alias("first")
+    )
+    run = F.collect_list(F.struct("first", "last"))
+    runs = inner.unionByName(ends).groupBy("key").agg(run.alias("runs"))
+    return runs.select("key", F.col("runs.first").alias("firsts"), F.col("runs.last").alias("lasts"))
 
 
 def without_repeated_passages(documents: DataFrame, length: int = LENGTH, reach: int = REACH) -> DataFrame:
@@ -196,15 +201,16 @@ def without_repeated_passages(documents: DataFrame, length: int = LENGTH, reach:
     """
     text = F.coalesce("text", F.lit(""))
     keyed = documents.select("doc_id", text.alias("text")).withColumn("key", F.xxhash64("doc_id", "text"))
-    rows = keyed.join(repeated_runs(keyed, length, reach), "key", "left").select("doc_id", "text", "runs")
+    rows = keyed.join(repeated_runs(keyed, length, reach), "key", "left").select("doc_id", "text", "firsts", "lasts")
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             out = []
-            for text, runs in zip(batch.column(1), batch.column(2), strict=True):
-                data = text.as_py().encode()
-                own = [(x["first"], x["last"] + length) for x in runs.as_py() or ()]
-                removed, spans, kept = _cover(data, own)
+            for row in range(batch.num_rows):
+                data, firsts, lasts = (batch.column(i)[row] for i in (1, 2, 3))
+                data = data.as_py().encode()
+                firsts, lasts = (np.asarray(x.values if x.is_valid else [], np.int64) for x in (firsts, lasts))
+                removed, spans, kept = _cover(data, firsts, lasts + length)
                 out.append((len(data), removed, spans, kept, hashlib.sha256(kept).hexdigest()))
             kinds = [pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.string()]
             columns = zip(*out, strict=True) if out else [[]] * 5
