@@ -15,7 +15,7 @@ from geoheat.functions.grid import DEFAULT_GRID
 from geoheat.session import scratch_path
 from geoheat.plans import hot_cells as hc
 from geoheat.plans import hot_zones as hz
-from geoheat.plans import incremental, models, reports, strict
+from geoheat.plans import incremental, models, reports, strict, trends
 from geoheat.plans.sql_analyses import sql_hot_cells as _sql_hot_cells
 from geoheat.plans.sql_analyses import sql_hot_zones as _sql_hot_zones
 
@@ -242,6 +242,24 @@ def pickup_cluster_centres(spark: SparkSession, tables_dir: str) -> DataFrame:
     return models.pickup_cluster_centres(_trips(spark, tables_dir))
 
 
+# Changes over time --------------------------------------------------------
+
+def square_hourly_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return trends.square_hourly_balance(_trips(spark, tables_dir))
+
+
+def pickup_surge_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return trends.pickup_surge_days(_trips(spark, tables_dir))
+
+
+def hot_cell_revision_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return trends.hot_cell_revision_report(_trips(spark, tables_dir))
+
+
+def emerging_hot_squares(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return trends.emerging_hot_squares(_trips(spark, tables_dir))
+
+
 # Trip lines and files ----------------------------------------------------
 
 def trip_points(spark: SparkSession, tables_dir: str) -> DataFrame:

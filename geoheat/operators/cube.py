@@ -45,7 +45,7 @@ def bin_points(points: DataFrame, bounds: Bounds, lon: str = "lon", lat: str = "
 
 
 def space_time_cube(points: DataFrame, bounds: Bounds, keys: Sequence[str] = (),
-                    lon: str = "lon", lat: str = "lat", ts: str = "pickup_ts") -> DataFrame:
+                    lon: str = "lon", lat: str = "lat", ts: str | None = "pickup_ts") -> DataFrame:
     """Count points per window cell: ``keys, x, y, z INT, point_count BIGINT``.
 
     Only occupied cells get a row.  The count is partially aggregated before the

@@ -513,6 +513,92 @@ SELECT w.window_id,
        coalesce(m.mean, 0.0) AS mean, coalesce(m.sd, 0.0) AS sd
 FROM study_windows w LEFT JOIN moments m ON m.window_id = w.window_id"""
 
+_IN_SQUARES = "x BETWEEN -7450 AND -7370 AND y BETWEEN 4050 AND 4090"
+
+SQUARE_HOURLY_BALANCE = f"""WITH p AS (
+    WITH {_trips()} SELECT lon, lat, pickup_ts AS ts, 1 AS p, 0 AS d FROM tp
+),
+d AS (
+    WITH {_trips(point="dropoff_point", time="dropoff_datetime")} SELECT lon, lat, pickup_ts AS ts, 0 AS p, 1 AS d FROM tp
+),
+e AS (
+    SELECT floor(lon / 0.01) AS x, floor(lat / 0.01) AS y, CAST(hour(ts) AS INTEGER) AS hour, p, d
+    FROM (SELECT * FROM p UNION ALL SELECT * FROM d) WHERE lon IS NOT NULL AND ts IS NOT NULL
+)
+SELECT CAST(x AS INTEGER) AS x, CAST(y AS INTEGER) AS y, hour, CAST(sum(p) AS BIGINT) AS pickups,
+       CAST(sum(d) AS BIGINT) AS dropoffs, CAST(sum(d) - sum(p) AS BIGINT) AS net
+FROM e WHERE {_IN_SQUARES} GROUP BY x, y, hour"""
+
+PICKUP_SURGE_DAYS = f"""WITH {_trips()},
+days AS (
+    SELECT TRY_CAST(floor(lon / 0.01) AS INTEGER) AS x, TRY_CAST(floor(lat / 0.01) AS INTEGER) AS y,
+           CAST(pickup_ts AS DATE) AS pickup_date
+    FROM tp WHERE pickup_ts IS NOT NULL
+),
+c AS (SELECT x, y, pickup_date, count(*) AS pickups FROM days WHERE {_IN_SQUARES} GROUP BY x, y, pickup_date),
+e AS (
+    SELECT c.x, c.y, c.pickup_date, c.pickups, coalesce(sum(b.pickups), 0) / 8.0 AS expected
+    FROM c LEFT JOIN c b ON b.x = c.x AND b.y = c.y AND c.pickup_date - b.pickup_date IN (7, 14, 21, 28, 35, 42, 49, 56)
+    GROUP BY ALL
+),
+s AS (SELECT *, (pickups - expected) / sqrt(greatest(expected, 1.0)) AS excess FROM e)
+SELECT x, y, pickup_date, pickups, CAST(expected AS DOUBLE) AS expected, excess FROM s
+WHERE excess > 4 AND pickup_date >= (SELECT min(pickup_date) FROM c) + 56"""
+
+_FIRST_LINES = f"""WITH f0 AS (SELECT *, {_time("pickup_datetime")} AS _t FROM taxi_trips),
+f1 AS (SELECT * EXCLUDE (_t) FROM f0 WHERE received_at < date_trunc('month', _t) + INTERVAL 2 MONTH)"""
+
+HOT_CELL_REVISION_REPORT = f"""WITH final AS ({HOT_CELLS_PER_MONTH}),
+first AS ({_FIRST_LINES}, {HOT_CELLS_PER_MONTH.replace("FROM taxi_trips", "FROM f1").removeprefix("WITH ")}),
+n AS (
+    SELECT l.month, CAST(count(*) AS INTEGER) AS final_cells, CAST(count(f.x) AS INTEGER) AS kept_cells,
+           CAST((SELECT count(*) FROM first WHERE first.month = l.month) AS INTEGER) AS first_cells
+    FROM final l LEFT JOIN first f ON f.month = l.month AND f.x = l.x AND f.y = l.y AND f.z = l.z
+    GROUP BY l.month
+)
+SELECT month, first_cells, final_cells, kept_cells,
+       CAST(kept_cells AS DOUBLE) / (first_cells + final_cells - kept_cells) AS jaccard FROM n"""
+
+EMERGING_HOT_SQUARES = f"""WITH {_trips()}, tm AS (SELECT *, CAST(date_trunc('month', pickup_ts) AS DATE) AS month FROM tp),
+squares AS (SELECT month, floor(lon / 0.01) AS x, floor(lat / 0.01) AS y FROM tm WHERE month IS NOT NULL),
+occupied AS (SELECT month, x, y, count(*) AS c FROM squares WHERE {_IN_SQUARES} GROUP BY month, x, y),
+mo AS (
+    SELECT month, sum(c) / 3321.0 AS mean, sqrt(sum(c * c) / 3321.0 - (sum(c) / 3321.0) * (sum(c) / 3321.0)) AS sd
+    FROM occupied GROUP BY month
+),
+grid AS (
+    SELECT month, mean, sd, CAST(x AS INTEGER) AS x, CAST(y AS INTEGER) AS y,
+           (least(x + 1, -7370) - greatest(x - 1, -7450) + 1) * (least(y + 1, 4090) - greatest(y - 1, 4050) + 1) AS w
+    FROM mo, range(-7450, -7369) AS gx(x), range(4050, 4091) AS gy(y)
+),
+s AS (
+    SELECT g.month, g.x, g.y, mean, sd, w, coalesce(sum(c), 0) AS s
+    FROM grid g LEFT JOIN occupied o
+      ON o.month = g.month AND o.x BETWEEN g.x - 1 AND g.x + 1 AND o.y BETWEEN g.y - 1 AND g.y + 1
+    GROUP BY ALL
+),
+z AS (
+    SELECT month, x, y, CASE WHEN sd = 0 THEN 0.0 ELSE (s - mean * w) / (sd * sqrt((3321.0 * w - w * w) / 3320.0)) END AS z
+    FROM s
+),
+r AS (SELECT *, round(z, 9) AS r FROM z),
+pairs AS (
+    SELECT a.x, a.y, sum(sign(b.r - a.r)) AS trend_s
+    FROM r a JOIN r b ON a.x = b.x AND a.y = b.y AND a.month < b.month GROUP BY a.x, a.y
+),
+ties AS (
+    SELECT x, y, sum(t * (t - 1) * (2 * t + 5)) AS t, sum(t) AS m
+    FROM (SELECT x, y, r, count(*) AS t FROM r GROUP BY x, y, r) GROUP BY x, y
+),
+v AS (
+    SELECT ties.x, ties.y, m, coalesce(trend_s, 0) AS trend_s, (m * (m - 1) * (2 * m + 5) - t) / 18.0 AS v
+    FROM ties LEFT JOIN pairs ON pairs.x = ties.x AND pairs.y = ties.y
+)
+SELECT v.x, v.y, CAST(m AS INTEGER) AS months, CAST(trend_s AS BIGINT) AS trend_s,
+       CASE WHEN v = 0 OR trend_s = 0 THEN 0.0 ELSE (trend_s - sign(trend_s)) / sqrt(v) END AS trend_z,
+       z.z AS latest_score
+FROM v JOIN z ON z.x = v.x AND z.y = v.y AND z.month = (SELECT max(month) FROM mo)"""
+
 # Query name -> reference SQL.
 REFERENCE_SQL = {
     "trip_points": TRIP_POINTS,
@@ -566,4 +652,8 @@ REFERENCE_SQL = {
     "trip_ingest_incremental": TRIP_INGEST_INCREMENTAL,
     "cube_incremental_merge": CUBE_INCREMENTAL_MERGE,
     "zone_counts_incremental_merge": ZONE_COUNTS_INCREMENTAL_MERGE,
+    "square_hourly_balance": SQUARE_HOURLY_BALANCE,
+    "pickup_surge_days": PICKUP_SURGE_DAYS,
+    "hot_cell_revision_report": HOT_CELL_REVISION_REPORT,
+    "emerging_hot_squares": EMERGING_HOT_SQUARES,
 }
