@@ -4,7 +4,8 @@ Each job takes a ``SparkSession`` and a folder holding the tables as Parquet
 (``taxi_trips.parquet``, ``zone_rects.parquet``, ``trip_files.parquet``,
 ``study_windows.parquet``) and returns the lazy result DataFrame.  They are
 thin: the work is in :mod:`geoheat.plans`, which takes DataFrames and can be
-fed from any source.
+fed from any source.  Jobs that write files or keep state take the folder for them;
+without one they use a fresh folder under the session's shared checkpoint folder.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from geoheat.session import scratch_path
 from geoheat.plans import hot_cells as hc
 from geoheat.plans import hot_zones as hz
 from geoheat.plans import incremental, models, reports, strict, trends
+from geoheat.plans.runner import written_result
 from geoheat.plans.sql_analyses import sql_hot_cells as _sql_hot_cells
 from geoheat.plans.sql_analyses import sql_hot_zones as _sql_hot_zones
 
@@ -38,14 +40,23 @@ def _zones(spark: SparkSession, d: str) -> DataFrame:
     return table(spark, d, ZONES)
 
 
+def _folder(spark: SparkSession, name: str, path: str | None) -> str:
+    return path or scratch_path(spark, name)
+
+
 # Hot zones ---------------------------------------------------------------
 
-def hot_zone_analysis(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return hz.hot_zone_analysis(_trips(spark, tables_dir), _zones(spark, tables_dir))
+def hot_zone_analysis(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    trips, zones = _trips(spark, tables_dir), _zones(spark, tables_dir)
+    return written_result(
+        hz.hot_zone_analysis(trips, zones), _folder(spark, "hot_zone_analysis", output_dir),
+        ["pos"], ["rectangle", "no_of_points"], trips, zones, check_time=False)
 
 
-def hot_zone_analysis_all_zones(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return hz.hot_zone_analysis_all_zones(_trips(spark, tables_dir), _zones(spark, tables_dir))
+def hot_zone_analysis_all_zones(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    return written_result(
+        hz.hot_zone_analysis_all_zones(_trips(spark, tables_dir), _zones(spark, tables_dir)),
+        _folder(spark, "hot_zone_analysis_all_zones", output_dir), ["pos"], ["rectangle", "no_of_points"])
 
 
 def hot_zone_analysis_strict(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -114,8 +125,11 @@ def sql_hot_zones(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # Hot cells ---------------------------------------------------------------
 
-def hot_cell_analysis(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return hc.hot_cell_analysis(_trips(spark, tables_dir))
+def hot_cell_analysis(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    trips = _trips(spark, tables_dir)
+    return written_result(
+        hc.hot_cell_analysis(trips), _folder(spark, "hot_cell_analysis", output_dir),
+        ["rank"], ["x", "y", "z"], trips)
 
 
 def hot_cell_analysis_strict(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -266,12 +280,14 @@ def trip_points(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.trip_points(_trips(spark, tables_dir))
 
 
-def trip_validation_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.trip_validation_quarantine(_trips(spark, tables_dir))
+def trip_validation_quarantine(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    return reports.trip_validation_quarantine(
+        _trips(spark, tables_dir), _folder(spark, "trip_validation", output_dir))
 
 
-def zone_validation_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.zone_validation_quarantine(_zones(spark, tables_dir))
+def zone_validation_quarantine(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    return reports.zone_validation_quarantine(
+        _zones(spark, tables_dir), _folder(spark, "zone_validation", output_dir))
 
 
 def zone_bounds(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -295,32 +311,27 @@ def heavy_hitter_pickup_points(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 # Incremental file-by-file jobs -------------------------------------------
-# Without ``state_dir`` the state goes to a fresh folder under the session's
-# shared checkpoint folder; pass a fixed folder to resume a previous run.
-
-def _state(spark: SparkSession, name: str, state_dir: str | None) -> str:
-    return state_dir or scratch_path(spark, name)
-
+# Pass a fixed ``state_dir`` to resume a previous run.
 
 def cube_incremental_merge(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
     return incremental.run_cube_incremental_merge(
         spark, table(spark, tables_dir, FILES), _trips(spark, tables_dir),
-        _state(spark, "cube_incremental_merge", state_dir))
+        _folder(spark, "cube_incremental_merge", state_dir))
 
 
 def zone_counts_incremental_merge(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
     return incremental.run_zone_counts_incremental_merge(
         spark, table(spark, tables_dir, FILES), _trips(spark, tables_dir), _zones(spark, tables_dir),
-        _state(spark, "zone_counts_incremental_merge", state_dir))
+        _folder(spark, "zone_counts_incremental_merge", state_dir))
 
 
 def trip_upsert_latest(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
     return incremental.run_trip_upsert(
         spark, table(spark, tables_dir, FILES), _trips(spark, tables_dir),
-        _state(spark, "trip_upsert_latest", state_dir))
+        _folder(spark, "trip_upsert_latest", state_dir))
 
 
 def trip_ingest_incremental(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
     return incremental.run_trip_ingest(
         spark, table(spark, tables_dir, FILES), _trips(spark, tables_dir),
-        _state(spark, "trip_ingest_incremental", state_dir))
+        _folder(spark, "trip_ingest_incremental", state_dir))

@@ -76,19 +76,23 @@ def valid_points_and_times(
     return trip_points(lines, point_col, time_col, keep).where("valid").drop("valid")
 
 
-def trip_quarantine(lines: DataFrame, keep: Sequence[str] = TRIP_ID_COLUMNS) -> DataFrame:
+def trip_quarantine(lines: DataFrame, keep: Sequence[str] = TRIP_ID_COLUMNS,
+                    check_time: bool = True) -> DataFrame:
     """Trip lines the analyses cannot use, each with the first reason it fails.
 
     Checks in order: ``missing_field`` (pickup time or point NULL), ``bad_point``,
-    ``bad_time``.  Exact copies of a line give one row each.
+    ``bad_time``.  Exact copies of a line give one row each.  Without ``check_time``
+    only the point counts, as in analyses that don't read times.
     """
     cols = _present(lines, keep) + ["pickup_datetime", "pickup_point"]
-    df = with_point_and_time(lines.select(*cols), "pickup_point", "pickup_datetime", "_lon", "_lat", "_ts")
-    reason = (
-        F.when(F.col("pickup_datetime").isNull() | F.col("pickup_point").isNull(), F.lit(MISSING_FIELD))
-        .when(F.col("_lon").isNull(), F.lit(BAD_POINT))
-        .when(F.col("_ts").isNull(), F.lit(BAD_TIME))
-    )
+    df = with_point_and_time(lines.select(*cols), "pickup_point", "pickup_datetime" if check_time else None,
+                             "_lon", "_lat", "_ts")
+    missing = F.col("pickup_point").isNull()
+    if check_time:
+        missing = missing | F.col("pickup_datetime").isNull()
+    reason = F.when(missing, F.lit(MISSING_FIELD)).when(F.col("_lon").isNull(), F.lit(BAD_POINT))
+    if check_time:
+        reason = reason.when(F.col("_ts").isNull(), F.lit(BAD_TIME))
     return df.withColumn("reason", reason).where(F.col("reason").isNotNull()).select(*cols, "reason")
 
 

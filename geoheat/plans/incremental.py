@@ -29,6 +29,7 @@ from geoheat.operators.validation import valid_points_and_times
 from geoheat.operators.versions import latest_rows
 from geoheat.plans.hot_zones import hot_zone_counts
 from geoheat.schemas import schema
+from geoheat.session import checkpointed
 from geoheat.sources.trips import TRIP_TABLE_COLUMNS
 
 FILES_PER_COMMIT = 1000
@@ -145,6 +146,16 @@ def run_zone_counts_incremental_merge(spark: SparkSession, files: DataFrame, lin
     return table.read_or_empty()
 
 
+def with_unlisted_files(files: DataFrame, lines: DataFrame) -> DataFrame:
+    """``file_id, delivered_at`` of the listed files and of those known only by their lines.
+
+    The latter count as delivered when their last line arrived.
+    """
+    seen = lines.groupBy("file_id").agg(F.max("received_at").alias("delivered_at"))
+    listed = files.select("file_id", "delivered_at")
+    return checkpointed(listed.unionByName(seen.join(listed, "file_id", "left_anti")), "files")
+
+
 def current_trips_table(spark: SparkSession, state_dir: str) -> UpsertTable:
     """The stored current-trips table: one row per trip id, greatest arrival wins."""
     return UpsertTable(spark, state_dir, CURRENT_TRIP_SCHEMA, latest_rows)
@@ -155,9 +166,11 @@ def run_trip_upsert(spark: SparkSession, files: DataFrame, lines: DataFrame, sta
     """Upsert each delivered file's lines into the current-trips table and return the table.
 
     A commit stores only the group's winning row per trip id; the run ends by
-    compacting the new commits into the stored snapshot.
+    compacting the new commits into the stored snapshot.  Lines whose file isn't
+    listed are applied too.
     """
     table = current_trips_table(spark, state_dir)
+    files = with_unlisted_files(files, lines)
 
     def delta(current: DataFrame, group: DataFrame) -> DataFrame:
         return latest_rows(group.select(*TRIP_TABLE_COLUMNS))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from geoheat.functions.parsing import with_point_and_time, with_time
 from geoheat.operators.sketches import frequent_items
 from geoheat.operators.validation import trip_points as typed_trip_points
-from geoheat.operators.validation import trip_quarantine, zone_bounds, zone_quarantine
+from geoheat.operators.validation import trip_quarantine, valid_points_and_times, zone_bounds, zone_quarantine
 from geoheat.operators.versions import latest_rows
 from geoheat.sources.trips import TRIP_FIELDS, TRIP_TABLE_COLUMNS
 
@@ -22,14 +22,24 @@ def trip_points(trips: DataFrame) -> DataFrame:
     return typed_trip_points(trips)
 
 
-def trip_validation_quarantine(trips: DataFrame) -> DataFrame:
-    """Trip lines set aside with the first reason they fail (missing_field, bad_point, bad_time)."""
-    return trip_quarantine(trips)
+def _written(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    return rows.sparkSession.read.parquet(path)
 
 
-def zone_validation_quarantine(zones: DataFrame) -> DataFrame:
-    """Rectangle lines set aside as missing, malformed or inverted."""
-    return zone_quarantine(zones)
+def trip_validation_quarantine(trips: DataFrame, output_path: str) -> DataFrame:
+    """Trip lines set aside with the first reason they fail (missing_field, bad_point, bad_time).
+
+    They are written to the table ``rejected`` in a new folder, and all other lines as
+    typed points to ``points`` beside it.
+    """
+    _written(valid_points_and_times(trips), f"{output_path}/points")
+    return _written(trip_quarantine(trips), f"{output_path}/rejected")
+
+
+def zone_validation_quarantine(zones: DataFrame, output_path: str) -> DataFrame:
+    """Rectangle lines set aside as missing, malformed or inverted, written to the table ``rejected``."""
+    return _written(zone_quarantine(zones), f"{output_path}/rejected")
 
 
 def zone_shapes_report(zones: DataFrame) -> DataFrame:

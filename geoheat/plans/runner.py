@@ -9,6 +9,7 @@ failed run leaves no partial output.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 
 from geoheat.functions.grid import DEFAULT_GRID, Grid
 from geoheat.operators.validation import (
+    TRIP_ID_COLUMNS,
     strict_trip_lines,
     strict_zone_lines,
     trip_quarantine,
@@ -35,14 +37,29 @@ TASK_MARKER = "analysis"
 TASK_RESULT_SCHEMA = schema("task_index INT, task_name STRING, output_path STRING, rows_written BIGINT")
 
 
-def _write_rejects(trips: DataFrame | None, zones: DataFrame | None, path: str | None) -> None:
+def _write_rejects(trips: DataFrame | None, zones: DataFrame | None, path: str | None,
+                   check_time: bool = True) -> None:
     if path is None:
         return
     if trips is not None:
-        trip_quarantine(trips, keep=("source_file",)).write.mode("overwrite").parquet(f"{path}/trip_lines")
+        rejected = trip_quarantine(trips, (*TRIP_ID_COLUMNS, "source_file"), check_time)
+        rejected.write.mode("overwrite").parquet(f"{path}/trip_lines")
     if zones is not None:
-        zone_quarantine(zones.withColumn("zone_line", F.lit(None).cast("bigint"))) \
-            .select("rectangle", "reason").write.mode("overwrite").parquet(f"{path}/zone_lines")
+        zone_quarantine(zones).write.mode("overwrite").parquet(f"{path}/zone_lines")
+
+
+def written_result(result: DataFrame, output_path: str, order: Sequence[str], columns: Sequence[str],
+                   trips: DataFrame | None = None, zones: DataFrame | None = None,
+                   check_time: bool = True) -> DataFrame:
+    """Write a result as one ordered CSV part, report the lines it left out, and return it.
+
+    The CSV replaces ``output_path/result``.  Unusable lines of ``trips`` and ``zones`` go
+    to the tables ``rejected/trip_lines`` and ``rejected/zone_lines`` beside it, each with its reason.
+    """
+    result = checkpointed(result, "result")
+    _write_rejects(trips, zones, f"{output_path}/rejected", check_time)
+    write_ordered_csv(result, f"{output_path}/result", order, columns)
+    return result
 
 
 def run_hot_zone_analysis(spark: SparkSession, trips_path: str, zones_path: str, output_path: str,
@@ -57,7 +74,7 @@ def run_hot_zone_analysis(spark: SparkSession, trips_path: str, zones_path: str,
     if strict:
         trips, zones = strict_trip_lines(trips, check_time=False), strict_zone_lines(zones)
     result = checkpointed(hot_zone_counts(trips, zones))
-    _write_rejects(None if strict else trips, None if strict else zones, rejects_path)
+    _write_rejects(None if strict else trips, None if strict else zones, rejects_path, check_time=False)
     write_ordered_csv(result, output_path, [F.asc("rectangle")], ["rectangle", "no_of_points"])
     return result.count()
 

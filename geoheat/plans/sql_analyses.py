@@ -14,6 +14,7 @@ from geoheat.functions.grid import DEFAULT_GRID, Grid
 from geoheat.functions.parsing import POINT_PATTERN, RECTANGLE_PATTERN, TIMESTAMP_PATTERN
 from geoheat.operators.cube import BLOCK_OFFSETS
 from geoheat.operators.range_join import LEVEL_FACTOR, LEVELS, MAX_TILES_PER_ZONE, TILE_CLAMP_DEG, TILE_DEG
+from geoheat.plans.hot_zones import positioned
 from geoheat.session import scratch_path
 
 TRIPS_VIEW = "geo_trips"
@@ -92,10 +93,11 @@ def register_functions(spark: SparkSession) -> None:
 
 HOT_ZONES_SQL = f"""
 WITH pts AS (
-    SELECT p.lon, p.lat
+    SELECT p.lon, p.lat, count(*) AS lines
     FROM (SELECT geo_point(pickup_point) AS pt FROM {TRIPS_VIEW})
     LATERAL VIEW inline(array(pt)) p AS lon, lat
     WHERE geo_finite(p.lon) AND geo_finite(p.lat)
+    GROUP BY p.lon, p.lat
 ),
 zones AS (
     SELECT rectangle, b.min_lon, b.min_lat, b.max_lon, b.max_lat, count(*) AS mult
@@ -118,19 +120,15 @@ tiles AS (
     FROM ranged r LATERAL VIEW explode(xs) a AS tx LATERAL VIEW explode(ys) b AS ty
 ),
 point_tiles AS (
-    SELECT lon, lat, lvl, geo_tile(lon, geo_level_size(lvl)) AS tx, geo_tile(lat, geo_level_size(lvl)) AS ty
+    SELECT lon, lat, lines, lvl, geo_tile(lon, geo_level_size(lvl)) AS tx, geo_tile(lat, geo_level_size(lvl)) AS ty
     FROM pts LATERAL VIEW explode(sequence(0, {LEVELS - 1})) v AS lvl
     WHERE lvl IN (SELECT lvl FROM leveled)
-),
-counts AS (
-    SELECT t.rectangle, CAST(sum(t.mult) AS BIGINT) AS no_of_points
-    FROM point_tiles p JOIN tiles t
-      ON p.lvl = t.lvl AND p.tx = t.tx AND p.ty = t.ty
-     AND geo_contains(t.min_lon, t.min_lat, t.max_lon, t.max_lat, p.lon, p.lat)
-    GROUP BY t.rectangle
 )
-SELECT CAST(row_number() OVER (ORDER BY rectangle) AS INT) AS pos, rectangle, no_of_points
-FROM counts
+SELECT t.rectangle, CAST(sum(p.lines * t.mult) AS BIGINT) AS no_of_points
+FROM point_tiles p JOIN tiles t
+  ON p.lvl = t.lvl AND p.tx = t.tx AND p.ty = t.ty
+ AND geo_contains(t.min_lon, t.min_lat, t.max_lon, t.max_lat, p.lon, p.lat)
+GROUP BY t.rectangle
 """
 
 
@@ -204,11 +202,14 @@ FROM best
 
 
 def sql_hot_zones(spark: SparkSession, trips: DataFrame, zones: DataFrame) -> DataFrame:
-    """Hot zones answered by one SQL statement over the views ``geo_trips`` and ``geo_zones``."""
+    """Hot zones counted by one SQL statement over the views ``geo_trips`` and ``geo_zones``.
+
+    Repeated points are matched once, and the result is numbered without one task for all zones.
+    """
     register_functions(spark)
     trips.createOrReplaceTempView(TRIPS_VIEW)
     zones.createOrReplaceTempView(ZONES_VIEW)
-    return spark.sql(HOT_ZONES_SQL)
+    return positioned(spark.sql(HOT_ZONES_SQL))
 
 
 def sql_hot_cells(spark: SparkSession, trips: DataFrame, grid: Grid = DEFAULT_GRID, k: int = 50) -> DataFrame:

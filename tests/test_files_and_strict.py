@@ -8,6 +8,7 @@ import uuid
 
 import pytest
 
+from geoheat import jobs
 from geoheat.plans.runner import parse_tasks, run_hot_cell_analysis, run_hot_zone_analysis, run_tasks
 from geoheat.plans.strict import hot_cell_analysis_strict, hot_zone_analysis_strict
 from geoheat.session import shared_dir
@@ -92,3 +93,23 @@ def test_task_runner(spark):
     assert os.path.exists(f"{base}/bad0")
     with pytest.raises(ValueError, match="exactly one"):
         run_tasks(spark, [f"{base}/bad2", "hotcellanalysis"])
+
+
+def test_jobs_write_their_results_and_rejected_lines(spark, make_trips, make_zones):
+    base = f"{shared_dir(spark)}/test-jobs-{uuid.uuid4().hex}"
+    # Made-up lines: a repeated point, one outside all zones, a bad point and a bad time.
+    points = ["(1,1)", "(1,1)", "(9,9)", "(bad)", "(1,1)"]
+    times = ["2009-01-15 10:00:00"] * 4 + ["2009-02-30 10:00:00"]
+    make_trips(points, times).write.parquet(f"{base}/taxi_trips.parquet")
+    make_zones([" 0,0,2,2 ", "0,0,2,2", "5,5,4,4", "none"]).write.parquet(f"{base}/zone_rects.parquet")
+    found = jobs.hot_zone_analysis(spark, base, f"{base}/zones").orderBy("pos").collect()
+    assert [tuple(r) for r in found] == [(1, " 0,0,2,2 ", 3), (2, "0,0,2,2", 3)]
+    assert [r.value for r in spark.read.text(f"{base}/zones/result").collect()] == ['" 0,0,2,2 ",3', '"0,0,2,2",3']
+    assert [r.reason for r in spark.read.parquet(f"{base}/zones/rejected/trip_lines").collect()] == ["bad_point"]
+    assert spark.read.parquet(f"{base}/zones/rejected/zone_lines").count() == 2
+    jobs.hot_zone_analysis_all_zones(spark, base, f"{base}/all")
+    assert [r.value for r in spark.read.text(f"{base}/all/result").collect()][-1] == '"5,5,4,4",0'
+    rejected = jobs.trip_validation_quarantine(spark, base, f"{base}/trips")
+    assert sorted(r.reason for r in rejected.collect()) == ["bad_point", "bad_time"]
+    assert spark.read.parquet(f"{base}/trips/points").count() == 3
+    assert jobs.zone_validation_quarantine(spark, base, f"{base}/zone_lines").count() == 2

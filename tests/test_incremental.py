@@ -62,3 +62,11 @@ def test_ingest_loads_each_line_once(spark, make_trips):
     inc.run_trip_ingest(spark, files, lines, state, files_per_commit=1, max_commits=2)
     table = inc.run_trip_ingest(spark, files, lines, state, files_per_commit=1)
     assert table.count() == lines.select("file_id", "line_no").distinct().count()
+
+
+def test_upsert_applies_lines_of_unlisted_files(spark, make_trips):
+    state = _state(spark)
+    lines = make_trips(["(1,1)", "(2,2)"]).withColumn("file_id", F.col("line_no"))
+    files = spark.createDataFrame([(1, None)], "file_id BIGINT, delivered_at TIMESTAMP_NTZ")
+    assert inc.run_trip_upsert(spark, files, lines, state).count() == 2
+    assert inc.run_trip_upsert(spark, files, lines, state).count() == 2
