@@ -71,7 +71,7 @@ def _encoder(path: str):
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(path)
-    return lambda texts: [len(x.ids) for x in tokenizer.encode_batch(texts, add_special_tokens=False)]
+    return lambda texts: list(map(len, tokenizer.encode_batch_fast(texts, add_special_tokens=False)))
 
 
 def edited(tree: SegmentTree, text: str, edits: list[dict], encode) -> tuple[int, int, int]:
