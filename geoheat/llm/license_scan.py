@@ -1,9 +1,9 @@
 """Find licence notices in files with a positional index of the notices' rare words.
 
-The index lists each word of each notice with its place.  A file is looked up by the
-licence words in it that fewest files have; every occurrence of such a word proposes
-where each notice that holds it would begin.  A proposal counts if enough of the notice,
-weighted by rarity, stands where it should, and its key phrase is there whole.
+A file's licence words are indexed with their places.  Each notice is looked up by the word
+of its key phrase that fewest files have; every place where the phrase stands whole proposes
+all beginnings for which the notice would span it.  A proposal counts if enough of the
+notice, weighted by rarity, stands where it should.
 """
 
 from __future__ import annotations
@@ -36,8 +36,7 @@ NOTICES = [
     ("cc-by-sa", "licensed under cc by sa 4 0", "cc by sa"),
     ("cc-by", "licensed under cc by 4 0", "cc by 4 0"),
 ]
-#: Rarest licence words of a file that are looked up, and the weighted share of a notice to be found.
-LOOKED_UP = 6
+#: Weighted share of a notice to be found.
 SHARE = 0.7
 SCHEMA = (
     "doc_id long, n_words long, n_base long, first_word long, last_word long, "
@@ -73,17 +72,14 @@ def word_rarity(documents: DataFrame, notices: list = NOTICES) -> dict[bytes, fl
 
 
 class NoticeIndex:
-    """Postings of the notices' words, and what matches them in a file."""
+    """The notices with the rarest word of each key phrase, and what matches them in a file."""
 
     def __init__(self, rarity: dict[bytes, float], notices: list = NOTICES, phrases: dict = PHRASES):
         self.rarity = rarity
         self.phrases = [(_words(p), label) for p, label in phrases.items()]
         self.notices = [(label, _words(text), _words(key)) for label, text, key in notices]
         self.weight = [sum(rarity[w] for w in words) for _, words, _ in self.notices]
-        self.postings = defaultdict(list)
-        for n, (_, words, _) in enumerate(self.notices):
-            for at, word in enumerate(words):
-                self.postings[word].append((n, at))
+        self.rarest = [max(range(len(key)), key=lambda i: rarity[key[i]]) for _, _, key in self.notices]
         # A file without any of these can hold neither a phrase nor a notice.
         self.telling = {k[-1] for k, _ in self.phrases} | {k[0] for _, _, k in self.notices}
 
@@ -102,14 +98,18 @@ class NoticeIndex:
             if found:
                 base.add(label)
                 starts += found
-        rare = sorted(places, key=lambda w: (-self.rarity[w], w))[:LOOKED_UP]
-        proposed = {(n, at - there) for w in rare for at in places[w] for n, there in self.postings[w]}
+        proposed = set()
+        for n, (_, notice, key) in enumerate(self.notices):
+            for at in places.get(key[self.rarest[n]], ()):
+                at -= self.rarest[n]
+                if at >= 0 and words[at : at + len(key)] == key:
+                    proposed.update((n, start) for start in range(at + len(key) - len(notice), at + 1))
         for n, start in proposed:
-            label, notice, key = self.notices[n]
-            here = words[max(0, start) : max(0, start + len(notice))]
+            label, notice, _ = self.notices[n]
+            here = words[max(0, start) : start + len(notice)]
             lead = max(0, -start)
             score = sum(self.rarity[a] for a, b in zip(notice[lead:], here) if a == b) / self.weight[n]
-            if score >= SHARE and any(here[i : i + len(key)] == key for i in range(len(here))):
+            if score >= SHARE:
                 labels.add(label)
                 best = max(best, score)
         return starts, base, labels, min(best, 1.0)

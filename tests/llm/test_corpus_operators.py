@@ -10,7 +10,7 @@ from tokenizers import Tokenizer
 
 from geoheat.llm.decontamination import benchmark_matches, without_benchmark_items
 from geoheat.llm.edit_counts import count_trees, counts_after_edits
-from geoheat.llm.license_scan import scan_licenses
+from geoheat.llm.license_scan import NOTICES, scan_licenses
 from geoheat.llm.line_templates import without_recurring_lines
 from geoheat.llm.mixing import mix, mixed_documents
 from geoheat.llm.order_minhash import near_duplicate_classes
@@ -126,6 +126,14 @@ def test_license_phrases_and_notices(docs):
     assert rows[5].labels == "" and rows[4].base_labels == "gpl"
 
 
+def test_every_notice_of_a_text_is_found(docs):
+    pairs = [(a, b) for a in NOTICES for b in NOTICES if a[0] != b[0]]
+    texts = [f"{a[1]} some code {b[1]}" for a, b in pairs] + [" and ".join(text for _, text, _ in NOTICES)]
+    rows = {r.doc_id: r.labels.split(",") for r in scan_licenses(docs(texts + ["plain text"] * 20)).collect()}
+    assert [p for i, p in enumerate(pairs) if not {p[0][0], p[1][0]} <= set(rows[i])] == []
+    assert rows[len(pairs)] == sorted({label for label, _, _ in NOTICES})
+
+
 def test_severity_on_held_out_texts(spark, docs):
     rng = random.Random(9)
     texts, toxic = [], []
