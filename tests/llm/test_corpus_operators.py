@@ -45,6 +45,20 @@ def test_near_duplicates_match_edit_distance(docs):
     assert near_duplicate_classes(docs([])).count() == 0
 
 
+@pytest.mark.parametrize("template", [0, 0.7])
+def test_edited_copies_are_found(docs, template):
+    rng = random.Random(10)
+    shared, texts = prose(rng, int(300 * template)), []
+    for changed in [30] * 80 + [45] * 80 + [60] * 80:
+        words = shared + prose(rng, 300 - len(shared))
+        at = set(rng.sample(range(300), changed))
+        texts += [" ".join(words), " ".join(f"new{i}" if i in at else w for i, w in enumerate(words))]
+    found = {r.doc_id: r.class_id for r in near_duplicate_classes(docs(texts)).collect()}
+    assert all(found[i] == i for i in range(0, 480, 2))
+    shares = [np.mean([found[i + 1] == i for i in range(at, at + 160, 2)]) for at in (0, 160, 320)]
+    assert np.all(np.array(shares) >= ([0.98, 0.95, 0.85] if not template else [0.95, 0.9, 0.6])), shares
+
+
 def test_benchmark_items_are_found_and_others_left(spark, docs):
     rng = random.Random(5)
     items = [prose(rng, n) for n in (30, 90, 4)]
