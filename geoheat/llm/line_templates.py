@@ -4,6 +4,8 @@ Lines are parsed as log messages are (He and others, "Drain", 2017): the first l
 the tree is the number of tokens, the next ones the leading tokens, with tokens that hold
 digits as a variable field.  Within a leaf, a token that few documents have at its place is
 a variable field too; what is left is the line's template.
+
+Longer lines that stand word for word in several documents stay only in the first of them.
 """
 
 from __future__ import annotations
@@ -19,6 +21,19 @@ DEPTH = 3
 MIN_DOCUMENTS = 20
 #: Share of a template's tokens that must be fixed.
 FIXED = 0.5
+#: Words from which on a line repeated word for word in two documents is no coincidence.
+LONG_LINE = 8
+
+
+def _repeated_lines(documents: DataFrame) -> DataFrame:
+    """Hashes of the long lines of each document that a document with a smaller id has too."""
+    lines = documents.where("doc_id is not null").select("doc_id", F.explode(F.split("text", "\n")).alias("line"))
+    long = F.size(F.split(F.trim("line"), r"\s+")) >= LONG_LINE
+    lines = checkpointed(lines.where(long).select("doc_id", F.xxhash64(F.trim("line")).alias("line")), "long-lines")
+    first = lines.groupBy("line").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+    first = checkpointed(first.where("first < last").select("line", "first"), "repeated-lines")
+    later = lines.join(first, "line").where("doc_id != first")
+    return later.groupBy("doc_id").agg(F.collect_set("line").alias("repeated"))
 
 
 def without_recurring_lines(documents: DataFrame, min_documents: int = MIN_DOCUMENTS) -> DataFrame:
@@ -26,7 +41,8 @@ def without_recurring_lines(documents: DataFrame, min_documents: int = MIN_DOCUM
 
     Lines end at a newline; blank lines are never dropped.  A null text stays null with no
     lines.  Rows that share an id count as one document, and a null id never makes a line
-    recur; its own lines stay.  Other columns are ignored.
+    recur; its own lines stay.  The document with the smallest id keeps a long line that
+    only recurs word for word in fewer than ``min_documents``.  Other columns are ignored.
     """
     field = F.lit("<*>")
     texts = documents.select("doc_id", F.posexplode(F.split("text", "\n")).alias("nth", "line"))
@@ -72,11 +88,15 @@ def without_recurring_lines(documents: DataFrame, min_documents: int = MIN_DOCUM
         .agg(F.collect_set("shape").alias("shapes"))
     )
     masked = lambda line: F.xxhash64(F.split(F.trim(F.regexp_replace(line, r"\S*\d\S*", "<*>")), r"\s+"))
-    kept = F.filter("lines", lambda line: (F.trim(line) == "") | ~F.array_contains("shapes", masked(line)))
+    stays = lambda line: ~F.coalesce(F.array_contains("shapes", masked(line)), F.lit(False)) & ~F.coalesce(
+        F.array_contains("repeated", F.xxhash64(F.trim(line))), F.lit(False)
+    )
+    kept = F.filter("lines", lambda line: (F.trim(line) == "") | stays(line))
     return (
         documents.select("doc_id", F.split("text", "\n").alias("lines"))
         .join(dropped, "doc_id", "left")
-        .withColumn("kept", F.when(F.col("shapes").isNull(), F.col("lines")).otherwise(kept))
+        .join(_repeated_lines(documents), "doc_id", "left")
+        .withColumn("kept", F.when(F.coalesce("shapes", "repeated").isNull(), F.col("lines")).otherwise(kept))
         .select(
             "doc_id",
             F.when(F.col("lines").isNotNull(), F.array_join("kept", "\n")).alias("text"),

@@ -107,6 +107,14 @@ def test_recurring_lines_go(docs):
     assert [found[i] for i in range(25, 29)] == [(None, 0, 0), ("", 1, 0), (texts[27], 1, 0), (texts[28], 30, 0)]
 
 
+def test_long_lines_stay_in_their_first_document_only(docs):
+    rng = random.Random(11)
+    line, own = " ".join(prose(rng, 8)), [" ".join(prose(rng, 12)) for _ in range(3)]
+    texts = [f"{own[0]}\n{line}\n{line}", f"{line}\n{own[1]}\nshort one", f"short one\n {line} \n{own[2]}", f"{own[0]}\n{line}"]
+    found = {r.doc_id: (r.text, r.n_dropped) for r in without_recurring_lines(docs(texts)).collect()}
+    assert found == {0: (texts[0], 0), 1: (f"{own[1]}\nshort one", 1), 2: (f"short one\n{own[2]}", 1), 3: ("", 2)}
+
+
 def test_counts_after_edits_equal_a_full_count(spark, docs):
     rng = random.Random(8)
     texts = [None, "", *["  \n".join(" ".join(prose(rng, 70)) for _ in range(9)) + " " * rng.randrange(900) for _ in range(6)]]
