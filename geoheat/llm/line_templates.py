@@ -1,16 +1,17 @@
 """Drop lines that repeat across documents up to their variable fields, by a template tree.
 
 Lines are parsed as log messages are (He and others, "Drain", 2017): the first level of
-the tree is the number of tokens, the next ones the leading tokens, with tokens that hold
-digits as a variable field.  Within a leaf, a token that few documents have at its place is
-a variable field too; what is left is the line's template.
+the tree is the number of tokens, the next ones the leading tokens.  Tokens that hold digits
+are variable fields, and so is a leading token that few documents have under its parent.
+Within a leaf, a token that few documents have at its place is a variable field too; what is
+left is the line's template.
 
 Longer lines that stand word for word in several documents stay only in the first of them.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from geoheat.session import checkpointed
@@ -21,6 +22,8 @@ DEPTH = 3
 MIN_DOCUMENTS = 20
 #: Share of a template's tokens that must be fixed.
 FIXED = 0.5
+#: Fixed words, longer than a letter, that tell a template with a variable word in front from chance ("Then the").
+TELLING = 3
 #: Words from which on a line repeated word for word in two documents is no coincidence.
 LONG_LINE = 8
 
@@ -36,6 +39,22 @@ def _repeated_lines(documents: DataFrame) -> DataFrame:
     return later.groupBy("doc_id").agg(F.collect_set("line").alias("repeated"))
 
 
+def _with_leaves(lines: DataFrame, field: Column, min_documents: int) -> DataFrame:
+    """The lines with their leaf: length and leading tokens, rare ones (``varies``) as a variable field."""
+    lines = lines.withColumns({"leaf": F.xxhash64("n"), "varies": F.lit(False)})
+    for level in range(DEPTH):
+        token = F.coalesce(F.get("leading", F.lit(level)), field)
+        lines = lines.withColumn("child", F.xxhash64("leaf", token))
+        common = lines.select("child", "doc_id").distinct().groupBy("child").count()
+        common = common.where(F.col("count") >= min_documents).select("child", F.lit(True).alias("common"))
+        lines = lines.join(checkpointed(common, "common-leading-tokens"), "child", "left").withColumns({
+            "leaf": F.when(F.col("common"), F.col("child")).otherwise(F.xxhash64("leaf", field)),
+            "varies": F.col("varies") | (F.col("common").isNull() & (token != field)),
+        })
+        lines = lines.drop("child", "common")
+    return lines
+
+
 def without_recurring_lines(documents: DataFrame, min_documents: int = MIN_DOCUMENTS) -> DataFrame:
     """One row per document: doc_id, text without recurring lines, n_lines and n_dropped.
 
@@ -45,50 +64,46 @@ def without_recurring_lines(documents: DataFrame, min_documents: int = MIN_DOCUM
     only recurs word for word in fewer than ``min_documents``.  Other columns are ignored.
     """
     field = F.lit("<*>")
-    texts = documents.select("doc_id", F.posexplode(F.split("text", "\n")).alias("nth", "line"))
-    tokens = F.split(F.trim(F.regexp_replace("line", r"\S*\d\S*", "<*>")), r"\s+")
-    lines = texts.where("doc_id is not null and trim(line) != ''").select("doc_id", tokens.alias("tokens"))
-    leaf = F.xxhash64(F.size("tokens"), F.slice("tokens", 1, DEPTH))
-    lines = lines.select("doc_id", leaf.alias("leaf"), F.xxhash64("tokens").alias("shape"), "tokens")
-    leaves = (
-        lines.select("leaf", "doc_id").distinct().groupBy("leaf").count().where(F.col("count") >= min_documents)
+    masked = lambda line: F.split(F.trim(F.regexp_replace(line, r"\S*\d\S*", "<*>")), r"\s+")
+    full = F.filter(F.split("text", "\n"), lambda line: F.trim(line) != "")
+    lines = documents.where("doc_id is not null").select(
+        "doc_id", F.explode(F.array_distinct(F.transform(full, masked))).alias("tokens")
     )
-    leaves = checkpointed(leaves.select("leaf"), "common-leaves")
-    lines = checkpointed(lines.join(leaves, "leaf"), "lines-in-common-leaves")
-
-    # From here on a shape, which is a line with its digits masked, is looked at once.
-    in_documents = lines.select("shape", "doc_id").distinct()
-    shapes = lines.groupBy("shape").agg(F.first("leaf").alias("leaf"), F.first("tokens").alias("tokens"))
-    shapes = checkpointed(shapes.join(in_documents.groupBy("shape").agg(F.count("*").alias("n")), "shape"), "shapes")
-    placed = shapes.select("shape", "leaf", "n", F.posexplode("tokens").alias("place", "token"))
-    at = ["leaf", "place", "token"]
-    fixed = placed.groupBy(*at).agg(F.sum("n").alias("n")).where(F.col("n") >= min_documents)
-    template = F.array_sort(F.collect_list(F.struct("place", "token")))
-    templates = (
-        placed.join(fixed.select(*at, F.lit(True).alias("fixed")), at, "left")
-        .withColumn("fixed", F.coalesce("fixed", F.lit(False)) & (F.col("token") != field))
-        .withColumn("token", F.when(F.col("fixed"), F.col("token")).otherwise(field))
-        .groupBy("shape")
-        .agg(F.xxhash64(template).alias("template"), F.avg(F.col("fixed").cast("int")).alias("share"))
-        .where(F.col("share") >= FIXED)
-        .select("shape", "template")
+    lines = lines.select(
+        "doc_id",
+        F.monotonically_increasing_id().alias("line"),
+        F.xxhash64("tokens").alias("shape"),
+        F.size("tokens").alias("n"),
+        F.slice("tokens", 1, DEPTH).alias("leading"),
+        "tokens",
     )
-    templates = checkpointed(templates, "line-templates")
-    recurring = (
-        in_documents.join(templates, "shape")
-        .select("template", "doc_id")
-        .distinct()
-        .groupBy("template")
-        .count()
-        .where(F.col("count") >= min_documents)
+    lines = checkpointed(lines, "masked-lines")
+    placed = (
+        _with_leaves(lines, field, min_documents)
+        .select("line", "leaf", "varies", F.posexplode("tokens").alias("place", "token"))
+        .where(F.col("token") != field)
+        .select("line", "varies", (F.length("token") > 1).alias("word"), F.xxhash64("leaf", "place", "token").alias("at"))
     )
-    dropped = (
-        in_documents.join(templates.join(recurring, "template").select("shape"), "shape")
-        .groupBy("doc_id")
-        .agg(F.collect_set("shape").alias("shapes"))
+    fixed = placed.groupBy("at").count().where(F.col("count") >= min_documents).select("at")
+    fixed = checkpointed(fixed, "fixed-tokens")
+    # The fixed tokens of a line differ in their places, so their hashes tell the template.
+    templates = (
+        placed.join(fixed, "at")
+        .groupBy("line", "varies")
+        .agg(F.bit_xor("at").alias("template"), F.count("*").alias("fixed"), F.count_if("word").alias("words"))
+        .where(~F.col("varies") | (F.col("words") >= TELLING))
+    )
+    templates = (
+        lines.select("line", "doc_id", "shape", "n")
+        .join(templates, "line")
+        .where(F.col("fixed") >= FIXED * F.col("n"))
+        .select("doc_id", "shape", "template")
     )
-    masked = lambda line: F.xxhash64(F.split(F.trim(F.regexp_replace(line, r"\S*\d\S*", "<*>")), r"\s+"))
-    stays = lambda line: ~F.coalesce(F.array_contains("shapes", masked(line)), F.lit(False)) & ~F.coalesce(
+    templates = checkpointed(templates, "line-templates")
+    recurring = templates.select("template", "doc_id").distinct().groupBy("template").count()
+    recurring = checkpointed(recurring.where(F.col("count") >= min_documents).select("template"), "recurring-templates")
+    dropped = templates.join(recurring, "template").groupBy("doc_id").agg(F.collect_set("shape").alias("shapes"))
+    stays = lambda line: ~F.coalesce(F.array_contains("shapes", F.xxhash64(masked(line))), F.lit(False)) & ~F.coalesce(
         F.array_contains("repeated", F.xxhash64(F.trim(line))), F.lit(False)
     )
     kept = F.filter("lines", lambda line: (F.trim(line) == "") | stays(line))

@@ -107,6 +107,14 @@ def test_recurring_lines_go(docs):
     assert [found[i] for i in range(25, 29)] == [(None, 0, 0), ("", 1, 0), (texts[27], 1, 0), (texts[28], 30, 0)]
 
 
+def test_lines_with_a_leading_name_go(docs):
+    rng = random.Random(12)
+    names = [f"{a}{b}" for a in ("An", "Be", "Cla", "Do", "Emi") for b in ("na", "ra", "lia", "ris", "ta")]
+    texts = [f"{name} {name}sen replied to your question\n{' '.join(prose(rng, 6))}\n{name} indeed." for name in names]
+    found = {r.doc_id: r.text for r in without_recurring_lines(docs(texts)).collect()}
+    assert found == {i: text.split("\n", 1)[1] for i, text in enumerate(texts)}
+
+
 def test_long_lines_stay_in_their_first_document_only(docs):
     rng = random.Random(11)
     line, own = " ".join(prose(rng, 8)), [" ".join(prose(rng, 12)) for _ in range(3)]
