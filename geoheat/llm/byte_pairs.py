@@ -22,12 +22,12 @@ from geoheat.llm.tokens import slices
 
 #: The split pattern of byte-level tokenizers, as their libraries document it.
 PATTERN = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-#: Runs of text remembered per Python worker before their memory starts anew.
-REMEMBERED = 1_000_000
-#: Runs longer than this are encoded but not remembered.
+#: Words after which a Python worker's memory starts anew, with those used since the last time.
+REMEMBERED = 400_000
+#: Words longer than this are encoded but not remembered.
 REMEMBERED_LENGTH = 64
-#: Characters of new runs that are merged at a time, about.
-MERGED_AT_A_TIME = 2_000_000
+#: Characters of new words that are merged at a time, about.
+MERGED_AT_A_TIME = 1_000_000
 _END, _GONE = -1, -2
 # No word continues over a space before a visible character.
 _RUNS = re.compile(r"(?= \S)")
@@ -69,6 +69,7 @@ class PairEncoder:
         self.specials = re.compile(f"({'|'.join(longest)})") if longest else None
         self.library = Tokenizer.from_file(path).pre_tokenizer
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
     @classmethod
     def of(cls, path: str) -> PairEncoder:
@@ -79,15 +80,18 @@ class PairEncoder:
 
     def words(self, run: str) -> list[str]:
         """The parts of a run of text that no merge joins."""
+        if run.isascii():
+            if run[1:].isalpha():
+                return [run] if run[0] == " " or run[0].isalpha() else PATTERN.findall(run)
+            if run[-1] in ".,;:!?\n" and run[1:-1].isalpha() and (run[0] == " " or run[0].isalpha()):
+                return [run[:-1], run[-1]]
         if _UNSETTLED.search(run):
             return [run[a:b] for _, (a, b) in self.library.pre_tokenize_str(run)]
         return PATTERN.findall(run)
 
-    def merge(self, runs: list[str]) -> dict[str, bytes]:
-        """The ids of each run as little-endian unsigned 32-bit integers."""
+    def merge(self, words: list[str]) -> dict[str, bytes]:
+        """The ids of each word as little-endian unsigned 32-bit integers."""
         of_byte, ranks, pairs = self.of_byte, self.ranks, self.pairs
-        parts = list(map(self.words, runs))
-        words = list({word for own in parts for word in own})
         symbols, ends = [_END], []
         for word in words:
             symbols += map(of_byte.__getitem__, word.encode())
@@ -121,38 +125,38 @@ class PairEncoder:
         kept = ids >= 0
         upto = 4 * np.concatenate([[0], np.cumsum(kept)])
         data, bounds = ids[kept].astype("<u4").tobytes(), upto[[1, *ends]].tolist()
-        coded = {word: data[a:b] for word, a, b in zip(words, bounds, bounds[1:], strict=False)}
-        return {run: b"".join(map(coded.__getitem__, own)) for run, own in zip(runs, parts, strict=True)}
+        return {word: data[a:b] for word, a, b in zip(words, bounds, bounds[1:], strict=False)}
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers; null has none."""
         parts = [self.specials.split(text or "") if self.specials else [text or ""] for text in texts]
         runs = [[_RUNS.split(part) if i % 2 == 0 else part for i, part in enumerate(own)] for own in parts]
-        new = {run for own in runs for part in own[::2] for run in part}.difference(self.known)
-        found: dict[str, bytes] = {}
-        some, size = [], 0
-        for run in new:
-            some.append(run)
-            size += len(run)
+        words = {run: self.words(run) for run in {run for own in runs for part in own[::2] for run in part}}
+        known, older = self.known, self.older
+        new, some, size = {word for own in words.values() for word in own}.difference(known), [], 0
+        for word in new:
+            if word in older:
+                known[word] = older[word]
+                continue
+            some.append(word)
+            size += len(word)
             if size >= MERGED_AT_A_TIME:
-                found |= self.merge(some)
+                known.update(self.merge(some))
                 some, size = [], 0
-        found |= self.merge(some)
-        known = self.known
-        known.update(found)
+        known.update(self.merge(some))
+        ids = {run: b"".join(map(known.__getitem__, own)) for run, own in words.items()}
         coded = [
             b"".join(
-                b"".join(map(known.__getitem__, part)) if i % 2 == 0 else self.special[part].to_bytes(4, "little")
+                b"".join(map(ids.__getitem__, part)) if i % 2 == 0 else self.special[part].to_bytes(4, "little")
                 for i, part in enumerate(own)
             )
             for own in runs
         ]
+        for word in new:
+            if len(word) > REMEMBERED_LENGTH:
+                del known[word]
         if len(known) > REMEMBERED:
-            known = {}
-        for run in found:
-            if len(run) > REMEMBERED_LENGTH:
-                known.pop(run, None)
-        self.known = known
+            self.known, self.older = {}, known
         return coded
 
     def decode(self, ids: bytes) -> str:
