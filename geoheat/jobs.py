@@ -13,11 +13,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from geoheat.functions.grid import DEFAULT_GRID
+from geoheat.operators.validation import usable_points
 from geoheat.session import scratch_path
 from geoheat.plans import hot_cells as hc
 from geoheat.plans import hot_zones as hz
 from geoheat.plans import incremental, models, reports, strict, trends
-from geoheat.plans.runner import written_result
+from geoheat.plans.runner import parsed_once, written_result
 from geoheat.plans.sql_analyses import sql_hot_cells as _sql_hot_cells
 from geoheat.plans.sql_analyses import sql_hot_zones as _sql_hot_zones
 
@@ -47,10 +48,10 @@ def _folder(spark: SparkSession, name: str, path: str | None) -> str:
 # Hot zones ---------------------------------------------------------------
 
 def hot_zone_analysis(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
-    trips, zones = _trips(spark, tables_dir), _zones(spark, tables_dir)
+    checked, zones = parsed_once(_trips(spark, tables_dir), check_time=False), _zones(spark, tables_dir)
     return written_result(
-        hz.hot_zone_analysis(trips, zones), _folder(spark, "hot_zone_analysis", output_dir),
-        ["pos"], ["rectangle", "no_of_points"], trips, zones, check_time=False)
+        hz.counted_zones(usable_points(checked), zones), _folder(spark, "hot_zone_analysis", output_dir),
+        ["pos"], ["rectangle", "no_of_points"], checked, zones)
 
 
 def hot_zone_analysis_all_zones(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -126,10 +127,10 @@ def sql_hot_zones(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Hot cells ---------------------------------------------------------------
 
 def hot_cell_analysis(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
-    trips = _trips(spark, tables_dir)
+    checked = parsed_once(_trips(spark, tables_dir))
     return written_result(
-        hc.hot_cell_analysis(trips), _folder(spark, "hot_cell_analysis", output_dir),
-        ["rank"], ["x", "y", "z"], trips)
+        hc.hot_cells(usable_points(checked)), _folder(spark, "hot_cell_analysis", output_dir),
+        ["rank"], ["x", "y", "z"], checked)
 
 
 def hot_cell_analysis_strict(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -33,7 +33,7 @@ ZONE_BOUND_COLUMNS = RECTANGLE_BOUNDS
 
 __all__ = [
     "with_point", "with_time", "trip_points", "valid_points", "valid_points_and_times",
-    "trip_quarantine", "zone_bounds", "usable_zones", "zone_quarantine",
+    "checked_lines", "rejected_lines", "usable_points", "trip_quarantine", "zone_bounds", "usable_zones", "zone_quarantine",
     "strict_trip_lines", "strict_zone_lines", "fail_on",
 ]
 
@@ -76,24 +76,41 @@ def valid_points_and_times(
     return trip_points(lines, point_col, time_col, keep).where("valid").drop("valid")
 
 
-def trip_quarantine(lines: DataFrame, keep: Sequence[str] = TRIP_ID_COLUMNS,
-                    check_time: bool = True) -> DataFrame:
-    """Trip lines the analyses cannot use, each with the first reason it fails.
+def checked_lines(lines: DataFrame, keep: Sequence[str] = TRIP_ID_COLUMNS, check_time: bool = True) -> DataFrame:
+    """Every trip line typed, with the first ``reason`` why the analyses cannot use it, or NULL.
 
     Checks in order: ``missing_field`` (pickup time or point NULL), ``bad_point``,
-    ``bad_time``.  Exact copies of a line give one row each.  Without ``check_time``
-    only the point counts, as in analyses that don't read times.
+    ``bad_time``.  The raw texts are kept only of lines with a reason.  Without ``check_time``
+    times are neither read nor checked, as in analyses of points alone.
     """
-    cols = _present(lines, keep) + ["pickup_datetime", "pickup_point"]
-    df = with_point_and_time(lines.select(*cols), "pickup_point", "pickup_datetime" if check_time else None,
-                             "_lon", "_lat", "_ts")
+    ids = _present(lines, keep)
+    df = with_point_and_time(lines.select(*ids, "pickup_datetime", "pickup_point"), "pickup_point",
+                             "pickup_datetime" if check_time else None)
     missing = F.col("pickup_point").isNull()
     if check_time:
         missing = missing | F.col("pickup_datetime").isNull()
-    reason = F.when(missing, F.lit(MISSING_FIELD)).when(F.col("_lon").isNull(), F.lit(BAD_POINT))
+    reason = F.when(missing, F.lit(MISSING_FIELD)).when(F.col("lon").isNull(), F.lit(BAD_POINT))
     if check_time:
-        reason = reason.when(F.col("_ts").isNull(), F.lit(BAD_TIME))
-    return df.withColumn("reason", reason).where(F.col("reason").isNotNull()).select(*cols, "reason")
+        reason = reason.when(F.col("pickup_ts").isNull(), F.lit(BAD_TIME))
+    df = df.withColumn("reason", reason)
+    raw = [F.when(F.col("reason").isNotNull(), F.col(c)).alias(c) for c in ("pickup_datetime", "pickup_point")]
+    return df.select(*ids, *raw, *(["pickup_ts"] if check_time else []), "lon", "lat", "reason")
+
+
+def rejected_lines(checked: DataFrame) -> DataFrame:
+    """The lines of :func:`checked_lines` that have a reason, with their raw texts."""
+    return checked.where("reason is not null").drop("pickup_ts", "lon", "lat")
+
+
+def usable_points(checked: DataFrame) -> DataFrame:
+    """The lines of :func:`checked_lines` without a reason, as typed points."""
+    return checked.where("reason is null").drop("pickup_datetime", "pickup_point", "reason")
+
+
+def trip_quarantine(lines: DataFrame, keep: Sequence[str] = TRIP_ID_COLUMNS,
+                    check_time: bool = True) -> DataFrame:
+    """Trip lines the analyses cannot use, each with the first reason it fails; copies give one row each."""
+    return rejected_lines(checked_lines(lines, keep, check_time))
 
 
 def zone_bounds(zones: DataFrame, text_col: str = "rectangle",

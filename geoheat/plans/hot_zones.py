@@ -42,7 +42,7 @@ def zone_shapes(zones: DataFrame) -> DataFrame:
     return usable_zones(zones, keep=()).select("rectangle", *BOUNDS)
 
 
-def hot_zone_counts(trips: DataFrame, zones: DataFrame, keys: Sequence[str] = (),
+def hot_zone_counts(trips: DataFrame | None, zones: DataFrame, keys: Sequence[str] = (),
                     point_col: str = "pickup_point", points: DataFrame | None = None) -> DataFrame:
     """``keys, rectangle, no_of_points`` for every rectangle text holding at least one point."""
     pts = points if points is not None else valid_points(trips, point_col, keep=())
@@ -58,8 +58,9 @@ def positioned(counts: DataFrame, max_rows: int | None = None) -> DataFrame:
         "pos", "rectangle", "no_of_points")
 
 
-def _counted(trips: DataFrame, zones: DataFrame, point_col: str = "pickup_point") -> DataFrame:
-    counts, texts = zone_point_counts_bounded(valid_points(trips, point_col, keep=()), zone_shapes(zones))
+def counted_zones(points: DataFrame, zones: DataFrame) -> DataFrame:
+    """Points (``lon, lat``) per rectangle text that holds any: ``pos, rectangle, no_of_points``."""
+    counts, texts = zone_point_counts_bounded(points, zone_shapes(zones))
     return positioned(counts, texts)
 
 
@@ -68,7 +69,7 @@ def hot_zone_analysis(trips: DataFrame, zones: DataFrame) -> DataFrame:
 
     Trip times are not read; malformed points and rectangles are left out.
     """
-    return _counted(trips, zones)
+    return counted_zones(valid_points(trips, keep=()), zones)
 
 
 def hot_zone_analysis_all_zones(trips: DataFrame, zones: DataFrame) -> DataFrame:
@@ -83,13 +84,13 @@ def hot_zone_analysis_all_zones(trips: DataFrame, zones: DataFrame) -> DataFrame
 
 def dropoff_hot_zones(trips: DataFrame, zones: DataFrame) -> DataFrame:
     """Hot zones counted on dropoff points instead of pickup points."""
-    return _counted(trips, zones, "dropoff_point")
+    return counted_zones(valid_points(trips, "dropoff_point", keep=()), zones)
 
 
 def hot_zones_current_trips(trips: DataFrame, zones: DataFrame) -> DataFrame:
     """Hot zones over the current version of each trip, so resent and amended trips count once."""
     current = latest_rows(trips.select("trip_id", "file_id", "line_no", "received_at", "pickup_point"))
-    return _counted(current, zones)
+    return counted_zones(valid_points(current, keep=()), zones)
 
 
 def hot_zones_per_month(trips: DataFrame, zones: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from geoheat.functions.parsing import with_point_and_time, with_time
 from geoheat.operators.sketches import frequent_items
 from geoheat.operators.validation import trip_points as typed_trip_points
-from geoheat.operators.validation import trip_quarantine, valid_points_and_times, zone_bounds, zone_quarantine
+from geoheat.operators.validation import checked_lines, rejected_lines, zone_bounds, zone_quarantine
 from geoheat.operators.versions import latest_rows
 from geoheat.sources.trips import TRIP_FIELDS, TRIP_TABLE_COLUMNS
 
@@ -30,11 +30,14 @@ def _written(rows: DataFrame, path: str) -> DataFrame:
 def trip_validation_quarantine(trips: DataFrame, output_path: str) -> DataFrame:
     """Trip lines set aside with the first reason they fail (missing_field, bad_point, bad_time).
 
-    They are written to the table ``rejected`` in a new folder, and all other lines as
-    typed points to ``points`` beside it.
+    One pass over the lines writes two tables into a new folder: the rejected lines to
+    ``kind=rejected`` and all others as typed points to ``kind=points``.
     """
-    _written(valid_points_and_times(trips), f"{output_path}/points")
-    return _written(trip_quarantine(trips), f"{output_path}/rejected")
+    kind = F.when(F.col("reason").isNull(), F.lit("points")).otherwise(F.lit("rejected"))
+    checked = checked_lines(trips).withColumn("kind", kind)
+    checked.write.partitionBy("kind").parquet(output_path)
+    written = trips.sparkSession.read.schema(checked.schema).parquet(output_path)
+    return rejected_lines(written.where("kind = 'rejected'").drop("kind"))
 
 
 def zone_validation_quarantine(zones: DataFrame, output_path: str) -> DataFrame:

@@ -18,12 +18,14 @@ from pyspark.sql import functions as F
 from geoheat.functions.grid import DEFAULT_GRID, Grid
 from geoheat.operators.validation import (
     TRIP_ID_COLUMNS,
+    checked_lines,
+    rejected_lines,
     strict_trip_lines,
     strict_zone_lines,
-    trip_quarantine,
+    usable_points,
     zone_quarantine,
 )
-from geoheat.plans.hot_cells import DEFAULT_TOP_K, hot_cell_analysis
+from geoheat.plans.hot_cells import DEFAULT_TOP_K, hot_cells
 from geoheat.plans.hot_zones import hot_zone_counts
 from geoheat.schemas import schema
 from geoheat.session import checkpointed
@@ -37,31 +39,33 @@ TASK_MARKER = "analysis"
 TASK_RESULT_SCHEMA = schema("task_index INT, task_name STRING, output_path STRING, rows_written BIGINT")
 
 
-def _write_rejects(trips: DataFrame | None, zones: DataFrame | None, path: str | None,
-                   check_time: bool = True) -> None:
-    if path is None:
-        return
-    if trips is not None:
-        rejected = trip_quarantine(trips, (*TRIP_ID_COLUMNS, "source_file"), check_time)
-        rejected.write.mode("overwrite").parquet(f"{path}/trip_lines")
-    if zones is not None:
-        zone_quarantine(zones).write.mode("overwrite").parquet(f"{path}/zone_lines")
+def parsed_once(trips: DataFrame, check_time: bool = True) -> DataFrame:
+    """Trip lines checked and written as narrow typed rows, which results and reports then share."""
+    return checkpointed(checked_lines(trips, (*TRIP_ID_COLUMNS, "source_file"), check_time), "checked-lines")
 
 
 def written_result(result: DataFrame, output_path: str, order: Sequence[str], columns: Sequence[str],
-                   trips: DataFrame | None = None, zones: DataFrame | None = None,
-                   check_time: bool = True) -> DataFrame:
+                   checked: DataFrame | None = None, zones: DataFrame | None = None) -> DataFrame:
     """Write a result as one ordered CSV part, report the lines it left out, and return it.
 
-    The CSV replaces ``output_path/result``.  Unusable lines of ``trips`` and ``zones`` go
-    to the tables ``rejected/trip_lines`` and ``rejected/zone_lines`` beside it, each with its reason.
+    The CSV replaces ``output_path/result``.  Unusable lines of ``checked`` trip lines and of
+    ``zones`` go to ``rejected/trip_lines`` and ``rejected/zone_lines`` beside it, with their reason.
     """
     result = checkpointed(result, "result")
-    _write_rejects(trips, zones, f"{output_path}/rejected", check_time)
+    _write_rejects(checked, zones, f"{output_path}/rejected")
     write_ordered_csv(result, f"{output_path}/result", order, columns)
     return result
 
 
+def _write_rejects(checked: DataFrame | None, zones: DataFrame | None, path: str | None) -> None:
+    if path is None:
+        return
+    if checked is not None:
+        rejected_lines(checked).write.mode("overwrite").parquet(f"{path}/trip_lines")
+    if zones is not None:
+        zone_quarantine(zones).write.mode("overwrite").parquet(f"{path}/zone_lines")
+
+
 def run_hot_zone_analysis(spark: SparkSession, trips_path: str, zones_path: str, output_path: str,
                           rejects_path: str | None = None, strict: bool = False) -> int:
     """Count points per rectangle from text files and write ``rectangle, no_of_points`` in text order.
@@ -73,8 +77,9 @@ def run_hot_zone_analysis(spark: SparkSession, trips_path: str, zones_path: str,
     zones = read_zone_lines_csv(spark, zones_path)
     if strict:
         trips, zones = strict_trip_lines(trips, check_time=False), strict_zone_lines(zones)
-    result = checkpointed(hot_zone_counts(trips, zones))
-    _write_rejects(None if strict else trips, None if strict else zones, rejects_path, check_time=False)
+    checked = parsed_once(trips, check_time=False)
+    result = checkpointed(hot_zone_counts(None, zones, points=usable_points(checked)))
+    _write_rejects(None if strict else checked, None if strict else zones, rejects_path)
     write_ordered_csv(result, output_path, [F.asc("rectangle")], ["rectangle", "no_of_points"])
     return result.count()
 
@@ -86,8 +91,9 @@ def run_hot_cell_analysis(spark: SparkSession, trips_path: str, output_path: str
     trips = read_trip_lines_csv(spark, trips_path)
     if strict:
         trips = strict_trip_lines(trips, check_time=True)
-    result = checkpointed(hot_cell_analysis(trips, grid, k))
-    _write_rejects(None if strict else trips, None, rejects_path)
+    checked = parsed_once(trips)
+    result = checkpointed(hot_cells(usable_points(checked), grid, k))
+    _write_rejects(None if strict else checked, None, rejects_path)
     write_ordered_csv(result, output_path, [F.asc("rank")], ["x", "y", "z"])
     return result.count()
 

@@ -14,7 +14,6 @@ from geoheat.functions.grid import DEFAULT_GRID, Grid
 from geoheat.functions.parsing import POINT_PATTERN, RECTANGLE_PATTERN, TIMESTAMP_PATTERN
 from geoheat.operators.cube import BLOCK_OFFSETS
 from geoheat.operators.range_join import LEVEL_FACTOR, LEVELS, MAX_TILES_PER_ZONE, TILE_CLAMP_DEG, TILE_DEG
-from geoheat.plans.hot_zones import positioned
 from geoheat.session import scratch_path
 
 TRIPS_VIEW = "geo_trips"
@@ -91,6 +90,9 @@ def register_functions(spark: SparkSession) -> None:
         spark.sql(statement)
 
 
+# Characters of a rectangle text by which positions are counted: a degree and three decimals.
+BEGINNING = 7
+
 HOT_ZONES_SQL = f"""
 WITH pts AS (
     SELECT p.lon, p.lat, count(*) AS lines
@@ -123,12 +125,22 @@ point_tiles AS (
     SELECT lon, lat, lines, lvl, geo_tile(lon, geo_level_size(lvl)) AS tx, geo_tile(lat, geo_level_size(lvl)) AS ty
     FROM pts LATERAL VIEW explode(sequence(0, {LEVELS - 1})) v AS lvl
     WHERE lvl IN (SELECT lvl FROM leveled)
+), counts AS (
+    SELECT t.rectangle, CAST(sum(p.lines * t.mult) AS BIGINT) AS no_of_points
+    FROM point_tiles p JOIN tiles t
+      ON p.lvl = t.lvl AND p.tx = t.tx AND p.ty = t.ty
+     AND geo_contains(t.min_lon, t.min_lat, t.max_lon, t.max_lat, p.lon, p.lat)
+    GROUP BY t.rectangle
+    HAVING no_of_points > 0
+),
+-- A text's position: the texts with smaller beginnings, plus its place among those that begin alike.
+beginnings AS (
+    SELECT beginning, sum(texts) OVER (ORDER BY beginning) - texts AS before
+    FROM (SELECT left(rectangle, {BEGINNING}) AS beginning, count(*) AS texts FROM counts GROUP BY 1)
 )
-SELECT t.rectangle, CAST(sum(p.lines * t.mult) AS BIGINT) AS no_of_points
-FROM point_tiles p JOIN tiles t
-  ON p.lvl = t.lvl AND p.tx = t.tx AND p.ty = t.ty
- AND geo_contains(t.min_lon, t.min_lat, t.max_lon, t.max_lat, p.lon, p.lat)
-GROUP BY t.rectangle
+SELECT CAST(b.before + row_number() OVER (PARTITION BY c.beginning ORDER BY c.rectangle) AS INT) AS pos,
+       c.rectangle, c.no_of_points
+FROM (SELECT *, left(rectangle, {BEGINNING}) AS beginning FROM counts) c JOIN beginnings b ON b.beginning = c.beginning
 """
 
 
@@ -204,12 +216,13 @@ FROM best
 def sql_hot_zones(spark: SparkSession, trips: DataFrame, zones: DataFrame) -> DataFrame:
     """Hot zones counted by one SQL statement over the views ``geo_trips`` and ``geo_zones``.
 
-    Repeated points are matched once, and the result is numbered without one task for all zones.
+    The views and the functions stay registered, so the statement ``HOT_ZONES_SQL`` can be run again
+    or adapted.  Repeated points are matched once, and no task numbers all zones.
     """
     register_functions(spark)
     trips.createOrReplaceTempView(TRIPS_VIEW)
     zones.createOrReplaceTempView(ZONES_VIEW)
-    return positioned(spark.sql(HOT_ZONES_SQL))
+    return spark.sql(HOT_ZONES_SQL)
 
 
 def sql_hot_cells(spark: SparkSession, trips: DataFrame, grid: Grid = DEFAULT_GRID, k: int = 50) -> DataFrame:

@@ -1,33 +1,19 @@
 """Rectangle lines: one ``minLon,minLat,maxLon,maxLat`` text per line.
 
-The file is read with a tab delimiter so the commas stay inside one column: the
-whole line is the zone's text and identity.
+The whole line is the zone's text and identity, so it is read as plain text.  A blank line
+is a line too: validation reports it as missing.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
 from geoheat.sources.sinks import EXACT_TEXT
 
-ZONE_LINE_SCHEMA = StructType([StructField("rectangle", StringType(), True)])
-
-
 def read_zone_lines_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read rectangle lines as text with their source file.
-
-    Quoting is switched off so a rectangle text is taken exactly as written.
-    """
-    return (
-        spark.read.schema(ZONE_LINE_SCHEMA)
-        .option("sep", "\t")
-        .option("header", "false")
-        .option("quote", "")
-        .csv(path)
-        .withColumn("source_file", F.col("_metadata.file_path"))
-    )
+    """Read rectangle lines exactly as written, blank ones included, with their source file."""
+    return spark.read.text(path).select(F.col("value").alias("rectangle"), F.col("_metadata.file_path").alias("source_file"))
 
 
 def read_zone_table(spark: SparkSession, path: str) -> DataFrame:

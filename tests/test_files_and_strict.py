@@ -33,7 +33,7 @@ TRIP_LINES = [
     "a;2009-01-16 13:00:00",
     "a;2009-01-17 13:00:00;b;c;d;(abc,40.7);e",
 ]
-ZONE_LINES = ["0,0,2,2", "0.0,0,2,2", "1,2,3", "2,2,0,0"]
+ZONE_LINES = ["0,0,2,2", "", "0.0,0,2,2", "1,2,3", " ", "2,2,0,0"]
 
 
 def test_read_trip_lines_by_position(spark):
@@ -55,7 +55,7 @@ def test_hot_zone_run_writes_one_ordered_part(spark):
     reasons = {r.reason for r in spark.read.parquet(f"{base}/rejected/trip_lines").collect()}
     assert reasons == {"missing_field", "bad_point"}
     zone_reasons = sorted(r.reason for r in spark.read.parquet(f"{base}/rejected/zone_lines").collect())
-    assert zone_reasons == ["inverted", "malformed"]
+    assert zone_reasons == ["inverted", "malformed", "missing", "missing"]
 
 
 def test_strict_run_fails_without_writing(spark):
@@ -111,5 +111,5 @@ def test_jobs_write_their_results_and_rejected_lines(spark, make_trips, make_zon
     assert [r.value for r in spark.read.text(f"{base}/all/result").collect()][-1] == '"5,5,4,4",0'
     rejected = jobs.trip_validation_quarantine(spark, base, f"{base}/trips")
     assert sorted(r.reason for r in rejected.collect()) == ["bad_point", "bad_time"]
-    assert spark.read.parquet(f"{base}/trips/points").count() == 3
+    assert spark.read.parquet(f"{base}/trips/kind=points").count() == 3
     assert jobs.zone_validation_quarantine(spark, base, f"{base}/zone_lines").count() == 2

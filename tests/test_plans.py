@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from geoheat import jobs
+from geoheat.plans.hot_cells import hot_cell_analysis
+from geoheat.plans.hot_zones import hot_zone_analysis
 
 
 def _plan(df) -> str:
@@ -10,14 +12,15 @@ def _plan(df) -> str:
 
 
 def test_hot_cells_plan(spark, sf0001):
-    plan = _plan(jobs.hot_cell_analysis(spark, sf0001))
+    plan = _plan(hot_cell_analysis(spark.read.parquet(f"{sf0001}/taxi_trips.parquet")))
     assert "CartesianProduct" not in plan and "NestedLoop" not in plan
     assert "TakeOrderedAndProject" in plan
     assert "Python" not in plan and "ArrowEval" not in plan
 
 
 def test_hot_zones_plan(spark, sf0001):
-    plan = _plan(jobs.hot_zone_analysis(spark, sf0001))
+    trips, zones = (spark.read.parquet(f"{sf0001}/{name}.parquet") for name in ("taxi_trips", "zone_rects"))
+    plan = _plan(hot_zone_analysis(trips, zones))
     assert "CartesianProduct" not in plan and "NestedLoop" not in plan
     assert "BroadcastHashJoin" in plan
 
