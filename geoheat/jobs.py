@@ -17,7 +17,7 @@ from geoheat.operators.validation import usable_points
 from geoheat.session import scratch_path
 from geoheat.plans import hot_cells as hc
 from geoheat.plans import hot_zones as hz
-from geoheat.plans import incremental, models, reports, strict, trends
+from geoheat.plans import coverage, demand, incremental, models, release, reports, strict, trends
 from geoheat.plans.runner import parsed_once, written_result
 from geoheat.plans.sql_analyses import sql_hot_cells as _sql_hot_cells
 from geoheat.plans.sql_analyses import sql_hot_zones as _sql_hot_zones
@@ -275,6 +275,37 @@ def emerging_hot_squares(spark: SparkSession, tables_dir: str) -> DataFrame:
     return trends.emerging_hot_squares(_trips(spark, tables_dir))
 
 
+# Demand and coverage --------------------------------------------------------
+
+def nearest_zone_for_unzoned_pickups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return coverage.nearest_zone_for_unzoned_pickups(_trips(spark, tables_dir), _zones(spark, tables_dir))
+
+
+def shareable_trip_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return demand.shareable_trip_pairs(_trips(spark, tables_dir))
+
+
+def square_peak_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return demand.square_peak_load(_trips(spark, tables_dir))
+
+
+def equal_demand_squares(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return demand.equal_demand_squares(_trips(spark, tables_dir))
+
+
+def clustering_by_distance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return demand.clustering_by_distance(_trips(spark, tables_dir))
+
+
+def hot_cold_cells_corrected(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return demand.hot_cold_cells_corrected(_trips(spark, tables_dir))
+
+
+def monthly_hotspot_release(spark: SparkSession, tables_dir: str, release_dir: str | None = None) -> DataFrame:
+    return release.monthly_hotspot_release(
+        _trips(spark, tables_dir), _zones(spark, tables_dir), _folder(spark, "monthly_hotspot_release", release_dir))
+
+
 # Trip lines and files ----------------------------------------------------
 
 def trip_points(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -76,23 +76,25 @@ def valid_points_and_times(
     return trip_points(lines, point_col, time_col, keep).where("valid").drop("valid")
 
 
+def unusable_reason(check_time: bool = True) -> Column:
+    """The first reason why a typed trip line can't be used: ``missing_field``, ``bad_point`` or ``bad_time``, else NULL."""
+    missing = F.col("pickup_point").isNull()
+    if check_time:
+        missing = missing | F.col("pickup_datetime").isNull()
+    reason = F.when(missing, F.lit(MISSING_FIELD)).when(F.col("lon").isNull(), F.lit(BAD_POINT))
+    return reason.when(F.col("pickup_ts").isNull(), F.lit(BAD_TIME)) if check_time else reason
+
+
 def checked_lines(lines: DataFrame, keep: Sequence[str] = TRIP_ID_COLUMNS, check_time: bool = True) -> DataFrame:
     """Every trip line typed, with the first ``reason`` why the analyses cannot use it, or NULL.
 
-    Checks in order: ``missing_field`` (pickup time or point NULL), ``bad_point``,
-    ``bad_time``.  The raw texts are kept only of lines with a reason.  Without ``check_time``
-    times are neither read nor checked, as in analyses of points alone.
+    The raw texts are kept only of lines with a reason.  Without ``check_time`` times are
+    neither read nor checked, as in analyses of points alone.
     """
     ids = _present(lines, keep)
     df = with_point_and_time(lines.select(*ids, "pickup_datetime", "pickup_point"), "pickup_point",
                              "pickup_datetime" if check_time else None)
-    missing = F.col("pickup_point").isNull()
-    if check_time:
-        missing = missing | F.col("pickup_datetime").isNull()
-    reason = F.when(missing, F.lit(MISSING_FIELD)).when(F.col("lon").isNull(), F.lit(BAD_POINT))
-    if check_time:
-        reason = reason.when(F.col("pickup_ts").isNull(), F.lit(BAD_TIME))
-    df = df.withColumn("reason", reason)
+    df = df.withColumn("reason", unusable_reason(check_time))
     raw = [F.when(F.col("reason").isNotNull(), F.col(c)).alias(c) for c in ("pickup_datetime", "pickup_point")]
     return df.select(*ids, *raw, *(["pickup_ts"] if check_time else []), "lon", "lat", "reason")
 

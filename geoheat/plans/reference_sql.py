@@ -600,6 +600,127 @@ SELECT v.x, v.y, CAST(m AS INTEGER) AS months, CAST(trend_s AS BIGINT) AS trend_
 FROM v JOIN z ON z.x = v.x AND z.y = v.y AND z.month = (SELECT max(month) FROM mo)"""
 
 # Query name -> reference SQL.
+_CURRENT = """(SELECT * FROM taxi_trips
+    QUALIFY row_number() OVER (PARTITION BY trip_id ORDER BY received_at DESC, file_id DESC, line_no DESC) = 1)"""
+_SQUARES = "floor(lon / 0.01) BETWEEN -7450 AND -7370 AND floor(lat / 0.01) BETWEEN 4050 AND 4090"
+
+NEAREST_ZONE_FOR_UNZONED_PICKUPS = f"""WITH {_trips()}, {_ZONES},
+places AS (SELECT DISTINCT lon, lat FROM tp WHERE lon IS NOT NULL),
+texts AS (SELECT DISTINCT rectangle, min_lon, min_lat, max_lon, max_lat FROM zok),
+gaps AS (
+    SELECT lon, lat, rectangle, greatest(min_lon - lon, 0, lon - max_lon) AS dx,
+           greatest(min_lat - lat, 0, lat - max_lat) AS dy
+    FROM places LEFT JOIN texts ON true
+),
+nearest AS (
+    SELECT lon, lat, min({{'distance': sqrt(dx * dx + dy * dy), 'rectangle': rectangle}}) AS n FROM gaps GROUP BY lon, lat
+)
+SELECT trip_id, file_id, line_no, lon, lat, n.rectangle, CASE WHEN n.rectangle IS NOT NULL THEN n.distance END AS distance
+FROM tp JOIN nearest USING (lon, lat) WHERE n.rectangle IS NULL OR n.distance > 0"""
+
+_BOTH_ENDS = f"""current AS (
+    SELECT *, {_point("dropoff_point", 1)} AS to_lon, {_point("dropoff_point", 2)} AS to_lat,
+           {_time("dropoff_datetime")} AS dropoff_ts
+    FROM tp WHERE lon IS NOT NULL AND pickup_ts IS NOT NULL AND {_SQUARES}
+)"""
+
+SHAREABLE_TRIP_PAIRS = f"""WITH {_trips(_CURRENT)}, {_BOTH_ENDS},
+pairs AS (
+    SELECT a.trip_id AS trip_a, b.trip_id AS trip_b, abs(date_diff('second', a.pickup_ts, b.pickup_ts)) AS seconds_apart,
+           round(sqrt(power(a.lon - b.lon, 2) + power(a.lat - b.lat, 2)), 9) AS pickup_distance,
+           round(sqrt(power(a.to_lon - b.to_lon, 2) + power(a.to_lat - b.to_lat, 2)), 9) AS dropoff_distance
+    FROM current a JOIN current b
+      ON a.pickup_ts BETWEEN b.pickup_ts - INTERVAL 600 SECOND AND b.pickup_ts + INTERVAL 600 SECOND
+     AND a.trip_id < b.trip_id
+    WHERE isfinite(a.to_lon) AND isfinite(a.to_lat) AND isfinite(b.to_lon) AND isfinite(b.to_lat)
+)
+SELECT * FROM pairs WHERE pickup_distance <= 0.005 AND dropoff_distance <= 0.01"""
+
+SQUARE_PEAK_LOAD = f"""WITH {_trips(_CURRENT)}, {_BOTH_ENDS},
+rides AS (
+    SELECT CAST(floor(lon / 0.01) AS INTEGER) AS x, CAST(floor(lat / 0.01) AS INTEGER) AS y, pickup_ts, dropoff_ts
+    FROM current WHERE pickup_ts < dropoff_ts
+),
+-- The load peaks at some pickup: count the trips under way at each.
+loads AS (
+    SELECT a.x, a.y, a.pickup_ts AS moment, count(*) AS load
+    FROM (SELECT DISTINCT x, y, pickup_ts FROM rides) a
+    JOIN rides b ON a.x = b.x AND a.y = b.y AND b.pickup_ts <= a.pickup_ts AND b.dropoff_ts > a.pickup_ts
+    GROUP BY ALL
+),
+peaks AS (SELECT * FROM loads QUALIFY row_number() OVER (PARTITION BY x, y ORDER BY load DESC, moment) = 1)
+SELECT x, y, (SELECT count(*) FROM rides r WHERE r.x = p.x AND r.y = p.y) AS trips, load AS peak_trips, moment AS peak_from
+FROM peaks p"""
+
+EQUAL_DEMAND_SQUARES = f"""WITH RECURSIVE {_trips()},
+window_points AS (
+    SELECT lon / 0.01 + 7450 AS u, lat / 0.01 - 4050 AS v FROM tp
+    WHERE lon / 0.01 + 7450 >= 0 AND lon / 0.01 + 7450 < 81 AND lat / 0.01 - 4050 >= 0 AND lat / 0.01 - 4050 < 41
+),
+counts AS (
+    SELECT CAST(level AS INTEGER) AS level, CAST(floor(u * power(2, level) / 128) AS INTEGER) AS col,
+           CAST(floor(v * power(2, level) / 128) AS INTEGER) AS line, count(*) AS pickups
+    FROM window_points, range(15) AS levels(level) GROUP BY ALL
+),
+squares AS (
+    SELECT 0 AS level, 0 AS col, 0 AS line
+    UNION ALL
+    SELECT level + 1, CAST(2 * col + a AS INTEGER), CAST(2 * line + b AS INTEGER)
+    FROM squares JOIN counts USING (level, col, line), range(2) AS x(a), range(2) AS y(b)
+    WHERE pickups > 1000 AND level < 14
+)
+SELECT level, col, line, coalesce(pickups, 0) AS pickups
+FROM squares LEFT JOIN counts USING (level, col, line)
+WHERE (coalesce(pickups, 0) <= 1000 OR level = 14) AND col * 128 / power(2, level) < 81 AND line * 128 / power(2, level) < 41"""
+
+CLUSTERING_BY_DISTANCE = f"""WITH {_trips()},
+counts AS (
+    SELECT floor(lon / 0.01) AS x, floor(lat / 0.01) AS y, count(*) AS c
+    FROM tp WHERE lon IS NOT NULL AND pickup_ts IS NOT NULL GROUP BY ALL
+),
+squares AS (
+    SELECT x, y, coalesce(c, 0) - avg(coalesce(c, 0)) OVER () AS d
+    FROM (SELECT gx AS x, gy AS y FROM range(-7450, -7369) AS a(gx), range(4050, 4091) AS b(gy)) LEFT JOIN counts USING (x, y)
+),
+neighbours AS (
+    SELECT r AS radius, a.x, a.y, count(*) AS k, sum(a.d * b.d) AS products
+    FROM range(1, 21) AS radii(r), squares a JOIN squares b
+      ON abs(a.x - b.x) <= r AND abs(a.y - b.y) <= r AND (a.x != b.x OR a.y != b.y)
+    GROUP BY ALL
+),
+sums AS (
+    SELECT radius, 3321.0::DOUBLE AS n, sum(k)::DOUBLE AS w, sum(k * k)::DOUBLE AS k, sum(products) AS products,
+           (SELECT sum(d * d) FROM squares) AS spread
+    FROM neighbours GROUP BY radius
+),
+scored AS (
+    SELECT radius, n / w * products / spread AS moran_i,
+           (n / w * products / spread + 1 / (n - 1))
+           / sqrt((2 * n * n * w - 4 * n * k + 3 * w * w) / ((n * n - 1) * w * w) - 1 / ((n - 1) * (n - 1))) AS z_score
+    FROM sums WHERE spread > 0
+)
+SELECT CAST(radius AS INTEGER) AS radius, moran_i, z_score,
+       row_number() OVER (ORDER BY z_score DESC, radius) = 1 AS strongest
+FROM scored"""
+
+MONTHLY_HOTSPOT_RELEASE = f"""WITH {_trips(_CURRENT)}, {_ZONES},
+tm AS (
+    SELECT *, CAST(date_trunc('month', pickup_ts) AS DATE) AS month FROM tp WHERE lon IS NOT NULL AND pickup_ts IS NOT NULL
+),
+{_cube("month", "tm")}, {_scored("month")},
+{_zone_counts("month", "tm", "lon IS NOT NULL AND pickup_ts IS NOT NULL")},
+best AS (SELECT * FROM scored QUALIFY row_number() OVER (PARTITION BY month ORDER BY {_HOT_ORDER}) = 1),
+by_zone AS (
+    SELECT month, count(*) AS zones, CAST(sum(no_of_points) AS BIGINT) AS zone_points,
+           first(rectangle ORDER BY no_of_points DESC, rectangle) AS hottest_zone
+    FROM counts GROUP BY month
+)
+SELECT month, count(*) AS trips, coalesce(any_value(zones), 0) AS zones, coalesce(any_value(zone_points), 0) AS zone_points,
+       any_value(hottest_zone) AS hottest_zone,
+       CAST(least(50, (SELECT count(*) FROM cube c WHERE c.month = tm.month)) AS INTEGER) AS hot_cells,
+       any_value(b.x) AS top_x, any_value(b.y) AS top_y, any_value(b.z) AS top_z
+FROM tm LEFT JOIN by_zone USING (month) LEFT JOIN best b USING (month) GROUP BY month"""
+
 REFERENCE_SQL = {
     "trip_points": TRIP_POINTS,
     "trip_validation_quarantine": TRIP_VALIDATION_QUARANTINE,
@@ -656,4 +777,10 @@ REFERENCE_SQL = {
     "pickup_surge_days": PICKUP_SURGE_DAYS,
     "hot_cell_revision_report": HOT_CELL_REVISION_REPORT,
     "emerging_hot_squares": EMERGING_HOT_SQUARES,
+    "nearest_zone_for_unzoned_pickups": NEAREST_ZONE_FOR_UNZONED_PICKUPS,
+    "shareable_trip_pairs": SHAREABLE_TRIP_PAIRS,
+    "square_peak_load": SQUARE_PEAK_LOAD,
+    "equal_demand_squares": EQUAL_DEMAND_SQUARES,
+    "clustering_by_distance": CLUSTERING_BY_DISTANCE,
+    "monthly_hotspot_release": MONTHLY_HOTSPOT_RELEASE,
 }
