@@ -145,5 +145,6 @@ def mixed_documents(documents: DataFrame, **targets) -> DataFrame:
     plan = mixing_plan(sized(documents), **targets)
     columns = {"source": F.col("source"), **_hash(F.col("doc_id"))}
     rows = documents.select(F.struct("*").alias("document"), *[v.alias(k) for k, v in columns.items()])
-    taken = copies(rows, plan).where("copies > 0")
+    # A document without words may stand before the cut and would come a third time.
+    taken = copies(rows, plan).withColumn("copies", F.least("copies", F.lit(2))).where("copies > 0")
     return taken.select("document", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("document.*")

@@ -1,44 +1,54 @@
 """Severity of toxic text by cumulative-link ordinal regression on the words of a text.
 
 The model is ``P(grade > k) = sigmoid(w . x + b_k)``: one weight per word, shared by all
-thresholds ``k``.  It is fitted as one logistic regression over a row per document and
-threshold, where each threshold has its own offset (Li and Lin, 2007); an L1 penalty
-keeps only the words that tell grades apart.
+thresholds ``k``, each of which has its own offset.  An L1 penalty keeps only the words that
+tell grades apart.  One task fits the model to a sample of bounded size and returns the few
+weights that are not zero; scoring all documents needs nothing else.
 """
 
 from __future__ import annotations
 
+import re
+from collections import Counter, defaultdict
+from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import count
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import CountVectorizer, CountVectorizerModel, VectorAssembler
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DoubleType, StringType
 
 from geoheat.session import checkpointed
 
 #: Labelled texts the model is fitted on at most, chosen by a hash of their id.
-TRAINING_TEXTS = 10_000
+TRAINING_TEXTS = 20_000
 #: A text is rejected when its grade is above 0 with at least this probability.
 REJECT_ABOVE = 0.4
 PENALTY = 0.0005
 #: A term is known if so many training texts have it.
 MIN_TEXTS = 5
-#: Known terms at most, the most frequent ones; the driver holds a weight for each.
-MAX_TERMS = 20_000
 #: A term counts a second time if a text has it so often.
-OFTEN = 3.0
+OFTEN = 3
+#: Steps of the fit at most, and the change of the penalised loss at which it ends.
+STEPS = 2000
+TOLERANCE = 1e-7
+_WORD = re.compile(r"[^\W\d_]+")
 
 
-def terms(text: Column) -> Column:
+def terms(text: str | None) -> list[str]:
     """Lower-case words of a text and the first six letters of longer ones; null has none.
 
     The beginnings stand for word families, as in languages that join words.
     """
-    text = F.lower(F.coalesce(text, F.lit("")))
-    begins = F.regexp_extract_all(text, F.lit(r"(?<!\p{L})\p{L}{6}(?=\p{L})"), F.lit(0))
-    return F.concat(F.split(text, r"[^\p{L}]+"), begins)
+    words = _WORD.findall((text or "").lower())
+    return words + [word[:6] for word in words if len(word) > 6]
+
+
+@F.pandas_udf(ArrayType(StringType()))
+def _terms_of(texts: pd.Series) -> pd.Series:
+    return texts.map(terms)
 
 
 def graded_texts(documents: DataFrame, labels: DataFrame, limit: int = TRAINING_TEXTS) -> DataFrame:
@@ -57,7 +67,7 @@ def graded_texts(documents: DataFrame, labels: DataFrame, limit: int = TRAINING_
     )
     texts = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     texts = texts.groupBy(F.xxhash64("text").alias("id")).agg(
-        F.max("toxic").cast("int").alias("toxic"), F.first(terms(F.col("text"))).alias("terms")
+        F.max("toxic").cast("int").alias("toxic"), F.first(_terms_of("text")).alias("terms")
     )
     texts = checkpointed(texts, "labelled-texts")
     toxic, clean = texts.agg(F.sum("toxic"), F.sum(1 - F.col("toxic"))).first()
@@ -79,21 +89,64 @@ def graded_texts(documents: DataFrame, labels: DataFrame, limit: int = TRAINING_
     )
 
 
-def _features(vocabulary: CountVectorizerModel, rows: DataFrame) -> DataFrame:
-    """Known terms of each row that occur at all and often, and its ``threshold``, as one vector."""
-    often = vocabulary.copy().setMinTF(OFTEN).setOutputCol("often")
-    parts = VectorAssembler(inputCols=["terms_in", "often", "threshold"], outputCol="features")
-    return parts.transform(often.transform(vocabulary.transform(rows)))
+def features(text_terms: list[str]) -> list[str]:
+    """The different terms of a text, and again those that it has often."""
+    return [*(own := Counter(text_terms)), *(f"{term} often" for term, n in own.items() if n >= OFTEN)]
+
+
+def fit(places: list[np.ndarray], grades: np.ndarray, penalty: float = PENALTY) -> tuple[np.ndarray, np.ndarray]:
+    """A weight for each feature number, and the offset of each threshold, largest first.
+
+    ``places`` holds the feature numbers of each text; those in fewer than ``MIN_TEXTS`` texts
+    get no weight.  Minimises the mean log loss over texts and thresholds plus ``penalty``
+    times the sum of the weights' sizes, by accelerated proximal steps whose length suits
+    each weight.
+    """
+    rows, column = np.repeat(np.arange(len(places)), list(map(len, places))), np.concatenate(places)
+    common = np.bincount(column) >= MIN_TEXTS
+    row, column = rows[common[column]], column[common[column]]
+    size = np.bincount(row, minlength=len(places))
+    above = (grades[:, None] > np.arange(grades.max())).astype(float)
+    n_known, n_all = len(common), above.size
+    # The curvature along each weight is at most this, so its step can be that much longer for rare terms.
+    curve = np.bincount(column, (size + 1.0)[row], n_known) * above.shape[1] / (4 * n_all) + 1e-12
+    curve_b = (size + 1).sum() / (4 * n_all)
+    shares = above.mean(0)
+    w, b = np.zeros(n_known), np.log(shares / np.maximum(1 - shares, 1e-9) + 1e-9)
+    v, c, pace, last = w, b, 1.0, np.inf
+    for step in range(STEPS):
+        margin = np.bincount(row, v[column], len(places))[:, None] + c
+        off = (1 / (1 + np.exp(-margin)) - above) / n_all
+        new_w = v - np.bincount(column, off.sum(1)[row], n_known) / curve
+        new_w = np.sign(new_w) * np.maximum(np.abs(new_w) - penalty / curve, 0)
+        new_b = c - off.sum(0) / curve_b
+        faster = (1 + np.sqrt(1 + 4 * pace * pace)) / 2
+        back = ((v - new_w) * curve * (new_w - w)).sum() + ((c - new_b) * curve_b * (new_b - b)).sum() > 0
+        push = 0 if back else (pace - 1) / faster  # no momentum against the slope
+        v, c = new_w + push * (new_w - w), new_b + push * (new_b - b)
+        w, b, pace = new_w, new_b, 1.0 if back else faster
+        if step % 20 == 0:
+            margin = np.bincount(row, w[column], len(places))[:, None] + b
+            loss = (np.logaddexp(0, margin) - above * margin).sum() / n_all + penalty * np.abs(w).sum()
+            if abs(last - loss) < TOLERANCE:
+                break
+            last = loss
+    return w, np.sort(b)[::-1]
 
 
 @dataclass
 class SeverityModel:
-    """Word weights and one offset per threshold."""
+    """Weights of terms, of terms that occur often, and one offset per threshold."""
 
-    vocabulary: CountVectorizerModel | None
-    weights: LogisticRegressionModel | None
+    weights: dict[str, float]
+    often: dict[str, float]
     offsets: list[float]
 
+    def margin(self, text: str | None) -> float:
+        """The sum of the weights that a text's terms have."""
+        known = Counter(filter(self.weights.__contains__, terms(text)))
+        return sum(self.weights[t] + (self.often[t] if n >= OFTEN else 0.0) for t, n in known.items())
+
     def score(self, documents: DataFrame) -> DataFrame:
         """The documents with ``expected_severity``, ``toxic_probability`` and ``toxic``.
 
@@ -102,42 +155,37 @@ class SeverityModel:
         """
         added = ("expected_severity", "toxic_probability", "toxic")
         kept = documents.drop(*added)
-        if self.weights is None:
-            return kept.withColumns(
-                {added[0]: F.lit(0.0), added[1]: F.lit(0.0), added[2]: F.lit(False)}
-            )
-        rows = kept.select(F.struct("*").alias("document"), terms(F.col("text")).alias("terms"))
-        none = array_to_vector(F.array(*[F.lit(0.0) for _ in self.offsets]))
-        margin = vector_to_array("rawPrediction")[1]
+        if not self.offsets:
+            return kept.withColumns({added[0]: F.lit(0.0), added[1]: F.lit(0.0), added[2]: F.lit(False)})
+
+        @F.pandas_udf(DoubleType())
+        def margin(texts: pd.Series) -> pd.Series:
+            return texts.map(self.margin).astype(float)
+
+        rows = kept.select(F.struct("*").alias("document"), margin("text").alias("margin"))
         above = [1 / (1 + F.exp(-(F.col("margin") + b))) for b in self.offsets]
-        return (
-            self.weights.transform(_features(self.vocabulary, rows.withColumn("threshold", none)))
-            .select("document", margin.alias("margin"))
-            .select("document", sum(above[1:], above[0]).alias(added[0]), above[0].alias(added[1]))
-            .select("document.*", *added[:2], (F.col(added[1]) >= REJECT_ABOVE).alias(added[2]))
-        )
+        return rows.select("document", sum(above[1:], above[0]).alias(added[0]), above[0].alias(added[1])).select(
+            "document.*", *added[:2], (F.col(added[1]) >= REJECT_ABOVE).alias(added[2]))
 
 
 def fit_severity(graded: DataFrame) -> SeverityModel:
-    """Fit the model to rows of ``terms`` (array of strings) and ``grade`` (0, 1, 2, ...)."""
-    top = graded.agg(F.max("grade")).first()[0]
-    if not top:
-        return SeverityModel(None, None, [])
-    common = graded.select(F.explode(F.array_distinct("terms")).alias("term")).groupBy("term").count()
-    if common.where(F.col("count") >= MIN_TEXTS).isEmpty():
-        return SeverityModel(None, None, [])
-    vocabulary = CountVectorizer(
-        inputCol="terms", outputCol="terms_in", minDF=float(MIN_TEXTS), binary=True, vocabSize=MAX_TERMS
-    )
-    vocabulary = vocabulary.fit(graded)
-    each = F.explode(F.sequence(F.lit(0), F.lit(top - 1)))
-    is_k = array_to_vector(F.array(*[(F.col("k") == k).cast("double") for k in range(top)]))
-    rows = graded.select("terms", "grade", each.alias("k")).select(
-        "terms", (F.col("grade") > F.col("k")).cast("double").alias("label"), is_k.alias("threshold")
-    )
-    fit = LogisticRegression(
-        regParam=PENALTY, elasticNetParam=1.0, standardization=False, maxIter=40, tol=1e-4
+    """Fit the model to rows of ``terms`` (array of strings) and ``grade`` (0, 1, 2, ...), of a bounded number."""
+
+    def fit_all(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        number: defaultdict[str, int] = defaultdict(count().__next__)
+        places, grades = [], []
+        for frame in frames:
+            places += [np.array([number[f] for f in features(own)], np.int64) for own in frame["terms"]]
+            grades += frame["grade"].tolist()
+        if grades and max(grades) > 0:
+            weights, offsets = fit(places, np.array(grades))
+            yield pd.DataFrame([(name, weights[i]) for name, i in number.items() if weights[i]], columns=["name", "value"])
+            yield pd.DataFrame({"name": None, "value": offsets})
+
+    found = graded.coalesce(1).mapInPandas(fit_all, "name string, value double").collect()
+    values = {r["name"]: r["value"] for r in found if r["name"] is not None}
+    known = {name.removesuffix(" often") for name in values}
+    return SeverityModel(
+        {t: values.get(t, 0.0) for t in known}, {t: values.get(f"{t} often", 0.0) for t in known},
+        [r["value"] for r in found if r["name"] is None],
     )
-    weights = fit.fit(_features(vocabulary, rows).select("features", "label").coalesce(8))
-    offsets = weights.coefficients.toArray()[-top:]
-    return SeverityModel(vocabulary, weights, sorted(map(float, offsets), reverse=True))

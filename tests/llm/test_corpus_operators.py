@@ -14,6 +14,7 @@ from geoheat.llm.license_scan import NOTICES, scan_licenses
 from geoheat.llm.line_templates import without_recurring_lines
 from geoheat.llm.mixing import mix, mixed_documents
 from geoheat.llm.order_minhash import near_duplicate_classes
+from geoheat.llm import toxicity
 from geoheat.llm.toxicity import fit_severity, graded_texts
 
 TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
@@ -179,3 +180,34 @@ def test_severity_on_held_out_texts(spark, docs):
     assert not rows[300].toxic and 0 <= rows[300].expected_severity <= 2
     none = fit_severity(graded_texts(docs(texts), labels.limit(0)))
     assert none.score(docs(["x"])).first().expected_severity == 0
+
+
+def test_fit_minimises_the_penalised_loss():
+    rng = np.random.default_rng(1)
+    places = [np.flatnonzero(rng.random(40) < 0.2) for _ in range(400)]
+    truth = rng.normal(size=40) * (np.arange(40) % 4 == 0)
+    score = np.array([truth[p].sum() for p in places]) + rng.logistic(size=400)
+    grades = (score > 0.5).astype(int) + (score > 2)
+    weights, offsets = toxicity.fit(places, grades, 0.002)
+    # At the minimum no weight or offset has a slope left, apart from the penalty's.
+    held = np.array([np.isin(np.arange(40), p) for p in places], float)
+    off = 1 / (1 + np.exp(-((held @ weights)[:, None] + offsets))) - (grades[:, None] > np.arange(2))
+    slope, used = held.T @ off.sum(1) / off.size, weights != 0
+    assert 0 < used.sum() < 40 and np.abs(off.mean(0)).max() < 1e-3
+    assert np.abs(slope[used] + 0.002 * np.sign(weights[used])).max() < 2e-4
+    assert np.abs(slope[~used]).max() < 0.0022
+
+
+def test_severity_of_odd_tables(spark, docs):
+    labels = spark.createDataFrame([(i, i % 2) for i in range(20)] * 2, "doc_id long, toxic int")
+    table = docs(["vileword here" if i % 2 else "plain words" for i in range(20)] + ["", None, "vileword " * 50_000])
+    model = toxicity.fit_severity(toxicity.graded_texts(table, labels))
+    assert model.score(table.limit(0)).isEmpty()
+    scored = model.score(table.union(table)).collect()
+    assert len(scored) == 46 and all(0 <= r.expected_severity <= 2 for r in scored)
+    assert toxicity.fit_severity(toxicity.graded_texts(table.limit(0), labels)).offsets == []
+
+
+def test_empty_documents_come_twice_at_most(docs):
+    mixed = mixed_documents(docs(["", None, *["a few words"] * 30, ""], ["s", "s", *"stu" * 10, "t"]))
+    assert max(r["count"] for r in mixed.groupBy("doc_id").count().collect()) <= 2
