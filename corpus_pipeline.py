@@ -7,6 +7,7 @@ their columns; the last returns the index of what was written.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from geoheat.llm.decontamination import without_benchmark_items
 from geoheat.llm.jobs import word_tokenizer
@@ -20,7 +21,9 @@ from geoheat.session import checkpointed, scratch_path
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that a severity model of the labelled ones doesn't reject."""
     model = fit_severity(graded_texts(docs, spark.read.parquet(f"{tables_dir}/labels.parquet")))
-    return model.score(docs).where("not toxic").select(docs.columns)
+    # The documents' own columns stay apart from the scores, which may share a name.
+    scored = model.score(docs.select(F.struct("*").alias("document"), "text"))
+    return scored.where("not toxic").select("document.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
