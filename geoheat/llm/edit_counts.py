@@ -16,11 +16,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from geoheat.llm.tokens import WordEncoder
+
 #: Characters after which a leaf ends with the next word.
 LEAF_CHARS = 400
 TREE_SCHEMA = "doc_id long, text string, chars array<int>, tokens array<int>"
 COUNT_SCHEMA = (
-    "doc_id long, n_tokens_before long, n_tokens long, n_chars long, n_encoded_chars long, "
+    "n_tokens_before long, n_tokens long, n_chars long, n_encoded_chars long, "
     "n_edits long, n_refused long"
 )
 # No tokenizer here joins a word to white space that follows it.
@@ -68,17 +70,15 @@ class SegmentTree:
 
 
 def _encoder(path: str):
-    from tokenizers import Tokenizer
-
-    tokenizer = Tokenizer.from_file(path)
-    return lambda texts: list(map(len, tokenizer.encode_batch_fast(texts, add_special_tokens=False)))
+    encoder = WordEncoder.of(path)
+    return lambda texts: encoder.encode(pa.array(texts, pa.string()))[1].tolist()
 
 
-def edited(tree: SegmentTree, text: str, edits: list[dict], encode) -> tuple[int, int, int]:
-    """Apply edits to the tree: characters afterwards, characters encoded, edits refused.
+def edited(tree: SegmentTree, text: str, edits: list[dict], encode) -> tuple[str, list[int], list[int], int, int]:
+    """Apply edits: the new text, characters and tokens of its leaves, characters encoded, edits refused.
 
     Edits are in offsets of ``text``.  One that lies outside it, or overlaps an earlier one
-    in the order of start, end and text, is refused.
+    in the order of start, end and text, is refused.  The tree's sums become those of the new text.
     """
     taken, upto, refused = [], 0, 0
     for edit in sorted(edits, key=lambda e: (e["start"], e["end"], e["text"])):
@@ -98,19 +98,23 @@ def edited(tree: SegmentTree, text: str, edits: list[dict], encode) -> tuple[int
             old[4].append(edit)
         else:
             regions.append([first, last, start, end, [edit]])
-    encoded, n_chars = 0, int(tree.sums[1, 0])
+    values = tree.sums[tree.size :].tolist()
+    new_text, new_leaves, encoded, at, leaf = [], [], 0, 0, 0
     for first, last, start, end, own in regions:
-        parts, at = [], start
+        parts, done = [], start
         for edit in own:
-            parts += [text[at : edit["start"]], edit["text"]]
-            at = edit["end"]
-        new = "".join([*parts, text[at:end]])
-        n_chars += len(new) - (end - start)
-        encoded += len(new)
-        for leaf in range(first + 1, last + 1):
-            tree.put(leaf, 0, 0)
-        tree.put(first, len(new), sum(encode([new])))
-    return n_chars, encoded, refused
+            parts += [text[done : edit["start"]], edit["text"]]
+            done = edit["end"]
+        new = "".join([*parts, text[done:end]])
+        runs = leaves(new)  # a region that has grown gets more leaves
+        counts = list(zip(map(len, runs), encode(runs) if runs else [], strict=True))
+        new_text += [text[at:start], new]
+        new_leaves += values[leaf:first] + counts
+        encoded, at, leaf = encoded + len(new), end, last + 1
+        for old in range(first, last + 1):
+            tree.put(old, *(np.sum(counts, 0) if old == first and counts else (0, 0)))
+    kept = [v for v in new_leaves + values[leaf:] if v[0]]
+    return "".join([*new_text, text[at:]]), [c for c, _ in kept], [t for _, t in kept], encoded, refused
 
 
 def count_trees(documents: DataFrame, tokenizer: str) -> DataFrame:
@@ -134,13 +138,14 @@ def count_trees(documents: DataFrame, tokenizer: str) -> DataFrame:
     return documents.select("doc_id", "text").mapInArrow(build, TREE_SCHEMA)
 
 
-def counts_after_edits(trees: DataFrame, edits: DataFrame, tokenizer: str) -> DataFrame:
-    """Token counts of each document before and after its edits (doc_id, start, end, text).
+def edited_trees(trees: DataFrame, edits: DataFrame, tokenizer: str) -> DataFrame:
+    """Each document after its edits (doc_id, start, end, text): its counts, new text and new leaves.
 
-    An edit replaces the characters from ``start`` up to ``end`` of the stored text; a null
-    ``text`` deletes.  Equal edits count once; overlapping ones and those outside the text or
-    with null offsets are refused, so a document's edits are bounded by its own length.
-    Edits without a document are ignored.
+    The result has the columns of ``trees``, so the next edits can start from it, and those of
+    ``COUNT_SCHEMA``.  An edit replaces the characters from ``start`` up to ``end`` of the
+    stored text; a null ``text`` deletes.  Equal edits count once; overlapping ones and those
+    outside the text or with null offsets are refused, so a document's edits are bounded by its
+    own length.  Edits without a document are ignored.
     """
     edit = F.struct("start", "end", F.coalesce("text", F.lit("")).alias("text"))
     own = edits.where("start is not null and end is not null").groupBy("doc_id")
@@ -149,14 +154,23 @@ def counts_after_edits(trees: DataFrame, edits: DataFrame, tokenizer: str) -> Da
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = _encoder(tokenizer)
         for batch in batches:
-            found = []
+            counts, new = [], []
             for at in range(batch.num_rows):
                 row = {k: v[0] for k, v in batch.slice(at, 1).to_pydict().items()}
                 tree = SegmentTree(np.array([row["chars"], row["tokens"]], np.int64).T.reshape(-1, 2))
                 before, own = tree.tokens, row["edits"] or []
-                chars, encoded, refused = edited(tree, row["text"] or "", own, encode)
-                found.append((row["doc_id"], before, tree.tokens, chars, encoded, len(own) - refused, refused))
-            columns = [pa.array(c, pa.int64()) for c in (zip(*found, strict=True) if found else [[]] * 7)]
-            yield pa.RecordBatch.from_arrays(columns, names=[c.split()[0] for c in COUNT_SCHEMA.split(", ")])
+                text, chars, tokens, encoded, refused = edited(tree, row["text"] or "", own, encode)
+                counts.append((before, tree.tokens, len(text), encoded, len(own) - refused, refused))
+                new.append((text if own else row["text"], chars, tokens))
+            texts, *lists = zip(*new, strict=True) if new else [[]] * 3
+            columns = [batch.column(0), pa.array(texts, pa.string()), *[pa.array(x, pa.list_(pa.int32())) for x in lists]]
+            columns += [pa.array(c, pa.int64()) for c in (zip(*counts, strict=True) if counts else [[]] * 6)]
+            yield pa.RecordBatch.from_arrays(columns, names=[c.split()[0] for c in schema.split(", ")])
 
-    return rows.select("doc_id", "text", "chars", "tokens", "edits").mapInArrow(apply, COUNT_SCHEMA)
+    schema = f"{TREE_SCHEMA}, {COUNT_SCHEMA}"
+    return rows.select("doc_id", "text", "chars", "tokens", "edits").mapInArrow(apply, schema)
+
+
+def counts_after_edits(trees: DataFrame, edits: DataFrame, tokenizer: str) -> DataFrame:
+    """Token counts of each document before and after its edits, as :func:`edited_trees` finds them."""
+    return edited_trees(trees, edits, tokenizer).drop("text", "chars", "tokens")

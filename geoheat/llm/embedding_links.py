@@ -15,6 +15,7 @@ and then each block meets every other.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pandas as pd
@@ -44,9 +45,11 @@ def _distance(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return np.sqrt(np.maximum(2 - 2 * (a @ b.T), 0))
 
 
-def cover(points: np.ndarray, radius: float, centres: np.ndarray) -> np.ndarray:
-    """The centres and further points so that each point is within ``radius`` of one."""
+def cover(points: np.ndarray, radius: float, centres: np.ndarray, most: int | None = None) -> np.ndarray | None:
+    """The centres and further points so that each point is within ``radius`` of one; None for more than ``most``."""
     for start in range(0, len(points), 256):
+        if most is not None and len(centres) > most:
+            return None
         part = np.arange(start, min(start + 256, len(points)))
         open_ = _distance(points[part], points[centres]).min(1) > radius
         part, new = part[open_], []
@@ -66,9 +69,12 @@ class CoverTree:
     def __init__(self, points: np.ndarray, least: float):
         self.points, centres, radius = points, np.zeros(1, np.int64), 2.0
         nested = [centres]
-        while radius > least and len(centres) < len(points):
+        while radius > least:
             radius /= 2
-            centres = cover(points, radius, centres)
+            # A level of almost all points would prune nothing that the points themselves don't.
+            centres = cover(points, radius, centres, len(points) // 4)
+            if centres is None:
+                break
             nested.append(centres)
         nested.append(np.arange(len(points)))
         self.levels = []
@@ -97,12 +103,18 @@ def linked(a: CoverTree, b: CoverTree, similarity: float) -> np.ndarray:
             pairs = pairs[up]
         if i > depth - len(b.levels):
             pairs = pairs[:, across]
+        if i == depth - 1:  # the points themselves
+            break
         if pairs.mean() > _DENSE:
             pairs &= _distance(a.points[ours], b.points[theirs]) <= r[:, None] + s + reach
         else:
             x, y = np.nonzero(pairs)
             far = np.linalg.norm(a.points[ours[x]] - b.points[theirs[y]], axis=1)
             pairs[x, y] = far <= r[x] + s[y] + reach
+    if pairs.mean() > _DENSE:
+        # Single precision, with room for its rounding, leaves few pairs to compare in double.
+        room = 1e-6 * max(16, a.points.shape[1])
+        pairs &= a.points.astype(np.float32) @ b.points.astype(np.float32).T >= similarity - room
     if pairs.mean() > _DENSE:
         return pairs & (a.points @ b.points.T >= similarity)
     x, y = np.nonzero(pairs)
@@ -208,14 +220,14 @@ def _links(vectors: DataFrame, count: int, similarity: float) -> DataFrame:
     clusters = placed.groupBy("centre").agg(F.count("*").alias("size"), F.max("far").alias("far")).collect()
     blocks = [(c["centre"], i, c["far"]) for c in clusters for i in range(-(-c["size"] // BLOCK))]
     centre, radius = centres[[b[0] for b in blocks]], np.array([b[2] for b in blocks])
-    near = _distance(centre, centre) <= radius[:, None] + radius + reach
     numbers = {(c, i): k for k, (c, i, _) in enumerate(blocks)}
     parts = {c["centre"]: -(-c["size"] // BLOCK) for c in clusters}
 
     def deal(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        near = cache(lambda b: np.flatnonzero(_distance(centre[[b]], centre)[0] <= radius[b] + radius + reach))
         for frame in frames:
             own = [numbers[c, h % parts[c]] for c, h in zip(frame["centre"], frame["hash"], strict=True)]
-            met = [np.flatnonzero(near[b]) for b in own]
+            met = [near(b) for b in own]
             out = frame[["id", "n", "embedding"]].assign(
                 block=own, low=[np.minimum(m, b) for m, b in zip(met, own, strict=True)],
                 high=[np.maximum(m, b) for m, b in zip(met, own, strict=True)],

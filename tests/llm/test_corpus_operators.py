@@ -9,7 +9,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from geoheat.llm.decontamination import benchmark_matches, without_benchmark_items
-from geoheat.llm.edit_counts import count_trees, counts_after_edits
+from geoheat.llm.edit_counts import LEAF_CHARS, count_trees, counts_after_edits, edited_trees
 from geoheat.llm.license_scan import NOTICES, scan_licenses
 from geoheat.llm.line_templates import without_recurring_lines
 from geoheat.llm.mixing import mix, mixed_documents
@@ -211,3 +211,20 @@ def test_severity_of_odd_tables(spark, docs):
 def test_empty_documents_come_twice_at_most(docs):
     mixed = mixed_documents(docs(["", None, *["a few words"] * 30, ""], ["s", "s", *"stu" * 10, "t"]))
     assert max(r["count"] for r in mixed.groupBy("doc_id").count().collect()) <= 2
+
+
+def test_second_edits_encode_only_what_they_touch(spark, docs):
+    rng = random.Random(12)
+    text = " ".join(prose(rng, 5000))
+    schema = "doc_id long, start long, end long, text string"
+    grown = " ".join(prose(rng, 2000))
+    first = spark.createDataFrame([(0, 9000, 9010, grown), (1, 0, 10, "")], schema)
+    trees = edited_trees(count_trees(docs([text, "ten chars.", None]), TOKENIZER), first, TOKENIZER).cache()
+    rows = {r.doc_id: r for r in trees.collect()}
+    assert rows[0].text == text[:9000] + grown + text[9010:] and (rows[1].text, rows[1].chars) == ("", []) and rows[2].text is None
+    assert sum(rows[0].chars) == len(rows[0].text) and max(rows[0].chars) < 2 * LEAF_CHARS
+    second = spark.createDataFrame([(0, 15_000, 15_001, "!"), (1, 0, 0, "back")], schema)
+    again = {r.doc_id: r for r in edited_trees(trees.select("doc_id", "text", "chars", "tokens"), second, TOKENIZER).collect()}
+    count = lambda t: len(Tokenizer.from_file(TOKENIZER).encode(t or "", add_special_tokens=False).ids)
+    assert all(r.n_tokens_before == rows[i].n_tokens and r.n_tokens == count(r.text) for i, r in again.items())
+    assert again[0].n_encoded_chars < 4 * LEAF_CHARS and again[1].text == "back"
