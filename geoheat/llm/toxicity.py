@@ -94,30 +94,21 @@ def features(text_terms: list[str]) -> list[str]:
     return [*(own := Counter(text_terms)), *(f"{term} often" for term, n in own.items() if n >= OFTEN)]
 
 
-def fit(places: list[np.ndarray], grades: np.ndarray, penalty: float = PENALTY) -> tuple[np.ndarray, np.ndarray]:
-    """A weight for each feature number, and the offset of each threshold, largest first.
+def _descend(row: np.ndarray, column: np.ndarray, above: np.ndarray, w: np.ndarray, b: np.ndarray,
+             penalty: float) -> tuple[np.ndarray, np.ndarray]:
+    """Weights and offsets at the least penalised loss, by accelerated proximal steps from ``w`` and ``b``.
 
-    ``places`` holds the feature numbers of each text; those in fewer than ``MIN_TEXTS`` texts
-    get no weight.  Minimises the mean log loss over texts and thresholds plus ``penalty``
-    times the sum of the weights' sizes, by accelerated proximal steps whose length suits
-    each weight.
+    ``row`` and ``column`` say which feature is in which text.  Each weight has a step of its
+    own: the rarer its feature, the longer.
     """
-    rows, column = np.repeat(np.arange(len(places)), list(map(len, places))), np.concatenate(places)
-    common = np.bincount(column) >= MIN_TEXTS
-    row, column = rows[common[column]], column[common[column]]
-    size = np.bincount(row, minlength=len(places))
-    above = (grades[:, None] > np.arange(grades.max())).astype(float)
-    n_known, n_all = len(common), above.size
-    # The curvature along each weight is at most this, so its step can be that much longer for rare terms.
-    curve = np.bincount(column, (size + 1.0)[row], n_known) * above.shape[1] / (4 * n_all) + 1e-12
-    curve_b = (size + 1).sum() / (4 * n_all)
-    shares = above.mean(0)
-    w, b = np.zeros(n_known), np.log(shares / np.maximum(1 - shares, 1e-9) + 1e-9)
+    size = np.bincount(row, minlength=len(above)) + 1.0
+    curve = np.bincount(column, size[row], len(w)) * above.shape[1] / (4 * above.size) + 1e-12
+    curve_b = size.sum() / (4 * above.size)
     v, c, pace, last = w, b, 1.0, np.inf
     for step in range(STEPS):
-        margin = np.bincount(row, v[column], len(places))[:, None] + c
-        off = (1 / (1 + np.exp(-margin)) - above) / n_all
-        new_w = v - np.bincount(column, off.sum(1)[row], n_known) / curve
+        margin = np.bincount(row, v[column], len(above))[:, None] + c
+        off = (1 / (1 + np.exp(-margin)) - above) / above.size
+        new_w = v - np.bincount(column, off.sum(1)[row], len(w)) / curve
         new_w = np.sign(new_w) * np.maximum(np.abs(new_w) - penalty / curve, 0)
         new_b = c - off.sum(0) / curve_b
         faster = (1 + np.sqrt(1 + 4 * pace * pace)) / 2
@@ -126,12 +117,38 @@ def fit(places: list[np.ndarray], grades: np.ndarray, penalty: float = PENALTY)
         v, c = new_w + push * (new_w - w), new_b + push * (new_b - b)
         w, b, pace = new_w, new_b, 1.0 if back else faster
         if step % 20 == 0:
-            margin = np.bincount(row, w[column], len(places))[:, None] + b
-            loss = (np.logaddexp(0, margin) - above * margin).sum() / n_all + penalty * np.abs(w).sum()
+            margin = np.bincount(row, w[column], len(above))[:, None] + b
+            loss = (np.logaddexp(0, margin) - above * margin).sum() / above.size + penalty * np.abs(w).sum()
             if abs(last - loss) < TOLERANCE:
                 break
             last = loss
-    return w, np.sort(b)[::-1]
+    return w, b
+
+
+def fit(places: list[np.ndarray], grades: np.ndarray, penalty: float = PENALTY) -> tuple[np.ndarray, np.ndarray]:
+    """A weight for each feature number, and the offset of each threshold, largest first.
+
+    ``places`` holds the feature numbers of each text; those in fewer than ``MIN_TEXTS`` texts
+    get no weight.  Minimises the mean log loss over texts and thresholds plus ``penalty``
+    times the sum of the weights' sizes.  Only features that lower the loss by more than the
+    penalty enter the fit, and it ends when none is left outside, so it is one over all features.
+    """
+    row, column = np.repeat(np.arange(len(places)), list(map(len, places))), np.concatenate(places)
+    common = np.bincount(column) >= MIN_TEXTS
+    row, column = row[common[column]], column[common[column]]
+    above = (grades[:, None] > np.arange(grades.max())).astype(float)
+    shares = np.clip(above.mean(0), 1e-9, 1 - 1e-9)
+    w, b = np.zeros(len(common)), np.log(shares / (1 - shares))
+    inside = np.zeros(len(common), bool)
+    while True:
+        margin = np.bincount(row, w[column], len(places))[:, None] + b
+        off = (1 / (1 + np.exp(-margin)) - above).sum(1) / above.size
+        slope = np.where(inside, 0, np.abs(np.bincount(column, off[row], len(common))))
+        if slope.max() <= penalty * 1.01:
+            return w, np.sort(b)[::-1]
+        inside |= slope > max(penalty * 1.01, slope.max() / 3)  # the strongest first: they explain many others
+        used, number = inside[column], np.cumsum(inside) - 1
+        w[inside], b = _descend(row[used], number[column[used]], above, w[inside], b, penalty)
 
 
 @dataclass
