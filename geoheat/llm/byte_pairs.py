@@ -23,11 +23,13 @@ from geoheat.llm.tokens import slices
 #: The split pattern of byte-level tokenizers, as their libraries document it.
 PATTERN = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 #: Words after which a Python worker's memory starts anew, with those used since the last time.
-REMEMBERED = 400_000
+REMEMBERED = 150_000
 #: Words longer than this are encoded but not remembered.
 REMEMBERED_LENGTH = 64
 #: Characters of new words that are merged at a time, about.
-MERGED_AT_A_TIME = 1_000_000
+MERGED_AT_A_TIME = 250_000
+#: Bytes of text that are encoded at a time, about.
+TEXT_AT_A_TIME = 2_000_000
 _END, _GONE = -1, -2
 # No word continues over a space before a visible character.
 _RUNS = re.compile(r"(?= \S)")
@@ -176,7 +178,7 @@ def encoded_documents(documents: DataFrame, tokenizer: str) -> DataFrame:
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = PairEncoder.of(tokenizer)
         for batch in batches:
-            for start, end in slices(batch.column(1)):
+            for start, end in slices(batch.column(1), TEXT_AT_A_TIME):
                 ids = encoder.encode(batch.column(1)[start:end].to_pylist())
                 n = pa.array([len(x) // 4 for x in ids], pa.int64())
                 yield pa.RecordBatch.from_arrays(
@@ -192,7 +194,7 @@ def decoded_documents(encoded: DataFrame, tokenizer: str) -> DataFrame:
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = PairEncoder.of(tokenizer)
         for batch in batches:
-            for start, end in slices(batch.column(2)):
+            for start, end in slices(batch.column(2), TEXT_AT_A_TIME):
                 part = batch.slice(start, end - start)
                 texts = [encoder.decode(x) for x in part.column(2).to_pylist()]
                 yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.string())], names=[*part.schema.names, "text"])
