@@ -23,13 +23,13 @@ from geoheat.llm.tokens import slices
 #: The split pattern of byte-level tokenizers, as their libraries document it.
 PATTERN = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 #: Words after which a Python worker's memory starts anew, with those used since the last time.
-REMEMBERED = 150_000
+REMEMBERED = 300_000
 #: Words longer than this are encoded but not remembered.
 REMEMBERED_LENGTH = 64
 #: Characters of new words that are merged at a time, about.
 MERGED_AT_A_TIME = 250_000
 #: Bytes of text that are encoded at a time, about.
-TEXT_AT_A_TIME = 2_000_000
+TEXT_AT_A_TIME = 3_000_000
 _END, _GONE = -1, -2
 # No word continues over a space before a visible character.
 _RUNS = re.compile(r"(?= \S)")
