@@ -82,7 +82,7 @@ class PairEncoder:
 
     def words(self, run: str) -> list[str]:
         """The parts of a run of text that no merge joins."""
-        if run.isascii():
+        if run and run.isascii():
             if run[1:].isalpha():
                 return [run] if run[0] == " " or run[0].isalpha() else PATTERN.findall(run)
             if run[-1] in ".,;:!?\n" and run[1:-1].isalpha() and (run[0] == " " or run[0].isalpha()):
