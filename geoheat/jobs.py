@@ -346,24 +346,23 @@ def heavy_hitter_pickup_points(spark: SparkSession, tables_dir: str) -> DataFram
 # Pass a fixed ``state_dir`` to resume a previous run.
 
 def cube_incremental_merge(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
-    return incremental.run_cube_incremental_merge(
-        spark, table(spark, tables_dir, FILES), _trips(spark, tables_dir),
+    return incremental.merge_cube(
+        table(spark, tables_dir, FILES), _trips(spark, tables_dir),
         _folder(spark, "cube_incremental_merge", state_dir))
 
 
 def zone_counts_incremental_merge(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
-    return incremental.run_zone_counts_incremental_merge(
-        spark, table(spark, tables_dir, FILES), _trips(spark, tables_dir), _zones(spark, tables_dir),
+    return incremental.merge_zone_counts(
+        table(spark, tables_dir, FILES), _trips(spark, tables_dir), _zones(spark, tables_dir),
         _folder(spark, "zone_counts_incremental_merge", state_dir))
 
 
 def trip_upsert_latest(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
-    return incremental.run_trip_upsert(
-        spark, table(spark, tables_dir, FILES), _trips(spark, tables_dir),
-        _folder(spark, "trip_upsert_latest", state_dir))
+    return incremental.current_trips(
+        _trips(spark, tables_dir), _folder(spark, "trip_upsert_latest", state_dir))
 
 
 def trip_ingest_incremental(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
-    return incremental.run_trip_ingest(
-        spark, table(spark, tables_dir, FILES), _trips(spark, tables_dir),
+    return incremental.ingest_trips(
+        table(spark, tables_dir, FILES), _trips(spark, tables_dir),
         _folder(spark, "trip_ingest_incremental", state_dir))

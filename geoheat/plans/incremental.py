@@ -1,39 +1,30 @@
-"""Incremental jobs: apply delivered trip files in delivery order, exactly once each.
-
-Files are taken in ``delivered_at`` order (ties by ``file_id``) in groups of
-``files_per_commit``.  Each group's lines are processed and merged into the
-stored result, which is written as a new version together with the ids of the
-files it covers (:class:`~geoheat.operators.tables.VersionedTable`).  A run
-that stops anywhere resumes with the first file not yet recorded; a file is
-never applied twice or skipped.  Only the ids of the next group (at most
-``files_per_commit`` values) pass through the driver.  Each commit costs a few
-small jobs, so larger groups amortise them; the default suits files of a few
-thousand to a few million lines.
-
-The merges are associative (sums of counts, the latest version of a trip), so
-grouping files into one commit gives the same result as applying them one by one.
+"""Incremental jobs: apply delivered trip files exactly once each.
+
+A run takes all files that no earlier run applied, in one Spark job.  What a file adds goes
+to the file's own partition of the stored table; once all are written, the files are
+recorded as applied.  A run that stops before that is done again and replaces the same
+partitions, so a file is never counted twice or skipped.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from geoheat.functions.grid import DEFAULT_GRID, Grid
 from geoheat.functions.parsing import with_point_and_time
 from geoheat.operators.cube import space_time_cube
-from geoheat.operators.tables import UpsertTable, VersionedTable
-from geoheat.operators.validation import valid_points_and_times
+from geoheat.operators.validation import valid_points, valid_points_and_times
 from geoheat.operators.versions import latest_rows
 from geoheat.plans.hot_zones import hot_zone_counts
 from geoheat.schemas import schema
 from geoheat.session import checkpointed
+from geoheat.sources.parts import read_parts, read_totals, replace_parts
 from geoheat.sources.trips import TRIP_TABLE_COLUMNS
 
-FILES_PER_COMMIT = 1000
-
+APPLIED_SCHEMA = schema("file_id BIGINT")
 CUBE_SCHEMA = schema("x INT, y INT, z INT, point_count BIGINT")
 ZONE_COUNT_SCHEMA = schema("rectangle STRING, no_of_points BIGINT")
 TYPED_TRIP_SCHEMA = schema(
@@ -45,144 +36,65 @@ CURRENT_TRIP_SCHEMA = schema(
     "dropoff_point STRING, fare_amount STRING, received_at TIMESTAMP_NTZ")
 
 
-def next_files(table: VersionedTable, files: DataFrame, files_per_commit: int) -> list[int]:
-    """Ids of the next files to apply, in delivery order, not yet recorded in the table."""
-    applied = table.commit_log().select(F.col("item").alias("file_id")).where(F.col("file_id").isNotNull())
-    pending = files.select("file_id", "delivered_at").join(applied, "file_id", "left_anti")
-    rows = pending.orderBy("delivered_at", "file_id").limit(files_per_commit).collect()
-    return [int(r["file_id"]) for r in rows]
-
-
-def apply_files(
-    spark: SparkSession,
-    table: VersionedTable,
-    files: DataFrame,
-    lines: DataFrame,
-    merge: Callable[[DataFrame, DataFrame], DataFrame],
-    files_per_commit: int = FILES_PER_COMMIT,
-    max_commits: int | None = None,
-    reads_current: bool = True,
-) -> int:
-    """Apply pending files group by group; returns the number of commits made.
-
-    ``merge(current, group_lines)`` returns the new stored state from the
-    current one and the raw lines of the group's files.  A group's lines are
-    selected with a literal ``file_id IN (...)`` filter, which reaches the
-    Parquet scan, so row groups of other files are skipped when the line table
-    is stored in file order.  ``max_commits`` stops early, as a scheduler slot
-    or a failure would.  Steps that write only their own group (``reads_current``
-    false) are given an empty current state instead of the stored one.
+def apply_new_files(files: DataFrame, lines: DataFrame, derive: Callable[[DataFrame], DataFrame], state_dir: str,
+                    max_files: int | None = None) -> str:
+    """Store ``derive(lines)`` of the files not applied yet, and return the folder of the stored rows.
+
+    ``derive`` keeps ``file_id``.  ``max_files`` takes only the first files by
+    ``delivered_at`` and id.  Files and lines without an id are left out.
     """
-    done = 0
-    last = table.last_version()
-    while max_commits is None or done < max_commits:
-        ids = next_files(table, files, files_per_commit)
-        if not ids:
-            break
-        group = lines.where(F.col("file_id").isin(ids))
-        if reads_current and last is not None:
-            current = table.read(last)
-        else:
-            current = spark.createDataFrame([], table.schema)
-        version = 0 if last is None else last + 1
-        table.write_version(version, merge(current, group), ids)
-        last = version
-        done += 1
-    return done
-
-
-def _add_counts(keys: list[str], value: str) -> Callable[[DataFrame, DataFrame], DataFrame]:
-    def add(current: DataFrame, delta: DataFrame) -> DataFrame:
-        return current.unionByName(delta).groupBy(*keys).agg(F.sum(value).cast("bigint").alias(value))
-    return add
-
-
-def cube_merge(grid: Grid = DEFAULT_GRID) -> Callable[[DataFrame, DataFrame], DataFrame]:
-    """Merge step adding a group's cell counts to the stored cube."""
-    add = _add_counts(["x", "y", "z"], "point_count")
-
-    def merge(current: DataFrame, group: DataFrame) -> DataFrame:
-        return add(current, space_time_cube(valid_points_and_times(group, keep=()), grid.bounds()))
-    return merge
-
-
-def zone_count_merge(zones: DataFrame) -> Callable[[DataFrame, DataFrame], DataFrame]:
-    """Merge step adding a group's (zone row, trip row) pairs to the stored counts per rectangle."""
-    add = _add_counts(["rectangle"], "no_of_points")
-
-    def merge(current: DataFrame, group: DataFrame) -> DataFrame:
-        return add(current, hot_zone_counts(group, zones))
-    return merge
-
-
-def typed_lines(group: DataFrame) -> DataFrame:
-    """A group's lines typed, exact copies (same file and line) loaded once."""
-    unique = group.dropDuplicates(["file_id", "line_no"])
+    applied = read_parts(lines.sparkSession, f"{state_dir}/applied", APPLIED_SCHEMA)
+    new = files.where("file_id is not null").join(applied, "file_id", "left_anti")
+    new = new.groupBy("file_id").agg(F.min("delivered_at").alias("delivered_at"))
+    if max_files is not None:
+        new = new.orderBy("delivered_at", "file_id").limit(max_files)
+    new = checkpointed(new.select("file_id"), "new-files")
+    first, last = new.agg(F.min("file_id"), F.max("file_id")).first()
+    if first is not None:
+        # The range reaches the scan, which skips parts that hold only files applied before.
+        arrived = lines.where(F.col("file_id").between(first, last)).join(new, "file_id", "left_semi")
+        replace_parts(derive(arrived), f"{state_dir}/rows", "file_id")
+        new.write.mode("append").parquet(f"{state_dir}/applied")
+    return f"{state_dir}/rows"
+
+
+def typed_lines(lines: DataFrame) -> DataFrame:
+    """The lines typed, exact copies (same file and line) loaded once."""
+    unique = lines.dropDuplicates(["file_id", "line_no"])
     df = with_point_and_time(unique, "pickup_point", "pickup_datetime")
-    return df.select("trip_id", "file_id", "line_no", "pickup_ts", "lon", "lat", "received_at")
-
-
-def ingest_append(current: DataFrame, group: DataFrame) -> DataFrame:
-    """Ingest step: the version holds only the group's typed lines (the table is the union of versions)."""
-    return typed_lines(group)
+    return df.select(*TYPED_TRIP_SCHEMA.names)
 
 
-def run_cube_incremental_merge(spark: SparkSession, files: DataFrame, lines: DataFrame, state_dir: str,
-                               grid: Grid = DEFAULT_GRID, files_per_commit: int = FILES_PER_COMMIT,
-                               max_commits: int | None = None) -> DataFrame:
+def merge_cube(files: DataFrame, lines: DataFrame, state_dir: str, grid: Grid = DEFAULT_GRID,
+               max_files: int | None = None) -> DataFrame:
     """Bring the stored space-time cube up to date and return it: ``x, y, z, point_count``."""
-    table = VersionedTable(spark, state_dir, CUBE_SCHEMA)
-    apply_files(spark, table, files, lines, cube_merge(grid), files_per_commit, max_commits)
-    return table.read_or_empty()
+    def cells(arrived: DataFrame) -> DataFrame:
+        return space_time_cube(valid_points_and_times(arrived, keep=("file_id",)), grid.bounds(), ["file_id"])
+    return read_totals(lines.sparkSession, apply_new_files(files, lines, cells, state_dir, max_files), CUBE_SCHEMA)
 
 
-def run_zone_counts_incremental_merge(spark: SparkSession, files: DataFrame, lines: DataFrame,
-                                      zones: DataFrame, state_dir: str,
-                                      files_per_commit: int = FILES_PER_COMMIT,
-                                      max_commits: int | None = None) -> DataFrame:
+def merge_zone_counts(files: DataFrame, lines: DataFrame, zones: DataFrame, state_dir: str,
+                      max_files: int | None = None) -> DataFrame:
     """Bring the stored hot-zone counts up to date and return them: ``rectangle, no_of_points``."""
-    table = VersionedTable(spark, state_dir, ZONE_COUNT_SCHEMA)
-    apply_files(spark, table, files, lines, zone_count_merge(zones), files_per_commit, max_commits)
-    return table.read_or_empty()
+    def counts(arrived: DataFrame) -> DataFrame:
+        return hot_zone_counts(None, zones, ["file_id"], points=valid_points(arrived, keep=("file_id",)))
+    rows = apply_new_files(files, lines, counts, state_dir, max_files)
+    return read_totals(lines.sparkSession, rows, ZONE_COUNT_SCHEMA)
 
 
-def with_unlisted_files(files: DataFrame, lines: DataFrame) -> DataFrame:
-    """``file_id, delivered_at`` of the listed files and of those known only by their lines.
+def current_trips(lines: DataFrame, state_dir: str, max_files: int | None = None) -> DataFrame:
+    """Apply each new file's lines as upserts and return one row per trip id, the latest arrival.
 
-    The latter count as delivered when their last line arrived.
+    Files are known by their lines; looking for new ones reads no other column of old
+    lines.  Only the latest new row of each trip is stored.
     """
-    seen = lines.groupBy("file_id").agg(F.max("received_at").alias("delivered_at"))
-    listed = files.select("file_id", "delivered_at")
-    return checkpointed(listed.unionByName(seen.join(listed, "file_id", "left_anti")), "files")
+    files = lines.select("file_id", F.lit(None).alias("delivered_at"))
+    latest = lambda arrived: latest_rows(arrived.select(*TRIP_TABLE_COLUMNS))
+    rows = apply_new_files(files, lines, latest, state_dir, max_files)
+    return latest_rows(read_parts(lines.sparkSession, rows, CURRENT_TRIP_SCHEMA))
 
 
-def current_trips_table(spark: SparkSession, state_dir: str) -> UpsertTable:
-    """The stored current-trips table: one row per trip id, greatest arrival wins."""
-    return UpsertTable(spark, state_dir, CURRENT_TRIP_SCHEMA, latest_rows)
-
-
-def run_trip_upsert(spark: SparkSession, files: DataFrame, lines: DataFrame, state_dir: str,
-                    files_per_commit: int = FILES_PER_COMMIT, max_commits: int | None = None) -> DataFrame:
-    """Upsert each delivered file's lines into the current-trips table and return the table.
-
-    A commit stores only the group's winning row per trip id; the run ends by
-    compacting the new commits into the stored snapshot.  Lines whose file isn't
-    listed are applied too.
-    """
-    table = current_trips_table(spark, state_dir)
-    files = with_unlisted_files(files, lines)
-
-    def delta(current: DataFrame, group: DataFrame) -> DataFrame:
-        return latest_rows(group.select(*TRIP_TABLE_COLUMNS))
-    apply_files(spark, table.deltas, files, lines, delta, files_per_commit, max_commits, reads_current=False)
-    return table.compact()
-
-
-def run_trip_ingest(spark: SparkSession, files: DataFrame, lines: DataFrame, state_dir: str,
-                    files_per_commit: int = FILES_PER_COMMIT, max_commits: int | None = None) -> DataFrame:
-    """Append each delivered file's typed lines once and return the whole typed trip table."""
-    table = VersionedTable(spark, state_dir, TYPED_TRIP_SCHEMA)
-    apply_files(spark, table, files, lines, ingest_append, files_per_commit, max_commits, reads_current=False)
-    if table.last_version() is None:
-        return spark.createDataFrame([], TYPED_TRIP_SCHEMA)
-    return table.read_all_versions().select(*TYPED_TRIP_SCHEMA.fieldNames())
+def ingest_trips(files: DataFrame, lines: DataFrame, state_dir: str, max_files: int | None = None) -> DataFrame:
+    """Store each delivered file's typed lines once and return the whole typed trip table."""
+    rows = apply_new_files(files, lines, typed_lines, state_dir, max_files)
+    return read_parts(lines.sparkSession, rows, TYPED_TRIP_SCHEMA)

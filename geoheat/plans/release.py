@@ -8,7 +8,6 @@ stops before it is done again next time.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,6 +19,7 @@ from geoheat.plans.hot_cells import DEFAULT_TOP_K, hot_cells_by, with_month
 from geoheat.plans.hot_zones import hot_zone_counts
 from geoheat.schemas import schema
 from geoheat.session import checkpointed
+from geoheat.sources.parts import read_parts
 from geoheat.sources.sinks import EXACT_TEXT
 from geoheat.sources.trips import TRIP_FIELDS, TRIP_TABLE_COLUMNS
 
@@ -34,16 +34,6 @@ def _replace_months(rows: DataFrame, path: str, sep: str = ",") -> None:
         partitionOverwriteMode="dynamic", sep=sep, header="false", **EXACT_TEXT).csv(path)
 
 
-def _summary(trips: DataFrame, path: str) -> DataFrame:
-    spark = trips.sparkSession
-    try:
-        return spark.read.schema(SUMMARY_SCHEMA).parquet(path)
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return spark.createDataFrame([], SUMMARY_SCHEMA)
-
-
 def monthly_hotspot_release(trips: DataFrame, zones: DataFrame, release_dir: str, grid: Grid = DEFAULT_GRID,
                             k: int = DEFAULT_TOP_K) -> DataFrame:
     """Bring the release in ``release_dir`` up to date and return one row per month with trips.
@@ -63,7 +53,7 @@ def monthly_hotspot_release(trips: DataFrame, zones: DataFrame, release_dir: str
     fields = F.xxhash64("trip_id", *[F.coalesce(F.concat(F.lit("="), c), F.lit("")) for c in TRIP_FIELDS])
     months = usable.groupBy("month").agg(F.count("*").alias("trips"), F.bit_xor(fields).alias("digest"))
     months = months.withColumn("digest", F.xxhash64("digest", F.coalesce(shapes, F.lit(0))))
-    known = _summary(trips, f"{release_dir}/months").select(
+    known = read_parts(trips.sparkSession, f"{release_dir}/months", SUMMARY_SCHEMA).select(
         "month", F.col("trips").alias("old_trips"), F.col("digest").alias("old_digest"))
     changed = months.join(known, "month", "full").where(
         ~F.coalesce((F.col("trips") == F.col("old_trips")) & (F.col("digest") == F.col("old_digest")), F.lit(False))
@@ -71,7 +61,7 @@ def monthly_hotspot_release(trips: DataFrame, zones: DataFrame, release_dir: str
     changed = checkpointed(changed.select("month", F.coalesce("trips", F.lit(0)).alias("trips"), "digest"), "changed-months")
     if not changed.isEmpty():
         _redo(usable.join(F.broadcast(changed.select("month")), "month"), changed, zones, release_dir, grid, k)
-    result = _summary(trips, f"{release_dir}/months").where("trips > 0")
+    result = read_parts(trips.sparkSession, f"{release_dir}/months", SUMMARY_SCHEMA).where("trips > 0")
     return result.select("month", *[c for c in SUMMARY_SCHEMA.names if c not in ("month", "digest")])
 
 

@@ -6,42 +6,33 @@ bus) and starts a query that keeps its results in written tables.  Progress
 and state live in the query's checkpoint folder, so a restarted query neither
 loses nor double counts a line:
 
-* running aggregates (zone counts, the cube, daily counts) keep their state in
-  Spark's state store and each trigger writes the complete, bounded result as a
-  new committed version;
-* per-batch writes (typed points, quarantine, late lines) go to folders named by
-  the batch id and are overwritten on a replay;
-* merges into stored tables are versioned by batch id and skipped when the
-  version is already committed.
+* each batch's rows and counts go to a partition named by the batch id, which a replay
+  overwrites; totals and current trips are worked out on reading;
+* event-time windows keep their state in Spark's state store.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from geoheat.functions.grid import DEFAULT_GRID, Grid
 from geoheat.operators.cube import space_time_cube
 from geoheat.operators.range_join import BOUNDS, ZoneIndex
-from geoheat.operators.tables import VersionedTable
 from geoheat.operators.validation import trip_points, trip_quarantine, valid_points, valid_points_and_times
-from geoheat.operators.versions import latest_rows
+from geoheat.operators.versions import first_rows, latest_rows
 from geoheat.plans.hot_cells import ranked_cube, with_month
-from geoheat.plans.hot_zones import zone_shapes
-from geoheat.plans.incremental import CURRENT_TRIP_SCHEMA, current_trips_table
+from geoheat.plans.hot_zones import hot_zone_counts, zone_shapes
+from geoheat.plans.incremental import CURRENT_TRIP_SCHEMA
 from geoheat.schemas import schema
+from geoheat.sources.parts import read_parts, replace_parts, write_batch
 from geoheat.sources.trips import TRIP_TABLE_COLUMNS
 
 TRIP_LINE_SCHEMA = CURRENT_TRIP_SCHEMA
 LATE_CUT = "72 hours"
 
-CUBE_SCHEMA = schema("x INT, y INT, z INT, point_count BIGINT")
-MONTH_CUBE_SCHEMA = schema("month DATE, x INT, y INT, z INT, point_count BIGINT")
+MONTH_CUBE_SCHEMA = schema("batch_id BIGINT, month DATE, x INT, y INT, z INT, point_count BIGINT")
 MONTH_RANK_SCHEMA = schema("month DATE, rank INT, x INT, y INT, z INT, z_score DOUBLE")
 DAILY_SCHEMA = schema("pickup_date DATE, trips BIGINT")
 FIRST_ARRIVAL_SCHEMA = schema(
@@ -65,37 +56,23 @@ def _start(writer, checkpoint: str, trigger: dict | None) -> StreamingQuery:
     return writer.start()
 
 
-def _complete_versions(table: VersionedTable):
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        if not table.is_committed(batch_id):
-            table.write_version(batch_id, batch)
-    return sink
-
-
 def start_zone_counts(lines: DataFrame, zones: DataFrame, out_dir: str, checkpoint: str,
                       trigger: dict | None = None) -> StreamingQuery:
     """Keep hot-zone counts of arriving lines against a static rectangle table.
 
-    The tile index of the rectangles is built once; each micro-batch's points
-    are matched with a stream-static join and the counts per rectangle are a
-    running aggregate in the state store.
+    ``out_dir`` holds each batch's own counts; :func:`~geoheat.sources.parts.read_totals` adds them up.
     """
-    folded = zone_shapes(zones).groupBy("rectangle", *BOUNDS).agg(F.count(F.lit(1)).alias("_mult"))
-    index = ZoneIndex.build(folded)
-    counts = index.match(valid_points(lines, keep=())).groupBy("rectangle").agg(
-        F.sum("_mult").cast("bigint").alias("no_of_points"))
-    table = VersionedTable(lines.sparkSession, out_dir)
-    writer = counts.writeStream.outputMode("complete").foreachBatch(_complete_versions(table))
-    return _start(writer, checkpoint, trigger)
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        write_batch(hot_zone_counts(batch, zones), out_dir, batch_id)
+    return _start(lines.writeStream.foreachBatch(sink), checkpoint, trigger)
 
 
 def start_cube_counts(lines: DataFrame, out_dir: str, checkpoint: str, grid: Grid = DEFAULT_GRID,
                       trigger: dict | None = None) -> StreamingQuery:
-    """Keep the space-time cube of arriving lines; each trigger writes the whole (bounded) cube."""
-    cube = space_time_cube(valid_points_and_times(lines, keep=()), grid.bounds())
-    table = VersionedTable(lines.sparkSession, out_dir)
-    writer = cube.writeStream.outputMode("complete").foreachBatch(_complete_versions(table))
-    return _start(writer, checkpoint, trigger)
+    """Keep the space-time cube of arriving lines, stored and read like the counts of :func:`start_zone_counts`."""
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        write_batch(space_time_cube(valid_points_and_times(batch, keep=()), grid.bounds()), out_dir, batch_id)
+    return _start(lines.writeStream.foreachBatch(sink), checkpoint, trigger)
 
 
 def start_trip_points(lines: DataFrame, points_dir: str, quarantine_dir: str, checkpoint: str,
@@ -104,83 +81,47 @@ def start_trip_points(lines: DataFrame, points_dir: str, quarantine_dir: str, ch
     def sink(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         typed = trip_points(batch).where("valid").drop("valid")
-        typed.write.mode("overwrite").parquet(f"{points_dir}/batch_id={batch_id}")
-        trip_quarantine(batch).write.mode("overwrite").parquet(f"{quarantine_dir}/batch_id={batch_id}")
+        write_batch(typed, points_dir, batch_id)
+        write_batch(trip_quarantine(batch), quarantine_dir, batch_id)
         batch.unpersist()
     return _start(lines.writeStream.foreachBatch(sink), checkpoint, trigger)
 
 
-def _first_arrival_fn():
-    """The per-trip state function (built as a closure so it ships to executors by value)."""
-    columns = list(FIRST_ARRIVAL_SCHEMA.fieldNames())
-
-    order = ["received_at", "file_id", "line_no"]
-
-    def first_arrival(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        best = None
-        for chunk in batches:
-            if state.exists or chunk.empty:
-                continue
-            # Keep only the running earliest row, so memory stays one chunk however
-            # many lines a trip id has in this batch.
-            candidates = chunk if best is None else pd.concat([best, chunk], ignore_index=True)
-            best = candidates.sort_values(order, kind="mergesort").head(1)
-        if best is None:
-            return
-        state.update((True,))
-        yield best[columns]
-    return first_arrival
-
-
 def start_trip_dedup(lines: DataFrame, out_dir: str, checkpoint: str,
                      trigger: dict | None = None) -> StreamingQuery:
     """Pass each trip on once, as its first arrival; later lines of a seen trip id are dropped.
 
-    The seen ids are per-key state (``applyInPandasWithState``), partitioned by
-    trip id across the cluster and kept in the checkpoint across restarts.
-    Within a batch the earliest line by (received_at, file_id, line_no) wins.
+    Within a batch the earliest line by (received_at, file_id, line_no) wins.  The trips
+    that earlier batches passed on are the seen ones, so a restart forgets none.
     """
-    first = (
-        lines.select(*FIRST_ARRIVAL_SCHEMA.fieldNames())
-        .groupBy("trip_id")
-        .applyInPandasWithState(_first_arrival_fn(), FIRST_ARRIVAL_SCHEMA, "seen boolean", "append",
-                                GroupStateTimeout.NoTimeout)
-    )
-    writer = first.writeStream.outputMode("append").format("parquet").option("path", out_dir)
-    return _start(writer, checkpoint, trigger)
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        passed = read_parts(lines.sparkSession, out_dir, schema("batch_id BIGINT, trip_id BIGINT"))
+        seen = passed.where(F.col("batch_id") < batch_id).select(F.col("trip_id").alias("seen"))
+        first = first_rows(batch.select(*FIRST_ARRIVAL_SCHEMA.names))
+        write_batch(first.join(seen, F.col("trip_id").eqNullSafe(F.col("seen")), "left_anti"), out_dir, batch_id)
+    return _start(lines.writeStream.foreachBatch(sink), checkpoint, trigger)
 
 
-def start_trip_upsert(lines: DataFrame, out_dir: str, checkpoint: str, compact_every: int = 10,
+def start_trip_upsert(lines: DataFrame, out_dir: str, checkpoint: str,
                       trigger: dict | None = None) -> StreamingQuery:
-    """Merge each batch into the current-trips table by trip id (greatest arrival wins).
+    """Merge arriving lines into the current trips by trip id (greatest arrival wins).
 
-    A batch commits its own winning rows as a delta, keyed by the batch id and
-    skipped when already committed; every ``compact_every`` batches the deltas
-    are folded into a snapshot, so neither a batch nor a read touches more than
-    one snapshot and a bounded number of deltas.
+    A batch writes its own winning rows; :func:`read_current_trips` picks among the batches.
     """
-    table = current_trips_table(lines.sparkSession, out_dir)
-
     def sink(batch: DataFrame, batch_id: int) -> None:
-        table.deltas.apply(batch_id, lambda _: latest_rows(batch.select(*TRIP_TABLE_COLUMNS)), [batch_id])
-        if (batch_id + 1) % compact_every == 0:
-            table.compact()
+        write_batch(latest_rows(batch.select(*TRIP_TABLE_COLUMNS)), out_dir, batch_id)
     return _start(lines.writeStream.foreachBatch(sink), checkpoint, trigger)
 
 
 def start_daily_counts_late_cut(lines: DataFrame, out_dir: str, late_dir: str, checkpoint: str,
                                 late_cut: str = LATE_CUT, trigger: dict | None = None) -> StreamingQuery:
     """Count valid pickups per calendar day; lines arriving over ``late_cut`` after pickup go to ``late_dir``."""
-    table = VersionedTable(lines.sparkSession, out_dir, DAILY_SCHEMA)
-
     def sink(batch: DataFrame, batch_id: int) -> None:
         typed = valid_points_and_times(batch, keep=("trip_id", "file_id", "line_no", "received_at"))
         is_late = F.col("received_at") > F.col("pickup_ts") + F.expr(f"INTERVAL {late_cut}")
-        typed.where(is_late).write.mode("overwrite").parquet(f"{late_dir}/batch_id={batch_id}")
-        delta = typed.where(~is_late).groupBy(F.to_date("pickup_ts").alias("pickup_date")).agg(
-            F.count(F.lit(1)).alias("trips"))
-        table.apply(batch_id, lambda current: current.unionByName(delta).groupBy("pickup_date").agg(
-            F.sum("trips").cast("bigint").alias("trips")))
+        write_batch(typed.where(is_late), late_dir, batch_id)
+        days = typed.where(~is_late).groupBy(F.to_date("pickup_ts").alias("pickup_date"))
+        write_batch(days.agg(F.count("*").alias("trips")), out_dir, batch_id)
     return _start(lines.writeStream.foreachBatch(sink), checkpoint, trigger)
 
 
@@ -192,19 +133,14 @@ def start_hot_cells_by_month(lines: DataFrame, cube_dir: str, ranks_dir: str, ch
     Late lines simply land in their own month's cube, and that month's ranking
     is recomputed from its updated cube.
     """
-    spark = lines.sparkSession
-    cubes = VersionedTable(spark, cube_dir, MONTH_CUBE_SCHEMA)
-    ranks = VersionedTable(spark, ranks_dir, MONTH_RANK_SCHEMA)
-
     def sink(batch: DataFrame, batch_id: int) -> None:
-        delta = space_time_cube(with_month(valid_points_and_times(batch, keep=())), grid.bounds(), ["month"])
-        cubes.apply(batch_id, lambda current: current.unionByName(delta)
-                    .groupBy("month", "x", "y", "z").agg(F.sum("point_count").cast("bigint").alias("point_count")))
-        touched = delta.select("month").distinct()
-        cube_now = cubes.read(batch_id)
-        fresh = ranked_cube(cube_now.join(touched, "month", "left_semi"), ["month"], grid, k)
-        ranks.apply(batch_id, lambda current: current.join(touched, "month", "left_anti")
-                    .unionByName(fresh.select(*MONTH_RANK_SCHEMA.fieldNames())))
+        new = space_time_cube(with_month(valid_points_and_times(batch, keep=())), grid.bounds(), ["month"])
+        write_batch(new, cube_dir, batch_id)
+        cubes = read_parts(lines.sparkSession, cube_dir, MONTH_CUBE_SCHEMA).where(F.col("batch_id") <= batch_id)
+        touched = cubes.where(F.col("batch_id") == batch_id).select("month").distinct()
+        cube = cubes.join(touched, "month", "left_semi").groupBy("month", "x", "y", "z").agg(
+            F.sum("point_count").cast("bigint").alias("point_count"))
+        replace_parts(ranked_cube(cube, ["month"], grid, k), ranks_dir, "month")
     return _start(lines.writeStream.foreachBatch(sink), checkpoint, trigger)
 
 
@@ -239,3 +175,8 @@ def start_zone_hourly_watermarked(lines: DataFrame, zones: DataFrame, out_dir: s
 def read_points_output(spark: SparkSession, points_dir: str) -> DataFrame:
     """The typed points written so far by :func:`start_trip_points`."""
     return spark.read.parquet(points_dir).drop("batch_id")
+
+
+def read_current_trips(spark: SparkSession, out_dir: str) -> DataFrame:
+    """One row per trip id, its latest arrival among the batches written by :func:`start_trip_upsert`."""
+    return latest_rows(read_parts(spark, out_dir, CURRENT_TRIP_SCHEMA))

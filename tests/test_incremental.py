@@ -32,21 +32,37 @@ def _state(spark):
 
 def test_cube_resume_equals_single_run(spark, make_trips):
     files, lines = _data(spark, make_trips)
-    one = sorted(inc.run_cube_incremental_merge(spark, files, lines, _state(spark), files_per_commit=2).collect())
+    one = sorted(inc.merge_cube(files, lines, _state(spark)).collect())
     state = _state(spark)
-    for _ in range(5):
-        inc.run_cube_incremental_merge(spark, files, lines, state, files_per_commit=2, max_commits=1)
-    resumed = sorted(inc.run_cube_incremental_merge(spark, files, lines, state, files_per_commit=2).collect())
-    assert one == resumed
+    for _ in range(2):
+        inc.merge_cube(files, lines, state, max_files=2)
+    assert spark.read.parquet(f"{state}/applied").count() == 4
+    resumed = sorted(inc.merge_cube(files, lines, state).collect())
+    assert one == resumed == sorted(inc.merge_cube(files, lines, state).collect())
     in_window = lines.where("pickup_point NOT IN ('(abc,1)', '(1,1)')").count()   # (1,1) lies outside the grid
     assert sum(r.point_count for r in one) == in_window
 
 
+def test_files_stored_but_not_recorded_count_once(spark, make_trips):
+    files, lines = _data(spark, make_trips)
+    zones = spark.createDataFrame([(1, "a", "-74,40.7,-73.9,40.9"), (2, "a", "-74,40.7,-73.9,40.9")],
+                                  "zone_line BIGINT, zone_file STRING, rectangle STRING")
+    state = _state(spark)
+    one = inc.merge_zone_counts(files, lines, zones, _state(spark)).collect()
+    # A run that stopped after storing two files' counts: its rows exist, its record does not.
+    stopped = _state(spark)
+    inc.merge_zone_counts(files, lines, zones, stopped, max_files=2)
+    spark.read.parquet(f"{stopped}/rows").write.partitionBy("file_id").parquet(f"{state}/rows")
+    assert inc.merge_zone_counts(files, lines, zones, state).collect() == one
+    assert one[0].no_of_points == 2 * lines.where("pickup_point NOT IN ('(abc,1)', '(1,1)')").count()
+
+
 def test_upsert_rerun_changes_nothing(spark, make_trips):
     files, lines = _data(spark, make_trips)
     state = _state(spark)
-    first = sorted(inc.run_trip_upsert(spark, files, lines, state, files_per_commit=4).collect())
-    again = sorted(inc.run_trip_upsert(spark, files, lines, state, files_per_commit=4).collect())
+    inc.current_trips(lines, state, max_files=4)
+    first = sorted(inc.current_trips(lines, state).collect())
+    again = sorted(inc.current_trips(lines, state).collect())
     assert first == again
     latest = {}
     for r in lines.collect():
@@ -59,14 +75,14 @@ def test_upsert_rerun_changes_nothing(spark, make_trips):
 def test_ingest_loads_each_line_once(spark, make_trips):
     files, lines = _data(spark, make_trips)
     state = _state(spark)
-    inc.run_trip_ingest(spark, files, lines, state, files_per_commit=1, max_commits=2)
-    table = inc.run_trip_ingest(spark, files, lines, state, files_per_commit=1)
+    inc.ingest_trips(files, lines, state, max_files=2)
+    table = inc.ingest_trips(files, lines, state)
     assert table.count() == lines.select("file_id", "line_no").distinct().count()
 
 
-def test_upsert_applies_lines_of_unlisted_files(spark, make_trips):
+def test_later_files_join_the_stored_trips(spark, make_trips):
     state = _state(spark)
     lines = make_trips(["(1,1)", "(2,2)"]).withColumn("file_id", F.col("line_no"))
-    files = spark.createDataFrame([(1, None)], "file_id BIGINT, delivered_at TIMESTAMP_NTZ")
-    assert inc.run_trip_upsert(spark, files, lines, state).count() == 2
-    assert inc.run_trip_upsert(spark, files, lines, state).count() == 2
+    assert inc.current_trips(lines.where("file_id = 1"), state).count() == 1
+    assert inc.current_trips(lines, state).count() == 2
+    assert inc.current_trips(lines, state).count() == 2

@@ -7,9 +7,10 @@ import uuid
 
 from pyspark.sql import functions as F
 
-from geoheat.operators.tables import VersionedTable
 from geoheat.plans.hot_cells import pickup_cube
+from geoheat.plans.incremental import CUBE_SCHEMA
 from geoheat.session import shared_dir
+from geoheat.sources.parts import read_totals, write_batch
 from geoheat.streaming import jobs as sj
 
 ONCE = {"availableNow": True}
@@ -34,7 +35,7 @@ def test_cube_counts_survive_restart(spark, make_trips):
     second.coalesce(1).write.mode("append").parquet(landing)
     sj.start_cube_counts(sj.trip_line_stream(spark, landing), f"{base}/out", f"{base}/ckpt",
                          trigger=ONCE).awaitTermination()
-    got = sorted(VersionedTable(spark, f"{base}/out", sj.CUBE_SCHEMA).read_or_empty().collect())
+    got = sorted(read_totals(spark, f"{base}/out", CUBE_SCHEMA).collect())
     want = sorted(pickup_cube(first.unionByName(second)).collect())
     assert got == want
 
@@ -60,3 +61,12 @@ def test_trip_points_route_rejects(spark, make_trips):
     points = sj.read_points_output(spark, f"{base}/points").count()
     rejected = spark.read.parquet(f"{base}/quarantine").count()
     assert points + rejected == 20 and rejected == 10
+
+
+def test_replayed_batch_counts_once(spark):
+    base = f"{shared_dir(spark)}/test-stream-{uuid.uuid4().hex}"
+    cells = [(1, 2, 3, 5), (1, 2, 4, 1)]
+    assert read_totals(spark, base, CUBE_SCHEMA).collect() == []
+    for batch_id, rows in ((0, cells), (1, cells[:1]), (1, cells[:1])):
+        write_batch(spark.createDataFrame(rows, CUBE_SCHEMA), base, batch_id)
+    assert sorted(map(tuple, read_totals(spark, base, CUBE_SCHEMA).collect())) == [(1, 2, 3, 10), (1, 2, 4, 1)]
