@@ -167,3 +167,9 @@ def population_sd(total: Column, sum_sq: Column, n: Column) -> Column:
     n_d = n.cast("double")
     mean = total.cast("double") / n_d
     return F.sqrt(F.greatest(sum_sq.cast("double") / n_d - mean * mean, F.lit(0.0)))
+
+
+def in_squares(lon: str, lat: str, grid: Grid = DEFAULT_GRID) -> Column:
+    """Whether the point lies in a square of the window, whatever its time."""
+    x, y = cell_index(F.col(lon), grid.cell_deg), cell_index(F.col(lat), grid.cell_deg)
+    return x.between(grid.min_x, grid.max_x) & y.between(grid.min_y, grid.max_y)

@@ -17,7 +17,7 @@ from geoheat.operators.validation import usable_points
 from geoheat.session import scratch_path
 from geoheat.plans import hot_cells as hc
 from geoheat.plans import hot_zones as hz
-from geoheat.plans import coverage, demand, incremental, models, release, reports, strict, trends
+from geoheat.plans import coverage, demand, density, incremental, models, release, reports, strict, trends
 from geoheat.plans.runner import parsed_once, written_result
 from geoheat.plans.sql_analyses import sql_hot_cells as _sql_hot_cells
 from geoheat.plans.sql_analyses import sql_hot_zones as _sql_hot_zones
@@ -281,6 +281,14 @@ def nearest_zone_for_unzoned_pickups(spark: SparkSession, tables_dir: str) -> Da
     return coverage.nearest_zone_for_unzoned_pickups(_trips(spark, tables_dir), _zones(spark, tables_dir))
 
 
+def zone_cover_selection(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return coverage.zone_cover_selection(_trips(spark, tables_dir), _zones(spark, tables_dir))
+
+
+def pickup_density_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return density.pickup_density_clusters(_trips(spark, tables_dir))
+
+
 def shareable_trip_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return demand.shareable_trip_pairs(_trips(spark, tables_dir))
 

@@ -6,11 +6,11 @@ import math
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
-from geoheat.functions.grid import DEFAULT_GRID, Grid, cell_index
+from geoheat.functions.grid import DEFAULT_GRID, Grid, cell_index, in_squares
 from geoheat.functions.parsing import with_point, with_point_and_time, with_time
 from geoheat.operators.validation import valid_points, valid_points_and_times
 from geoheat.operators.versions import latest_rows
@@ -32,11 +32,6 @@ MAX_RADIUS = 20
 CONFIDENCE = (99, 95, 90)
 
 
-def _in_squares(lon: str, lat: str, grid: Grid = DEFAULT_GRID) -> Column:
-    x, y = cell_index(F.col(lon), grid.cell_deg), cell_index(F.col(lat), grid.cell_deg)
-    return x.between(grid.min_x, grid.max_x) & y.between(grid.min_y, grid.max_y)
-
-
 def shareable_trip_pairs(trips: DataFrame, seconds: int = SHARE_SECONDS, pickup: float = SHARE_PICKUP,
                          dropoff: float = SHARE_DROPOFF, grid: Grid = DEFAULT_GRID) -> DataFrame:
     """Pairs of current trips close in pickup time and at both ends: ``trip_a < trip_b`` and how close.
@@ -50,7 +45,7 @@ def shareable_trip_pairs(trips: DataFrame, seconds: int = SHARE_SECONDS, pickup:
     typed = with_point(with_point_and_time(current, "pickup_point", "pickup_datetime"), "dropoff_point", "to_lon", "to_lat")
     typed = typed.where(F.col("lon").isNotNull() & F.col("pickup_ts").isNotNull() & F.col("to_lon").isNotNull())
     start = F.timestamp_diff("SECOND", F.lit("1970-01-01").cast("timestamp_ntz"), F.col("pickup_ts")).alias("start")
-    typed = typed.where(_in_squares("lon", "lat", grid)).select("trip_id", start, "lon", "lat", "to_lon", "to_lat")
+    typed = typed.where(in_squares("lon", "lat", grid)).select("trip_id", start, "lon", "lat", "to_lon", "to_lat")
     typed = checkpointed(typed, "current-trips")
     room = 1e-8
     reach = {"start": (seconds, 3 * seconds), "lon": (pickup + room, 4 * pickup), "lat": (pickup + room, 4 * pickup),
@@ -88,7 +83,7 @@ def square_peak_load(trips: DataFrame, grid: Grid = DEFAULT_GRID) -> DataFrame:
     current = latest_rows(trips.select(
         "trip_id", "file_id", "line_no", "received_at", "pickup_datetime", "dropoff_datetime", "pickup_point"))
     typed = with_time(with_point_and_time(current, "pickup_point", "pickup_datetime"), "dropoff_datetime", "dropoff_ts")
-    typed = typed.where(F.col("lon").isNotNull() & (F.col("pickup_ts") < F.col("dropoff_ts")) & _in_squares("lon", "lat", grid))
+    typed = typed.where(F.col("lon").isNotNull() & (F.col("pickup_ts") < F.col("dropoff_ts")) & in_squares("lon", "lat", grid))
     square = [cell_index(F.col(c), grid.cell_deg).cast("int").alias(n) for c, n in (("lon", "x"), ("lat", "y"))]
     change = lambda at, step, starts: F.struct(
         F.col(at).alias("at"), F.lit(step).alias("step"), F.lit(starts).alias("starts"))
@@ -153,7 +148,7 @@ def clustering_by_distance(trips: DataFrame, max_radius: int = MAX_RADIUS, grid:
     width, height = grid.max_x - grid.min_x + 1, grid.max_y - grid.min_y + 1
     n = width * height
     index = lambda c: cell_index(F.col(c), grid.cell_deg).cast("int")
-    points = valid_points_and_times(trips, keep=()).where(_in_squares("lon", "lat", grid))
+    points = valid_points_and_times(trips, keep=()).where(in_squares("lon", "lat", grid))
     counts = points.groupBy(index("lon").alias("x"), index("lat").alias("y")).agg(F.count("*").alias("c"))
     squares = spark.range(n).select(
         (F.col("id") % width + grid.min_x).cast("int").alias("x"), F.floor(F.col("id") / width + grid.min_y).cast("int").alias("y"))
