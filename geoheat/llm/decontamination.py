@@ -3,8 +3,8 @@
 A window is looked at where a document shares a five-word shingle with an item, placed as
 the item would stand there; without a common shingle no window can be similar.  Each
 window and item has a 64-bit SimHash of its shingles.  Of four 16-bit blocks, fingerprints
-within 15 bits differ by at most three bits in one, so looking up every block with up to
-three bits changed finds them all (after Norouzi, Punjani and Fleet, 2012).
+within 19 bits differ by at most four bits in one, so looking up every block with up to two
+bits changed on either side finds them all (after Norouzi, Punjani and Fleet, 2012).
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from geoheat.session import checkpointed
 SHINGLE_WORDS = 5
 #: Least similarity of a window and an item: common shingles of all, counted with repeats.
 SIMILARITY = 0.8
-RADIUS = 15
+RADIUS = 19
 _BLOCK_BITS = 16
 
 
@@ -100,7 +100,7 @@ def benchmark_matches(documents: DataFrame, benchmark: DataFrame, similarity: fl
         .select("doc_id", first.alias("first_word"), F.slice("all", first + 1, length).alias("window"))
     )
     windows = checkpointed(windows.withColumn("print", simhash(F.col("window"))), "window-fingerprints")
-    near = _blocks(F.col("print"), 1)
+    near = _blocks(F.col("print"), 2)
     items = items.withColumn("item_print", simhash(F.col("item")))
     pairs = (
         windows.select(F.col("print"), F.size("window").alias("n")).distinct().select("*", near.alias("near"))
