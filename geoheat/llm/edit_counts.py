@@ -16,10 +16,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from geoheat.llm.tokens import WordEncoder
+from geoheat.llm.tokens import WordEncoder, slices
 
 #: Characters after which a leaf ends with the next word.
 LEAF_CHARS = 400
+#: Characters of the documents whose edits are applied together.
+ENCODED_CHARS = 1_000_000
 TREE_SCHEMA = "doc_id long, text string, chars array<int>, tokens array<int>"
 COUNT_SCHEMA = (
     "n_tokens_before long, n_tokens long, n_chars long, n_encoded_chars long, "
@@ -74,11 +76,11 @@ def _encoder(path: str):
     return lambda texts: encoder.encode(pa.array(texts, pa.string()))[1].tolist()
 
 
-def edited(tree: SegmentTree, text: str, edits: list[dict], encode) -> tuple[str, list[int], list[int], int, int]:
-    """Apply edits: the new text, characters and tokens of its leaves, characters encoded, edits refused.
+def touched(tree: SegmentTree, text: str, edits: list[dict]) -> tuple[list[tuple[int, int, int, int, list[str]]], int]:
+    """What edits replace: first and last leaf, start and end in the text, and the new leaves; and how many are refused.
 
     Edits are in offsets of ``text``.  One that lies outside it, or overlaps an earlier one
-    in the order of start, end and text, is refused.  The tree's sums become those of the new text.
+    in the order of start, end and text, is refused.
     """
     taken, upto, refused = [], 0, 0
     for edit in sorted(edits, key=lambda e: (e["start"], e["end"], e["text"])):
@@ -98,23 +100,49 @@ def edited(tree: SegmentTree, text: str, edits: list[dict], encode) -> tuple[str
             old[4].append(edit)
         else:
             regions.append([first, last, start, end, [edit]])
-    values = tree.sums[tree.size :].tolist()
-    new_text, new_leaves, encoded, at, leaf = [], [], 0, 0, 0
+    found = []
     for first, last, start, end, own in regions:
         parts, done = [], start
         for edit in own:
             parts += [text[done : edit["start"]], edit["text"]]
             done = edit["end"]
-        new = "".join([*parts, text[done:end]])
-        runs = leaves(new)  # a region that has grown gets more leaves
-        counts = list(zip(map(len, runs), encode(runs) if runs else [], strict=True))
-        new_text += [text[at:start], new]
+        found.append((first, last, start, end, leaves("".join([*parts, text[done:end]]))))  # more leaves if it has grown
+    return found, refused
+
+
+def edited(tree: SegmentTree, text: str, regions: list, tokens: Iterator[int]) -> tuple[str, list[int], list[int], int]:
+    """The new text, characters and tokens of its leaves, and the characters encoded.
+
+    ``regions`` are those of :func:`touched` and ``tokens`` the counts of their leaves in
+    order.  The tree's sums become those of the new text.
+    """
+    values = tree.sums[tree.size :].tolist()
+    new_text, new_leaves, encoded, at, leaf = [], [], 0, 0, 0
+    for first, last, start, end, runs in regions:
+        counts = [(len(run), next(tokens)) for run in runs]
+        new_text += [text[at:start], *runs]
         new_leaves += values[leaf:first] + counts
-        encoded, at, leaf = encoded + len(new), end, last + 1
+        encoded, at, leaf = encoded + sum(map(len, runs)), end, last + 1
         for old in range(first, last + 1):
             tree.put(old, *(np.sum(counts, 0) if old == first and counts else (0, 0)))
     kept = [v for v in new_leaves + values[leaf:] if v[0]]
-    return "".join([*new_text, text[at:]]), [c for c, _ in kept], [t for _, t in kept], encoded, refused
+    return "".join([*new_text, text[at:]]), [c for c, _ in kept], [t for _, t in kept], encoded
+
+
+def edited_rows(texts: list, chars: list, tokens: list, edits: list, encode) -> Iterator[tuple[tuple, tuple]]:
+    """For each document its new text and leaves, and its counts.
+
+    Encoding has a cost per call, so the new leaves of all documents are encoded together.
+    """
+    trees = [SegmentTree(np.array(leaf, np.int64).T.reshape(-1, 2)) for leaf in zip(chars, tokens, strict=True)]
+    found = [touched(t, text or "", own or []) for t, text, own in zip(trees, texts, edits, strict=True)]
+    runs = [run for regions, _ in found for *_, new in regions for run in new]
+    sizes = iter(encode(runs) if runs else [])
+    for tree, old, own, (regions, refused) in zip(trees, texts, edits, found, strict=True):
+        before = tree.tokens
+        text, *leaf, encoded = edited(tree, old or "", regions, sizes)
+        counts = before, tree.tokens, len(text), encoded, len(own or []) - refused, refused
+        yield (text if own else old, *leaf), counts
 
 
 def count_trees(documents: DataFrame, tokenizer: str) -> DataFrame:
@@ -154,18 +182,13 @@ def edited_trees(trees: DataFrame, edits: DataFrame, tokenizer: str) -> DataFram
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = _encoder(tokenizer)
         for batch in batches:
-            counts, new = [], []
-            for at in range(batch.num_rows):
-                row = {k: v[0] for k, v in batch.slice(at, 1).to_pydict().items()}
-                tree = SegmentTree(np.array([row["chars"], row["tokens"]], np.int64).T.reshape(-1, 2))
-                before, own = tree.tokens, row["edits"] or []
-                text, chars, tokens, encoded, refused = edited(tree, row["text"] or "", own, encode)
-                counts.append((before, tree.tokens, len(text), encoded, len(own) - refused, refused))
-                new.append((text if own else row["text"], chars, tokens))
-            texts, *lists = zip(*new, strict=True) if new else [[]] * 3
-            columns = [batch.column(0), pa.array(texts, pa.string()), *[pa.array(x, pa.list_(pa.int32())) for x in lists]]
-            columns += [pa.array(c, pa.int64()) for c in (zip(*counts, strict=True) if counts else [[]] * 6)]
-            yield pa.RecordBatch.from_arrays(columns, names=[c.split()[0] for c in schema.split(", ")])
+            for start, end in slices(batch.column(1), ENCODED_CHARS):
+                part = batch.slice(start, end - start)
+                new, counts = zip(*edited_rows(*(c.to_pylist() for c in part.columns[1:]), encode), strict=True)
+                texts, *lists = zip(*new, strict=True)
+                columns = [part.column(0), pa.array(texts, pa.string()), *[pa.array(x, pa.list_(pa.int32())) for x in lists]]
+                columns += [pa.array(c, pa.int64()) for c in zip(*counts, strict=True)]
+                yield pa.RecordBatch.from_arrays(columns, names=[c.split()[0] for c in schema.split(", ")])
 
     schema = f"{TREE_SCHEMA}, {COUNT_SCHEMA}"
     return rows.select("doc_id", "text", "chars", "tokens", "edits").mapInArrow(apply, schema)

@@ -9,7 +9,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from geoheat.llm.decontamination import benchmark_matches, without_benchmark_items
-from geoheat.llm.edit_counts import LEAF_CHARS, count_trees, counts_after_edits, edited_trees
+from geoheat.llm.edit_counts import LEAF_CHARS, count_trees, counts_after_edits, edited_rows, edited_trees
 from geoheat.llm.license_scan import NOTICES, scan_licenses
 from geoheat.llm.line_templates import without_recurring_lines
 from geoheat.llm.mixing import mix, mixed_documents
@@ -142,6 +142,20 @@ def test_counts_after_edits_equal_a_full_count(spark, docs):
     assert sorted((r.doc_id, r.n_tokens_before, r.n_tokens, r.n_chars, r.n_edits, r.n_refused) for r in rows) == want
 
 
+def test_edits_of_many_documents_are_encoded_together():
+    calls = []
+
+    def encode(runs):
+        calls.append(runs)
+        return [len(run.split()) for run in runs]
+
+    edits = [[{"start": 0, "end": 1, "text": "b c"}], None, [{"start": 2, "end": 3, "text": ""}]]
+    rows = list(edited_rows(["a a", None, "a a"], [[3], [], [3]], [[2], [], [2]], edits, encode))
+    assert calls == [["b c a", "a "]]
+    assert rows == [(("b c a", [5], [3]), (2, 3, 5, 5, 1, 0)), ((None, [], []), (0, 0, 0, 0, 0, 0)),
+                    (("a ", [2], [1]), (2, 1, 2, 2, 1, 0))]
+
+
 def test_license_phrases_and_notices(docs):
     texts = [None, "The MIT-License; mit license.", "Permission is hereby granted, free of charge, to any person "
              "obtaining a copy of this software and associated documentation files", "é mit LICENSE" + " x" * 50,
