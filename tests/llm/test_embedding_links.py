@@ -1,6 +1,7 @@
 """Links and components of embeddings equal those of a full comparison."""
 
 import numpy as np
+import pandas as pd
 
 from geoheat.llm import embedding_links as links
 
@@ -37,3 +38,8 @@ def test_tables_without_vectors(spark):
     assert links.embedding_links(spark.createDataFrame([], schema)).count() == 0
     found = links.embedding_links(spark.createDataFrame([(4, None, 1), (None, [1.0], 1)], schema)).collect()
     assert [tuple(r) for r in found] == [(4, 0, 4, True)]
+
+
+def test_few_rows_are_copied_at_a_time():
+    frames = [pd.DataFrame({"id": range(7)}), pd.DataFrame({"id": []}), pd.DataFrame({"id": range(7, 10)})]
+    assert [list(piece["id"]) for piece in links.pieces(frames, 3)] == [[0, 1, 2], [3, 4, 5], [6], [7, 8, 9]]
