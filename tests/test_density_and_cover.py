@@ -5,6 +5,9 @@ from __future__ import annotations
 import random
 from math import hypot
 
+import numpy as np
+
+from geoheat.plans import density
 from geoheat.plans.coverage import zone_cover_selection
 from geoheat.plans.density import pickup_density_clusters
 
@@ -52,6 +55,27 @@ def test_density_clusters_equal_plain_version(spark, make_trips):
     assert pickup_density_clusters(trips.limit(0)).collect() == []
 
 
+def test_few_of_all_pairs_of_pickups_are_compared(monkeypatch):
+    rng, compared, pairs = np.random.default_rng(4), [], density._pairs
+
+    def counted(starts, ends):
+        compared.append(np.maximum(ends - starts, 0).sum())
+        return pairs(starts, ends)
+    monkeypatch.setattr(density, "_pairs", counted)
+    x, y = rng.random((2, 3000)).round(3) * 0.006
+    lon, lat = rng.random((2, 3000)).round(3) * 0.006 + [[0], [0.001]]
+    n = rng.integers(1, 5, 3000)
+    distance = np.hypot(x[:, None] - lon, y[:, None] - lat).round(9)
+    assert (density._weight_near(x, y, lon, lat, n, 0.002) == (distance <= 0.002) @ n).all()
+    for reach in (0.002, 0.0001):
+        found, closest = density._closest(x, y, lon, lat, reach)
+        assert (found == np.flatnonzero(distance.min(axis=1) <= reach)).all()
+        want = [min(zip(distance[i], lon, lat, strict=True)) for i in found[:200]]
+        assert want == [(distance[i, j], lon[j], lat[j]) for i, j in zip(found[:200], closest, strict=False)]
+    assert sum(compared) < distance.size / 10
+    assert len(density._closest(x, y + 1, lon, lat, 0.002)[0]) == 0
+
+
 def test_chosen_rectangles_equal_plain_greedy_choice(make_trips, make_zones):
     rng, points = random.Random(2), _points(3, 300)
     zones = []
