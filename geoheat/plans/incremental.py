@@ -20,7 +20,7 @@ from geoheat.operators.validation import valid_points, valid_points_and_times
 from geoheat.operators.versions import latest_rows
 from geoheat.plans.hot_zones import hot_zone_counts
 from geoheat.schemas import schema
-from geoheat.session import checkpointed
+from geoheat.session import checkpointed, in_bounded_tasks, shuffled_in_bounded_tasks
 from geoheat.sources.parts import read_parts, read_totals, replace_parts
 from geoheat.sources.trips import TRIP_TABLE_COLUMNS
 
@@ -53,7 +53,8 @@ def apply_new_files(files: DataFrame, lines: DataFrame, derive: Callable[[DataFr
     if first is not None:
         # The range reaches the scan, which skips parts that hold only files applied before.
         arrived = lines.where(F.col("file_id").between(first, last)).join(new, "file_id", "left_semi")
-        replace_parts(derive(arrived), f"{state_dir}/rows", "file_id")
+        with shuffled_in_bounded_tasks(lines):
+            replace_parts(derive(arrived), f"{state_dir}/rows", "file_id")
         new.write.mode("append").parquet(f"{state_dir}/applied")
     return f"{state_dir}/rows"
 
@@ -91,7 +92,7 @@ def current_trips(lines: DataFrame, state_dir: str, max_files: int | None = None
     files = lines.select("file_id", F.lit(None).alias("delivered_at"))
     latest = lambda arrived: latest_rows(arrived.select(*TRIP_TABLE_COLUMNS))
     rows = apply_new_files(files, lines, latest, state_dir, max_files)
-    return latest_rows(read_parts(lines.sparkSession, rows, CURRENT_TRIP_SCHEMA))
+    return latest_rows(in_bounded_tasks(read_parts(lines.sparkSession, rows, CURRENT_TRIP_SCHEMA), "trip_id"))
 
 
 def ingest_trips(files: DataFrame, lines: DataFrame, state_dir: str, max_files: int | None = None) -> DataFrame:

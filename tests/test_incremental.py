@@ -7,6 +7,7 @@ import uuid
 
 from pyspark.sql import functions as F
 
+from geoheat import session
 from geoheat.plans import incremental as inc
 from geoheat.session import shared_dir
 
@@ -86,3 +87,13 @@ def test_later_files_join_the_stored_trips(spark, make_trips):
     assert inc.current_trips(lines.where("file_id = 1"), state).count() == 1
     assert inc.current_trips(lines, state).count() == 2
     assert inc.current_trips(lines, state).count() == 2
+
+
+def test_many_trips_are_dealt_to_more_tasks(spark, make_trips, monkeypatch):
+    lines = _data(spark, make_trips)[1].withColumn("trip_id", F.col("line_no"))
+    usual, before = inc.current_trips(lines, _state(spark)), spark.conf.get("spark.sql.shuffle.partitions")
+    monkeypatch.setattr(session, "TASK_ROWS", 1)
+    dealt = inc.current_trips(lines, _state(spark))
+    assert dealt.rdd.getNumPartitions() > int(before) >= usual.rdd.getNumPartitions()
+    assert sorted(dealt.collect()) == sorted(usual.collect())
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
