@@ -26,6 +26,7 @@ from geoheat.plans.hot_cells import ranked_cube, with_month
 from geoheat.plans.hot_zones import hot_zone_counts, zone_shapes
 from geoheat.plans.incremental import CURRENT_TRIP_SCHEMA
 from geoheat.schemas import schema
+from geoheat.session import in_bounded_tasks
 from geoheat.sources.parts import read_parts, replace_parts, write_batch
 from geoheat.sources.trips import TRIP_TABLE_COLUMNS
 
@@ -179,4 +180,4 @@ def read_points_output(spark: SparkSession, points_dir: str) -> DataFrame:
 
 def read_current_trips(spark: SparkSession, out_dir: str) -> DataFrame:
     """One row per trip id, its latest arrival among the batches written by :func:`start_trip_upsert`."""
-    return latest_rows(read_parts(spark, out_dir, CURRENT_TRIP_SCHEMA))
+    return latest_rows(in_bounded_tasks(read_parts(spark, out_dir, CURRENT_TRIP_SCHEMA), "trip_id"))
