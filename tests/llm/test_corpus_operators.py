@@ -60,6 +60,17 @@ def test_edited_copies_are_found(docs, template):
     assert np.all(np.array(shares) >= ([0.98, 0.95, 0.85] if not template else [0.95, 0.9, 0.6])), shares
 
 
+def test_near_duplicates_are_found_among_texts_with_one_template(docs):
+    rng = random.Random(12)
+    template, texts = prose(rng, 210), []
+    for pair in range(40):
+        own = prose(rng, 90)
+        edited = [f"new{pair}x{i}" if i % 2 else w for i, w in enumerate(own)]
+        texts += [" ".join(template + own), " ".join(template + edited)]
+    found = {r.doc_id: r.class_id for r in near_duplicate_classes(docs(texts)).collect()}
+    assert found == {i: i - i % 2 for i in range(80)}
+
+
 def test_benchmark_items_are_found_and_others_left(spark, docs):
     rng = random.Random(5)
     items = [prose(rng, n) for n in (30, 90, 4)]
