@@ -37,8 +37,9 @@ def shareable_trip_pairs(trips: DataFrame, seconds: int = SHARE_SECONDS, pickup:
     """Pairs of current trips close in pickup time and at both ends: ``trip_a < trip_b`` and how close.
 
     Each trip lies in one block of time, pickup and dropoff place, and is offered to every
-    block within reach.  Trips from one busy stand are thus told apart by time and by where
-    they go, and each pair meets once.
+    block within reach of it and not before it.  Trips from one busy stand are thus told
+    apart by time and by where they go, and each pair meets once.  Blocks are several times
+    wider than the reach, so that few trips are offered to more than one.
     """
     current = latest_rows(trips.select(
         "trip_id", "file_id", "line_no", "received_at", "pickup_datetime", "pickup_point", "dropoff_point"))
@@ -48,8 +49,8 @@ def shareable_trip_pairs(trips: DataFrame, seconds: int = SHARE_SECONDS, pickup:
     typed = typed.where(in_squares("lon", "lat", grid)).select("trip_id", start, "lon", "lat", "to_lon", "to_lat")
     typed = checkpointed(typed, "current-trips")
     room = 1e-8
-    reach = {"start": (seconds, 3 * seconds), "lon": (pickup + room, 4 * pickup), "lat": (pickup + room, 4 * pickup),
-             "to_lon": (dropoff + room, 4 * dropoff), "to_lat": (dropoff + room, 4 * dropoff)}
+    reach = {"start": (seconds, 4 * seconds), "lon": (pickup + room, 10 * pickup), "lat": (pickup + room, 10 * pickup),
+             "to_lon": (dropoff + room, 10 * dropoff), "to_lat": (dropoff + room, 10 * dropoff)}
     blocks = [f"{c}_block" for c in reach]
     # Doubles beyond a BIGINT give the end of its range, where blocks simply hold more.
     block = lambda value, size: F.floor(value / size)
@@ -57,14 +58,14 @@ def shareable_trip_pairs(trips: DataFrame, seconds: int = SHARE_SECONDS, pickup:
         F.struct("*").alias("a"), *[block(F.col(c), size).alias(b) for b, (c, (_, size)) in zip(blocks, reach.items(), strict=True)])
     offered = typed.select(F.struct("*").alias("b"))
     for name, (c, (far, size)) in zip(blocks, reach.items(), strict=True):
-        low, high = block(F.col(f"b.{c}") - far, size), block(F.col(f"b.{c}") + far, size)
+        low, high = block(F.col(f"b.{c}") - (0 if c == "start" else far), size), block(F.col(f"b.{c}") + far, size)
         offered = offered.withColumn(name, F.explode(F.sequence(low, high)))
     apart = lambda x, y: F.round(F.hypot(F.col(f"a.{x}") - F.col(f"b.{x}"), F.col(f"a.{y}") - F.col(f"b.{y}")), 9)
     return (
         own.join(offered, blocks)
-        .where("a.trip_id < b.trip_id")
+        .where("a.trip_id != b.trip_id and (b.start < a.start or (b.start = a.start and b.trip_id < a.trip_id))")
         .select(
-            F.col("a.trip_id").alias("trip_a"), F.col("b.trip_id").alias("trip_b"),
+            F.least("a.trip_id", "b.trip_id").alias("trip_a"), F.greatest("a.trip_id", "b.trip_id").alias("trip_b"),
             F.abs(F.col("a.start") - F.col("b.start")).alias("seconds_apart"),
             apart("lon", "lat").alias("pickup_distance"), apart("to_lon", "to_lat").alias("dropoff_distance"),
         )
