@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from geoheat.operators.range_join import LEVEL_FACTOR, TILE_DEG, ZoneIndex, contains
+from geoheat.operators.range_join import LEVEL_FACTOR, TILE_CLAMP_DEG, TILE_DEG, ZoneIndex, contains
 from geoheat.session import checkpointed
 
 #: A point this close to an edge, in degrees, lies on it.
@@ -65,6 +65,16 @@ def _meets_tile(edge: Column, low_x: Column, low_y: Column, size: Column) -> Col
     return boxes & (F.least(*side) <= 0) & (F.greatest(*side) >= 0)
 
 
+def _tells(edge: Column, low_x: Column, low_y: Column, size: Column) -> Column:
+    """True where an edge may touch a tile or be crossed by a ray from one of its points."""
+    room = F.lit(2 * ON_EDGE)
+    at_clamp = F.greatest(F.abs(low_x), F.abs(low_y)) + size >= TILE_CLAMP_DEG  # holds points from beyond it
+    return at_clamp | (
+        (F.greatest(edge["ax"], edge["bx"]) >= low_x - room) & (F.greatest(edge["ay"], edge["by"]) >= low_y - room)
+        & (F.least(edge["ay"], edge["by"]) <= low_y + size + room)
+    )
+
+
 def polygon_points(points: DataFrame, polygons: DataFrame) -> DataFrame:
     """Every (point row, polygon row) pair with the point inside: the points' columns and ``polygon``.
 
@@ -91,7 +101,8 @@ def polygon_points(points: DataFrame, polygons: DataFrame) -> DataFrame:
     # Far from all edges the tile's middle speaks for all its points.
     tiles = tiles.where((F.size("near") > 0) | F.col("middle"))
     bounds = [c for c in tiles.columns if c.startswith("_z_")]
-    tiles = tiles.select("_level", "_tx", "_ty", "polygon", *bounds, F.when(F.size("near") > 0, F.col("edges")).alias("edges"))
+    telling = F.filter("edges", lambda e: _tells(e, low_x, low_y, size))
+    tiles = tiles.select("_level", "_tx", "_ty", "polygon", *bounds, F.when(F.size("near") > 0, telling).alias("edges"))
     tiles = checkpointed(tiles, "polygon-tiles")
     inside = F.col("edges").isNull() | covers(F.col("edges"), F.col("lon"), F.col("lat"))
     side = F.broadcast(tiles) if index.broadcast else tiles
