@@ -14,7 +14,7 @@ from geoheat.llm.license_scan import NOTICES, scan_licenses
 from geoheat.llm.line_templates import without_recurring_lines
 from geoheat.llm.mixing import mix, mixed_documents
 from geoheat.llm.order_minhash import near_duplicate_classes
-from geoheat.llm import toxicity
+from geoheat.llm import order_minhash, toxicity
 from geoheat.llm.toxicity import fit_severity, graded_texts
 
 TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
@@ -71,6 +71,42 @@ def test_near_duplicates_are_found_among_texts_with_one_template(docs):
     assert found == {i: i - i % 2 for i in range(80)}
 
 
+def test_many_edits_of_one_text_meet_in_few_links(docs, monkeypatch):
+    rng = random.Random(14)
+    base, sizes = prose(rng, 300), []
+    words = [[f"new{i}x{at}" if rng.random() < 0.12 else w for at, w in enumerate(base)] for i in range(200)] + [base]
+    table, words = docs([" ".join(w) for w in words]), np.array(words)
+    sketch = np.array([r.sketch for r in order_minhash.sketched(table).orderBy("doc_id").collect()])
+    linked = np.array([(words != own).sum(axis=1) <= 60 for own in words])
+    linked &= np.array([(sketch == own).any(axis=1) for own in sketch])
+    classes = np.arange(201)
+    for _ in range(201):
+        classes = np.where(linked, classes, 201).min(axis=1)
+    written = order_minhash.checkpointed
+
+    def counted(rows, name="stage"):
+        rows = written(rows, name)
+        sizes.extend([rows.count()] if rows.columns == ["id", "head"] else [])
+        return rows
+
+    monkeypatch.setattr(order_minhash, "checkpointed", counted)
+    found = {r.doc_id: r.class_id for r in near_duplicate_classes(table).collect()}
+    assert found == dict(enumerate(classes.tolist()))
+    assert max(sizes) < 20 * 201, sizes
+
+
+def test_edit_distance_by_bits():
+    rng = random.Random(15)
+    for _ in range(200):
+        a, b = ("".join(rng.choices("abc", k=rng.randrange(1, 70))) for _ in range(2))
+        row = list(range(len(a) + 1))
+        for i, letter in enumerate(b, 1):
+            before, row = row, [i]
+            for j, other in enumerate(a, 1):
+                row.append(min(row[-1] + 1, before[j] + 1, before[j - 1] + (letter != other)))
+        assert order_minhash.edit_distance(order_minhash._places(a), len(a), b) == row[-1]
+
+
 def test_benchmark_items_are_found_and_others_left(spark, docs):
     rng = random.Random(5)
     items = [prose(rng, n) for n in (30, 90, 4)]
